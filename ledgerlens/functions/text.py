@@ -8,7 +8,7 @@ case folding Unicode-aware, as the sheet texts are partly Vietnamese.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # English month abbreviations in calendar order; the position gives the month.
@@ -52,8 +52,8 @@ LENIENT_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove surrounding white space (any Unicode white space)."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def blank_to_null(c: Column) -> Column:
@@ -79,44 +79,58 @@ def _safe_date(year: Column, month: Column) -> Column:
                   F.make_date(year, month, F.lit(1)))
 
 
-def parse_period_label(label: Column) -> Column:
-    """First day of the month a header label names, or null.
+def _parse_labels(df: DataFrame, label_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the first day of the month the text in ``label_col`` names.
 
     Accepts 'Jan-2024', 'Jan-24', 'JAN.2024', 'Jan 2024', 'As of Jan-24',
     'tính đến 02/2025', '02/2025', '2025-02' and texts holding a 19xx/20xx
-    year with a whole-word month abbreviation.  Two-digit years are 20xx.
+    year with a whole-word month abbreviation.  Two-digit years are 20xx;
+    anything else gives null ('January 2024' has no whole-word month).
+
+    The work is staged over two projections so that the cleaned text and
+    each rule's match are computed once per row.
+    """
+    s = F.col("__lbl")
+    staged = df.withColumn("__lbl", F.regexp_replace(strip_ws(F.col(label_col)), AS_OF_PREFIX, ""))
+    staged = staged.withColumn("__m", F.struct(
+        F.regexp_extract(s, LABEL_MONTH_WORD_YEAR, 1).alias("m1"),
+        F.regexp_extract(s, LABEL_MONTH_WORD_YEAR, 2).alias("y1"),
+        F.regexp_extract(s, LABEL_MONTH_NUM_YEAR, 1).alias("m2"),
+        F.regexp_extract(s, LABEL_MONTH_NUM_YEAR, 2).alias("y2"),
+        F.regexp_extract(s, LABEL_YEAR_MONTH_NUM, 1).alias("y3"),
+        F.regexp_extract(s, LABEL_YEAR_MONTH_NUM, 2).alias("m3"),
+        F.regexp_extract(s, LABEL_ANY_YEAR, 1).alias("y4"),
+        F.regexp_extract(s, LABEL_WORD_MONTH, 1).alias("m4")))
+    m = F.col("__m")
+    y1 = F.when(F.length(m["y1"]) == 2, m["y1"].cast("int") + 2000).otherwise(_nz(m["y1"]).cast("int"))
+    period = (F.when(F.col(label_col).isNull(), F.lit(None).cast("date"))
+               .when(m["m1"] != "", _safe_date(y1, month_from_abbrev(m["m1"])))
+               .when(m["m2"] != "", _safe_date(m["y2"].cast("int"), m["m2"].cast("int")))
+               .when(m["y3"] != "", _safe_date(m["y3"].cast("int"), m["m3"].cast("int")))
+               .when((m["y4"] != "") & (m["m4"] != ""),
+                     _safe_date(m["y4"].cast("int"), month_from_abbrev(m["m4"]))))
+    return staged.withColumn(out_col, period).drop("__lbl", "__m")
+
+
+def with_period(df: DataFrame, label_col: str, out_col: str = "period") -> DataFrame:
+    """Add ``out_col``, the month named by the text in ``label_col`` (see above).
+
+    Labels repeat across sheets and months, so each distinct text is parsed
+    once and the result is joined back; the dictionary of distinct labels is
+    small and is broadcast by adaptive execution.
     """
-    s = F.regexp_replace(F.trim(label), AS_OF_PREFIX, "")
-
-    # rule 1
-    r1 = F.regexp(s, F.lit(LABEL_MONTH_WORD_YEAR))
-    r1_mon = month_from_abbrev(F.regexp_extract(s, LABEL_MONTH_WORD_YEAR, 1))
-    r1_year_txt = F.regexp_extract(s, LABEL_MONTH_WORD_YEAR, 2)
-    r1_year = F.when(F.length(r1_year_txt) == 2, r1_year_txt.cast("int") + 2000) \
-               .otherwise(_nz(r1_year_txt).cast("int"))
-    # rule 2
-    r2 = F.regexp(s, F.lit(LABEL_MONTH_NUM_YEAR))
-    r2_mon = _nz(F.regexp_extract(s, LABEL_MONTH_NUM_YEAR, 1)).cast("int")
-    r2_year = _nz(F.regexp_extract(s, LABEL_MONTH_NUM_YEAR, 2)).cast("int")
-    # rule 3
-    r3 = F.regexp(s, F.lit(LABEL_YEAR_MONTH_NUM))
-    r3_year = _nz(F.regexp_extract(s, LABEL_YEAR_MONTH_NUM, 1)).cast("int")
-    r3_mon = _nz(F.regexp_extract(s, LABEL_YEAR_MONTH_NUM, 2)).cast("int")
-    # rule 4
-    r4 = F.regexp(s, F.lit(LABEL_ANY_YEAR)) & F.regexp(s, F.lit(LABEL_WORD_MONTH))
-    r4_year = _nz(F.regexp_extract(s, LABEL_ANY_YEAR, 1)).cast("int")
-    r4_mon = month_from_abbrev(F.regexp_extract(s, LABEL_WORD_MONTH, 1))
-
-    return (F.when(label.isNull(), F.lit(None).cast("date"))
-             .when(r1, _safe_date(r1_year, r1_mon))
-             .when(r2, _safe_date(r2_year, r2_mon))
-             .when(r3, _safe_date(r3_year, r3_mon))
-             .when(r4, _safe_date(r4_year, r4_mon)))
+    labels = df.select(F.col(label_col).alias("__label")).filter(F.col("__label").isNotNull()).distinct()
+    # Ending the dictionary with an aggregate on its key (already partitioned
+    # by it, so no extra shuffle) keeps filters on the parsed month above the
+    # parser: the optimizer cannot push them into the label expressions.
+    parsed = (_parse_labels(labels, "__label", out_col)
+              .groupBy("__label").agg(F.first(out_col).alias(out_col)))
+    return df.join(parsed, df[label_col] == parsed["__label"], "left").drop("__label")
 
 
 def is_period_cell(cell: Column) -> Column:
     """True when a label-row cell is a bare month label (optionally 'as of')."""
-    return F.coalesce(F.regexp(F.trim(cell), F.lit(PERIOD_CELL)), F.lit(False))
+    return F.coalesce(F.regexp(strip_ws(cell), F.lit(PERIOD_CELL)), F.lit(False))
 
 
 def parse_amount(text: Column) -> Column:
@@ -155,13 +169,13 @@ def descriptor_name(desc: Column) -> Column:
     so a year inside the name cuts it ('5111 - Revenue 2024' gives '').
     """
     return F.when(descriptor_code(desc).isNotNull(),
-                  F.trim(F.regexp_replace(desc, NAME_STRIP_PATTERN, "")))
+                  strip_ws(F.regexp_replace(desc, NAME_STRIP_PATTERN, "")))
 
 
 def descriptor_is_total(desc: Column) -> Column:
     """A coded row whose text starts with a total word."""
     return (descriptor_code(desc).isNotNull()
-            & F.coalesce(F.regexp(F.lower(F.trim(desc)), F.lit(TOTAL_WORDS_PATTERN)), F.lit(False)))
+            & F.coalesce(F.regexp(F.lower(strip_ws(desc)), F.lit(TOTAL_WORDS_PATTERN)), F.lit(False)))
 
 
 def descriptor_is_section(desc: Column) -> Column:
