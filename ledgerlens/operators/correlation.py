@@ -108,12 +108,17 @@ def is_break(l: F.Column, r: F.Column, relation: F.Column, materiality: F.Column
 
 
 def correlation_break(mom: DataFrame, norm: DataFrame, codes: DataFrame,
-                      th: Thresholds = DEFAULTS) -> DataFrame:
-    """Months in which a rule's two account groups broke the expected relation."""
+                      th: Thresholds = DEFAULTS, thresholds: DataFrame | None = None) -> DataFrame:
+    """Months in which a rule's two account groups broke the expected relation.
+
+    ``thresholds`` optionally carries per-subsidiary ``t_<key>`` columns.
+    """
     sums = correlation_sums(mom.select("subsidiary", "period", "account_code", "delta_dec"),
                             codes, ["subsidiary", "period"])
     rules = broadcast_if_bounded(norm.select("rule_id", "relation", "cause", "account_label"))
     s = sums.join(rules, "rule_id")
+    if thresholds is not None:
+        s = s.join(thresholds, "subsidiary", "left")
     mat = threshold(s, "materiality_vnd", th)
     return s.filter(is_break(F.col("l"), F.col("r"), F.col("relation"), mat)).select(
         "rule_id", "subsidiary", "period",

@@ -51,9 +51,15 @@ def customer_series_changes(current: DataFrame) -> DataFrame:
                      F.nullif(F.col("prev").cast("double"), F.lit(0.0))).alias("pct"))
 
 
-def customer_revenue_variance(current: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
-    """Customer months whose change beats the percent threshold or materiality."""
+def customer_revenue_variance(current: DataFrame, th: Thresholds = DEFAULTS,
+                              thresholds: DataFrame | None = None) -> DataFrame:
+    """Customer months whose change beats the percent threshold or materiality.
+
+    ``thresholds`` optionally carries per-subsidiary ``t_<key>`` columns.
+    """
     ch = customer_series_changes(current)
+    if thresholds is not None:
+        ch = ch.join(thresholds, "subsidiary", "left")
     mat = threshold(ch, "materiality_vnd", th)
     pct_t = threshold(ch, "revenue_opex_pct_threshold", th)
     flagged = ch.filter((F.col("pct").isNotNull() & (F.abs(F.col("pct")) > pct_t))

@@ -24,10 +24,13 @@ ALL_COLUMNS = ("subsidiary", "statement", "account_code", "account_name", "custo
 class Ledger:
     """The ledger inputs of one run and the frames derived from them."""
 
-    def __init__(self, spark: SparkSession, base: str, th: Thresholds = DEFAULTS):
+    def __init__(self, spark: SparkSession | None = None, base: str | None = None,
+                 th: Thresholds = DEFAULTS, current: DataFrame | None = None,
+                 rules: DataFrame | None = None):
         self.spark, self.base, self.th = spark, base, th
-        self.raw = tables.ledger_lines(spark, base)
-        self._current = None
+        self.raw = tables.ledger_lines(spark, base) if current is None else None
+        self._current = current
+        self._rules = rules
 
     def current(self) -> DataFrame:
         """Current lines with every column the rules use."""
@@ -42,10 +45,16 @@ class Ledger:
         return accounting.entity_month(self.current())
 
     def rules(self) -> DataFrame:
-        return correlation.normalise_rules(tables.corr_rules(self.spark, self.base))
+        if self._rules is None:
+            self._rules = correlation.normalise_rules(tables.corr_rules(self.spark, self.base))
+        return self._rules
 
     def rule_codes(self) -> DataFrame:
-        return correlation.rule_codes(self.rules(), correlation.ledger_accounts(self.raw))
+        # Codes of every delivered row when the extract is at hand; codes of
+        # the current lines otherwise (the same matches for every account a
+        # rule can see, as rules only sum current lines).
+        src = self.raw if self.raw is not None else self.current()
+        return correlation.rule_codes(self.rules(), correlation.ledger_accounts(src))
 
     def account_names(self) -> DataFrame:
         return (self.current().groupBy("subsidiary", "account_code")
@@ -191,20 +200,40 @@ def accounting_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- anomaly table
 
-def ledger_anomalies(lg: Ledger, th: Thresholds = DEFAULTS) -> DataFrame:
-    """Every movement, margin, customer, correlation and accounting finding."""
+def ledger_anomalies(lg: Ledger, th: Thresholds = DEFAULTS, customer_lines: DataFrame | None = None,
+                     thresholds: DataFrame | None = None) -> DataFrame:
+    """Every movement, margin, customer, correlation and accounting finding.
+
+    ``customer_lines`` adds customer-level revenue lines that are not part
+    of the account values (sheet detail rows); ``thresholds`` carries
+    per-subsidiary ``t_<key>`` columns that override ``th``.
+    """
     mom = lg.mom()
-    names = lg.account_names()
     measures = lg.measures()
+    if thresholds is not None:
+        mom = mom.join(thresholds, "subsidiary", "left")
+        measures = measures.join(thresholds, "subsidiary", "left")
+    names = lg.account_names()
+    cust_src = lg.current() if customer_lines is None else lg.current().unionByName(customer_lines)
     parts = [
         anomalies.movement_rows(movement.bs_movement(mom, th), names, "bs_movement"),
         anomalies.movement_rows(movement.pl_movement(mom, th), names, "pl_movement"),
         anomalies.margin_rows(accounting.gross_margin_drop(measures, th)),
-        anomalies.customer_rows(customers.customer_revenue_variance(lg.current(), th)),
-        anomalies.correlation_rows(correlation.correlation_break(mom, lg.rules(), lg.rule_codes(), th)),
+        anomalies.customer_rows(customers.customer_revenue_variance(cust_src, th, thresholds)),
+        anomalies.correlation_rows(correlation.correlation_break(
+            mom, lg.rules(), lg.rule_codes(), th, thresholds)),
         anomalies.accounting_rows(accounting.accounting_findings(measures, th)),
     ]
-    return anomalies.with_severity(anomalies.union_all(parts), th).select(*anomalies.ANOMALY_COLUMNS)
+    rows = anomalies.union_all(parts)
+    if thresholds is not None:
+        rows = rows.join(thresholds.select("subsidiary", "t_materiality_vnd"), "subsidiary", "left")
+    return anomalies.with_severity(rows, th).select(*anomalies.ANOMALY_COLUMNS)
+
+
+def anomalies_from_current(current: DataFrame, norm_rules: DataFrame,
+                           th: Thresholds = DEFAULTS) -> DataFrame:
+    """The anomaly table of already-resolved current lines (all ledger columns)."""
+    return ledger_anomalies(Ledger(current=current, rules=norm_rules, th=th), th)
 
 
 def all_ledger_anomalies(spark: SparkSession, base: str) -> DataFrame:
