@@ -26,35 +26,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import text as T
+from ledgerlens.session import materialize
 from ledgerlens.sources.sheets import BS_SHEET, PL_SHEET, distinct_rows, statement_of
 
 SHEET = ["source_file", "sheet"]
 HEADER_SCAN_ROWS = 40
 
 
-def sheet_header_row(rows: DataFrame) -> DataFrame:
+def sheet_meta(raw: DataFrame) -> DataFrame:
+    """Per sheet: header row, descriptor position, header and label cells, cell A2.
+
+    Everything it needs lies in the top rows of a sheet (the header is
+    searched in rows 0-39, the label row follows it), so one aggregation
+    collects at most ``HEADER_SCAN_ROWS + 1`` rows per sheet -- a bound set
+    by the layout, not by the data -- and the rest is array work on that
+    small list.  Copies of a row are identical, so any copy serves.
+    """
+    top = raw.groupBy(*SHEET).agg(F.array_sort(F.collect_list(
+        F.when(F.col("row_idx") <= HEADER_SCAN_ROWS, F.struct("row_idx", "cells")))).alias("top"))
+    hdr = F.expr(f"""get(filter(top, r -> r.row_idx < {HEADER_SCAN_ROWS}
+                     AND exists(r.cells, c -> lower(trim(c)) LIKE '%financial row%')), 0).row_idx""")
+    m = top.select(*SHEET, "top", hdr.alias("hdr"))
+    m = m.select(*SHEET, "top", F.coalesce("hdr", F.lit(0)).cast("bigint").alias("header_row"),
+                 F.col("hdr").isNotNull().alias("found"))
+    cells_at = "get(filter(top, r -> r.row_idx = {}), 0).cells"
+    m = m.select(*SHEET, "header_row", "found",
+                 F.expr(cells_at.format("header_row")).alias("header_cells"),
+                 F.expr(cells_at.format("header_row + 1")).alias("label_cells"),
+                 F.expr(f"get({cells_at.format('1')}, 0)").alias("a2"))
+    desc_pos = F.expr("greatest(array_position(transform(coalesce(header_cells, array()), "
+                      "x -> lower(trim(x))), 'financial row') - 1, 0)").cast("int")
+    return m.select(*SHEET, "header_row", "found", desc_pos.alias("desc_pos"),
+                    "header_cells", "label_cells", "a2")
+
+
+def sheet_header_row(raw: DataFrame) -> DataFrame:
     """Header row of every sheet: the first of the top 40 rows with a cell
     containing 'financial row' (trimmed, any case); row 0 when none."""
-    sheets = rows.select(*SHEET).distinct()
-    hit = F.exists("cells", lambda x: F.lower(F.trim(x)).contains("financial row"))
-    found = (rows.filter((F.col("row_idx") < HEADER_SCAN_ROWS) & hit)
-                 .groupBy(*SHEET).agg(F.min("row_idx").alias("hdr")))
-    meta = sheets.join(found, SHEET, "left").select(
-        *SHEET, F.coalesce("hdr", F.lit(0)).cast("bigint").alias("header_row"),
-        F.col("hdr").isNotNull().alias("found"))
-    cells = (rows.join(meta.select(*SHEET, "header_row"), SHEET)
-                 .filter((F.col("row_idx") == F.col("header_row"))
-                         | (F.col("row_idx") == F.col("header_row") + 1))
-                 .groupBy(*SHEET).agg(
-                     F.first(F.when(F.col("row_idx") == F.col("header_row"), F.col("cells")),
-                             ignorenulls=True).alias("header_cells"),
-                     F.first(F.when(F.col("row_idx") == F.col("header_row") + 1, F.col("cells")),
-                             ignorenulls=True).alias("label_cells")))
-    lowered = F.transform(F.coalesce("header_cells", F.array().cast("array<string>")),
-                          lambda x: F.lower(F.trim(x)))
-    desc_pos = F.greatest(F.array_position(lowered, "financial row") - 1, F.lit(0)).cast("int")
-    return meta.join(cells, SHEET, "left").select(
-        *SHEET, "header_row", "found", desc_pos.alias("desc_pos"), "header_cells", "label_cells")
+    return sheet_meta(raw)
 
 
 def column_labels(header: DataFrame) -> DataFrame:
@@ -84,32 +93,29 @@ def sheet_period_columns(header: DataFrame) -> DataFrame:
         *SHEET, "col_pos", "label", "period")
 
 
-def subsidiary_names(rows: DataFrame) -> DataFrame:
+def subsidiary_names(meta: DataFrame) -> DataFrame:
     """Subsidiary of every workbook: text after the last ':' of cell A2 of its
     BS sheet, else of its PL sheet; otherwise the file name up to its first
     '.', then up to its first '_'."""
-    files = rows.select("source_file").distinct()
-    a2 = F.get(F.col("cells"), F.lit(0))
+    a2 = F.col("a2")
     after = T.strip_ws(F.substring_index(a2, ":", -1))
-    cand = F.when(a2.contains(":") & (after != ""), after)
+    cand = F.when(F.col("sheet").isin(BS_SHEET, PL_SHEET) & a2.contains(":") & (after != ""), after)
     order = F.when(F.col("sheet") == BS_SHEET, 0).otherwise(1)
-    cells = (rows.filter((F.col("row_idx") == 1) & F.col("sheet").isin(BS_SHEET, PL_SHEET))
-                 .select("source_file", cand.alias("cand"), order.alias("o"))
-                 .filter(F.col("cand").isNotNull())
-                 .groupBy("source_file").agg(F.min_by("cand", "o").alias("cell_name")))
+    per_file = meta.groupBy("source_file").agg(
+        F.min_by(cand, F.when(cand.isNotNull(), order)).alias("cell_name"))
     base = F.element_at(F.split(F.col("source_file"), r"[/\\]"), -1)
     stem = F.substring_index(F.substring_index(base, ".", 1), "_", 1)
-    return files.join(cells, "source_file", "left").select(
+    return per_file.select(
         "source_file", F.coalesce("cell_name", stem).alias("subsidiary"),
         F.when(F.col("cell_name").isNotNull(), "cell").otherwise("file").alias("name_source"))
 
 
-def ingest_issues(rows: DataFrame, header: DataFrame) -> DataFrame:
+def ingest_issues(header: DataFrame) -> DataFrame:
     """Problems that keep a workbook or sheet from being used, one row each."""
-    files = rows.select("source_file").distinct()
-    expected = files.select("source_file", F.explode(F.array(F.lit(BS_SHEET), F.lit(PL_SHEET))).alias("sheet"))
-    present = rows.select(*SHEET).distinct()
-    missing = expected.join(present, SHEET, "left_anti").select(*SHEET, F.lit("missing_sheet").alias("issue"))
+    present = header.groupBy("source_file").agg(F.collect_set("sheet").alias("sheets"))
+    missing = present.select("source_file", F.explode(F.array_except(
+        F.array(F.lit(BS_SHEET), F.lit(PL_SHEET)), F.col("sheets"))).alias("sheet")).select(
+        *SHEET, F.lit("missing_sheet").alias("issue"))
     no_header = header.filter(~F.col("found")).select(*SHEET, F.lit("no_header").alias("issue"))
     labelled = column_labels(header).filter(F.col("period").isNotNull())
     per_sheet = header.select(*SHEET).join(
@@ -184,31 +190,38 @@ def customer_revenue(clean: DataFrame, names: DataFrame) -> DataFrame:
 class StatementSheets:
     """The derived frames of one set of submitted statement workbooks."""
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame, materialized: bool = False):
+        """``materialized``: write the clean rows, month columns and names once
+        (for jobs that read them in many branches)."""
+        self.raw = raw
         self.rows = distinct_rows(raw)
+        self._materialized = materialized
         self._header = None
         self._periods = None
         self._clean = None
         self._names = None
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self._materialized else df
+
     def header(self) -> DataFrame:
         if self._header is None:
-            self._header = sheet_header_row(self.rows)
+            self._header = self._keep(sheet_meta(self.raw))
         return self._header
 
     def periods(self) -> DataFrame:
         if self._periods is None:
-            self._periods = sheet_period_columns(self.header())
+            self._periods = self._keep(sheet_period_columns(self.header()))
         return self._periods
 
     def clean(self) -> DataFrame:
         if self._clean is None:
-            self._clean = clean_rows(self.rows, self.header(), self.periods())
+            self._clean = self._keep(clean_rows(self.rows, self.header(), self.periods()))
         return self._clean
 
     def names(self) -> DataFrame:
         if self._names is None:
-            self._names = subsidiary_names(self.rows)
+            self._names = self._keep(subsidiary_names(self.header()))
         return self._names
 
     def totals(self) -> DataFrame:
@@ -218,4 +231,4 @@ class StatementSheets:
         return customer_revenue(self.clean(), self.names())
 
     def issues(self) -> DataFrame:
-        return ingest_issues(self.rows, self.header())
+        return ingest_issues(self.header())

@@ -15,6 +15,7 @@ from ledgerlens.config import DEFAULTS, Thresholds
 from ledgerlens.functions import accounts as acct
 from ledgerlens.functions.text import strip_ws
 from ledgerlens.operators import accounting, anomalies, correlation, customers, grid, movement, revenue
+from ledgerlens.session import materialize
 from ledgerlens.sources import ledger, settings, tables
 
 ALL_COLUMNS = ("subsidiary", "statement", "account_code", "account_name", "customer",
@@ -26,11 +27,28 @@ class Ledger:
 
     def __init__(self, spark: SparkSession | None = None, base: str | None = None,
                  th: Thresholds = DEFAULTS, current: DataFrame | None = None,
-                 rules: DataFrame | None = None):
+                 rules: DataFrame | None = None, materialized: bool = False):
         self.spark, self.base, self.th = spark, base, th
         self.raw = tables.ledger_lines(spark, base) if current is None else None
         self._current = current
         self._rules = rules
+        self._materialized = materialized
+        self._facts = None
+
+    def facts(self) -> DataFrame:
+        """Current amounts summed per subsidiary, statement, account, customer and month.
+
+        Every rule reads sums at this grain or coarser, so when a job runs
+        many rules the sums are written once (``materialized``) and every
+        rule branch scans them instead of re-resolving line versions.
+        """
+        if self._facts is None:
+            zero = F.lit(0).cast("decimal(18,2)")
+            f = (self.current().groupBy("subsidiary", "statement", "account_code", "customer", "period")
+                     .agg(F.sum(F.coalesce(F.col("amount"), zero)).cast("decimal(28,2)").alias("amount"),
+                          F.max("account_name").alias("account_name")))
+            self._facts = materialize(f) if self._materialized else f
+        return self._facts
 
     def current(self) -> DataFrame:
         """Current lines with every column the rules use."""
@@ -39,10 +57,10 @@ class Ledger:
         return self._current
 
     def mom(self) -> DataFrame:
-        return grid.mom_with_trend(grid.dense_account_grid(self.current()))
+        return grid.mom_with_trend(grid.dense_account_grid(self.facts()))
 
     def measures(self) -> DataFrame:
-        return accounting.entity_month(self.current())
+        return accounting.entity_month(self.facts())
 
     def rules(self) -> DataFrame:
         if self._rules is None:
@@ -57,7 +75,7 @@ class Ledger:
         return correlation.rule_codes(self.rules(), correlation.ledger_accounts(src))
 
     def account_names(self) -> DataFrame:
-        return (self.current().groupBy("subsidiary", "account_code")
+        return (self.facts().groupBy("subsidiary", "account_code")
                     .agg(F.max("account_name").alias("account_name")))
 
 
@@ -214,7 +232,8 @@ def ledger_anomalies(lg: Ledger, th: Thresholds = DEFAULTS, customer_lines: Data
         mom = mom.join(thresholds, "subsidiary", "left")
         measures = measures.join(thresholds, "subsidiary", "left")
     names = lg.account_names()
-    cust_src = lg.current() if customer_lines is None else lg.current().unionByName(customer_lines)
+    facts = lg.facts().select(*ALL_COLUMNS)
+    cust_src = facts if customer_lines is None else facts.unionByName(customer_lines.select(*ALL_COLUMNS))
     parts = [
         anomalies.movement_rows(movement.bs_movement(mom, th), names, "bs_movement"),
         anomalies.movement_rows(movement.pl_movement(mom, th), names, "pl_movement"),
@@ -233,19 +252,19 @@ def ledger_anomalies(lg: Ledger, th: Thresholds = DEFAULTS, customer_lines: Data
 def anomalies_from_current(current: DataFrame, norm_rules: DataFrame,
                            th: Thresholds = DEFAULTS) -> DataFrame:
     """The anomaly table of already-resolved current lines (all ledger columns)."""
-    return ledger_anomalies(Ledger(current=current, rules=norm_rules, th=th), th)
+    return ledger_anomalies(Ledger(current=current, rules=norm_rules, th=th, materialized=True), th)
 
 
 def all_ledger_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    return ledger_anomalies(Ledger(spark, base))
+    return ledger_anomalies(Ledger(spark, base, materialized=True))
 
 
 def summary_by_subsidiary(spark: SparkSession, base: str) -> DataFrame:
-    return anomalies.summary_by_subsidiary(ledger_anomalies(Ledger(spark, base)))
+    return anomalies.summary_by_subsidiary(ledger_anomalies(Ledger(spark, base, materialized=True)))
 
 
 def trigger_counts(spark: SparkSession, base: str) -> DataFrame:
-    return anomalies.trigger_counts(ledger_anomalies(Ledger(spark, base)))
+    return anomalies.trigger_counts(ledger_anomalies(Ledger(spark, base, materialized=True)))
 
 
 # ---------------------------------------------------------------- revenue impact

@@ -69,12 +69,12 @@ def statement_run_anomalies(spark: SparkSession, sheets: StatementSheets, norm_r
                        F.col("amount").cast("decimal(18,2)").alias("amount"))
     cust = sheets.customer_revenue()
     # Customer detail lines of the same winning workbooks.
-    winners = stm.select("subsidiary", "period", "source_file").distinct()
+    winners = stm.filter(F.col("statement") == "PL").select("subsidiary", "period", "source_file").distinct()
     cust_lines = (cust.join(winners, ["subsidiary", "period", "source_file"], "left_semi")
                       .select("subsidiary", F.lit("PL").alias("statement"),
                               F.lit("511").alias("account_code"), F.lit(None).cast("string").alias("account_name"),
                               "customer", "period", F.col("revenue").cast("decimal(18,2)").alias("amount")))
-    lg = Ledger(current=lines, rules=norm_rules, th=th)
+    lg = Ledger(current=lines, rules=norm_rules, th=th, materialized=True)
     return ledger_anomalies(lg, th, customer_lines=cust_lines, thresholds=thresholds)
 
 
@@ -87,7 +87,7 @@ def statement_anomaly_run(spark: SparkSession, base: str) -> DataFrame:
     each subsidiary; severities are graded; the anomaly table is written
     partitioned by subsidiary and returned.
     """
-    sheets = StatementSheets(tables.statement_sheet_rows(spark, base))
+    sheets = StatementSheets(tables.statement_sheet_rows(spark, base), materialized=True)
     norm = correlation.normalise_rules(tables.corr_rules(spark, base))
     subs = sheets.names().select("subsidiary").distinct()
     resolved = settings.resolve_thresholds(tables.threshold_settings(spark, base), subs)
@@ -136,7 +136,7 @@ def folder_batch_with_archive(spark: SparkSession, base: str) -> DataFrame:
     Input files are copied to the archive table, never moved or deleted.
     """
     raw = tables.statement_sheet_rows(spark, base)
-    sheets = StatementSheets(raw)
+    sheets = StatementSheets(raw, materialized=True)
     norm = correlation.normalise_rules(tables.corr_rules(spark, base))
     work = new_run_dir(spark, "folder_batch")
     consolidated = os.path.join(work, "consolidated")

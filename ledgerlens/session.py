@@ -23,6 +23,10 @@ PLAN_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # PySpark otherwise records the Python call site of every DataFrame and
+    # Column call in the JVM (several extra gateway round trips per call);
+    # the jobs build plans of thousands of expressions, so this is off.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -63,6 +67,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where one job reads an intermediate in many branches: the branches
+    then scan the written copy instead of each recomputing (and re-shuffling)
+    its lineage, and a lost executor costs a re-read, not a recomputation.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new sub-folder of the checkpoint folder for one run's intermediate tables."""
     base = checkpoint_dir(spark)

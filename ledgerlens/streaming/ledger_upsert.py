@@ -62,6 +62,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stream_parquet(spark: SparkSession, reader, path: str) -> DataFrame:
+    """Streaming read of a Parquet table given as a folder or as one file.
+
+    A file source watches folders; a table stored as a single file is read
+    through its folder with a file-name filter.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)
+
+
 def _bucket(col: str = "line_id", buckets: int = STATE_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
@@ -102,7 +116,7 @@ def run_ledger_upsert(spark: SparkSession, source: str, workdir: str,
     reader = spark.readStream.schema(LEDGER_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = stream_parquet(spark, reader, source)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         staging = os.path.join(workdir, "staging", f"batch={batch_id}")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.sheet_clean import StatementSheets
 from ledgerlens.sources.tables import SHEET_ROWS_SCHEMA
-from ledgerlens.streaming.ledger_upsert import table_exists
+from ledgerlens.streaming.ledger_upsert import stream_parquet, table_exists
 
 SUBSIDIARY_BUCKETS = 64
 TABLE_COLUMNS = ["subsidiary", "statement", "account_code", "account_name", "period", "amount",
@@ -83,7 +83,7 @@ def run_statement_ingest(spark: SparkSession, source: str, workdir: str,
     reader = spark.readStream.schema(SHEET_ROWS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = stream_parquet(spark, reader, source)
     q = (stream.writeStream
                .foreachBatch(lambda b, i: merge_workbooks(spark, b, workdir, i))
                .option("checkpointLocation", os.path.join(workdir, "checkpoint"))
