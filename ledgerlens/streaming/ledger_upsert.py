@@ -73,7 +73,8 @@ def stream_parquet(spark: SparkSession, reader, path: str) -> DataFrame:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p) and not fs.getFileStatus(p).isDirectory():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
-    return reader.parquet(path)
+    # A landing folder may hold one sub-folder per delivery.
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def _bucket(col: str = "line_id", buckets: int = STATE_BUCKETS):
