@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff_rows, duck_rows, duckdb_for, spark_rows
+from conftest import data_dir
 from ledgerlens.plans import entity_jobs, ledger_jobs, reference_sql, reference_sql_names, sheet_jobs
 
 JOBS = {}
@@ -14,10 +15,13 @@ for module in (ledger_jobs, sheet_jobs, entity_jobs):
             JOBS[name] = getattr(module, name)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, sf001, name):
-    con = duckdb_for(sf001)
+def test_job_matches_reference_sql(spark, name, scale):
+    """sf0.01 is a regular sample; odd holds nulls, repeated rows and repeated keys."""
+    folder = data_dir(scale)
+    con = duckdb_for(folder)
     cols, expected = duck_rows(con, reference_sql(name))
-    got = spark_rows(JOBS[name](spark, sf001), cols)
+    got = spark_rows(JOBS[name](spark, folder), cols)
     problem = diff_rows(got, expected)
-    assert problem is None, f"{name}: {problem}"
+    assert problem is None, f"{name} on {scale}: {problem}"
