@@ -43,12 +43,16 @@ def _common(df, source, account_code, account, pct, abs_change, trigger, cause,
         cause.cast("string").alias("cause"), status.alias("status"))
 
 
-def movement_rows(flagged: DataFrame, names: DataFrame, source: str) -> DataFrame:
-    """bs/pl movement rows; ``names`` maps (subsidiary, account_code) to a booked name."""
+def movement_rows(flagged: DataFrame, names: DataFrame) -> DataFrame:
+    """Movement rows of both statements; ``names`` maps (subsidiary, account_code) to a booked name."""
     j = flagged.join(names, ["subsidiary", "account_code"], "left")
     account = F.concat(F.col("account_code"), F.lit("-"), F.coalesce(F.col("account_name"), F.lit("")))
-    return _common(j, source, F.col("account_code"), account, F.col("pct_change"),
-                   F.col("abs_change"), F.col("trigger"), F.col("cause"), F.col("status"))
+    source = F.when(F.col("statement") == "BS", "bs_movement").otherwise("pl_movement")
+    return j.select(
+        source.alias("rule_source"), F.col("subsidiary"), F.col("account_code"),
+        account.alias("account"), F.col("period"), F.col("pct_change").cast("double").alias("pct_change"),
+        F.col("abs_change").cast("double").alias("abs_change"), F.col("trigger"),
+        F.col("cause"), F.col("status"))
 
 
 def margin_rows(gm: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ class Ledger:
         self._rules = rules
         self._materialized = materialized
         self._facts = None
+        self._mom = None
+        self._measures = None
 
     def facts(self) -> DataFrame:
         """Current amounts summed per subsidiary, statement, account, customer and month.
@@ -47,7 +49,7 @@ class Ledger:
             f = (self.current().groupBy("subsidiary", "statement", "account_code", "customer", "period")
                      .agg(F.sum(F.coalesce(F.col("amount"), zero)).cast("decimal(28,2)").alias("amount"),
                           F.max("account_name").alias("account_name")))
-            self._facts = materialize(f) if self._materialized else f
+            self._facts = self._keep(f)
         return self._facts
 
     def current(self) -> DataFrame:
@@ -56,15 +58,23 @@ class Ledger:
             self._current = ledger.current_lines(self.raw, columns=ALL_COLUMNS)
         return self._current
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self._materialized else df
+
     def mom(self) -> DataFrame:
-        return grid.mom_with_trend(grid.dense_account_grid(self.facts()))
+        if self._mom is None:
+            self._mom = self._keep(grid.mom_with_trend(grid.dense_account_grid(self.facts())))
+        return self._mom
 
     def measures(self) -> DataFrame:
-        return accounting.entity_month(self.facts())
+        if self._measures is None:
+            self._measures = self._keep(accounting.entity_month(self.facts()))
+        return self._measures
 
     def rules(self) -> DataFrame:
         if self._rules is None:
-            self._rules = correlation.normalise_rules(tables.corr_rules(self.spark, self.base))
+            self._rules = correlation.checked_rules(
+                correlation.normalise_rules(tables.corr_rules(self.spark, self.base)))
         return self._rules
 
     def rule_codes(self) -> DataFrame:
@@ -235,8 +245,7 @@ def ledger_anomalies(lg: Ledger, th: Thresholds = DEFAULTS, customer_lines: Data
     facts = lg.facts().select(*ALL_COLUMNS)
     cust_src = facts if customer_lines is None else facts.unionByName(customer_lines.select(*ALL_COLUMNS))
     parts = [
-        anomalies.movement_rows(movement.bs_movement(mom, th), names, "bs_movement"),
-        anomalies.movement_rows(movement.pl_movement(mom, th), names, "pl_movement"),
+        anomalies.movement_rows(movement.movement_findings(mom, th), names),
         anomalies.margin_rows(accounting.gross_margin_drop(measures, th)),
         anomalies.customer_rows(customers.customer_revenue_variance(cust_src, th, thresholds)),
         anomalies.correlation_rows(correlation.correlation_break(
@@ -252,7 +261,8 @@ def ledger_anomalies(lg: Ledger, th: Thresholds = DEFAULTS, customer_lines: Data
 def anomalies_from_current(current: DataFrame, norm_rules: DataFrame,
                            th: Thresholds = DEFAULTS) -> DataFrame:
     """The anomaly table of already-resolved current lines (all ledger columns)."""
-    return ledger_anomalies(Ledger(current=current, rules=norm_rules, th=th, materialized=True), th)
+    return ledger_anomalies(Ledger(current=current, rules=correlation.checked_rules(norm_rules), th=th,
+                                   materialized=True), th)
 
 
 def all_ledger_anomalies(spark: SparkSession, base: str) -> DataFrame:

@@ -93,7 +93,7 @@ def sheet_customer_variance(spark: SparkSession, base: str) -> DataFrame:
 
 def sheet_correlation_break(spark: SparkSession, base: str) -> DataFrame:
     s = _sheets(spark, base)
-    norm = correlation.normalise_rules(tables.corr_rules(spark, base))
+    norm = correlation.checked_rules(correlation.normalise_rules(tables.corr_rules(spark, base)))
     return sheet_rules.sheet_correlation_break(s.totals(), norm)
 
 

@@ -41,7 +41,7 @@ def ledger_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
 def anomaly_refresh_stream(spark: SparkSession, base: str) -> DataFrame:
     """Anomaly table kept by the refresh stream over the whole extract."""
     work = new_run_dir(spark, "anomaly_refresh")
-    rules = correlation.normalise_rules(tables.corr_rules(spark, base))
+    rules = correlation.checked_rules(correlation.normalise_rules(tables.corr_rules(spark, base)))
     table = run_anomaly_refresh(spark, tables.table_path(base, tables.LEDGER_LINES), rules, work)
     return read_anomalies(spark, table)
 
@@ -88,7 +88,7 @@ def statement_anomaly_run(spark: SparkSession, base: str) -> DataFrame:
     partitioned by subsidiary and returned.
     """
     sheets = StatementSheets(tables.statement_sheet_rows(spark, base), materialized=True)
-    norm = correlation.normalise_rules(tables.corr_rules(spark, base))
+    norm = correlation.checked_rules(correlation.normalise_rules(tables.corr_rules(spark, base)))
     subs = sheets.names().select("subsidiary").distinct()
     resolved = settings.resolve_thresholds(tables.threshold_settings(spark, base), subs)
     wide = settings.thresholds_wide(resolved)
@@ -137,7 +137,7 @@ def folder_batch_with_archive(spark: SparkSession, base: str) -> DataFrame:
     """
     raw = tables.statement_sheet_rows(spark, base)
     sheets = StatementSheets(raw, materialized=True)
-    norm = correlation.normalise_rules(tables.corr_rules(spark, base))
+    norm = correlation.checked_rules(correlation.normalise_rules(tables.corr_rules(spark, base)))
     work = new_run_dir(spark, "folder_batch")
     consolidated = os.path.join(work, "consolidated")
     workbook_anomalies(spark, sheets, norm).write.mode("overwrite").parquet(consolidated)

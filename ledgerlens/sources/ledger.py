@@ -33,7 +33,7 @@ def validity_problem(df: DataFrame) -> Column:
                    F.lit("statement not BS or PL"))
              .when(F.col("period").isNull(), F.lit("null period"))
              .when(F.dayofmonth("period") != 1, F.lit("period not first of month"))
-             .when(F.col("account_code").isNull() | (strip_ws(F.col("account_code")) == ""),
+             .when(F.col("account_code").isNull() | (F.length(F.trim(F.col("account_code"))) == 0),
                    F.lit("blank account_code")))
 
 
