@@ -206,7 +206,9 @@ class StatementSheets:
 
     def header(self) -> DataFrame:
         if self._header is None:
-            self._header = self._keep(sheet_meta(self.raw))
+            # Built on the de-duplicated rows, so the metadata and the body
+            # share one scan and one shuffle of the sheet rows.
+            self._header = self._keep(sheet_meta(self.rows))
         return self._header
 
     def periods(self) -> DataFrame:

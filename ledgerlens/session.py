@@ -27,6 +27,10 @@ PLAN_OPTIONS = {
     # Column call in the JVM (several extra gateway round trips per call);
     # the jobs build plans of thousands of expressions, so this is off.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution merges shuffle partitions below this size.  Sheet
+    # cleaning parses every cell with regular expressions after a shuffle of
+    # few bytes; with the 1 MB default a small run collapses into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
 }
 
 
