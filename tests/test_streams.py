@@ -49,3 +49,23 @@ def test_anomaly_refresh_equals_batch(spark, sf0001):
     want = ledger_jobs.all_ledger_anomalies(spark, sf0001)
     cols = want.columns
     assert diff_rows(spark_rows(got, cols), spark_rows(want, cols)) is None
+
+
+def test_statement_ingest_equals_batch_rule(spark, sf0001):
+    """Workbooks taken one file per batch, in arrival order, give the one-batch result."""
+    from ledgerlens.operators.sheet_clean import StatementSheets
+    from ledgerlens.plans.stream_jobs import restated_statements
+    from ledgerlens.streaming.statement_ingest import run_statement_ingest
+
+    raw = tables.statement_sheet_rows(spark, sf0001)
+    drops = tempfile.mkdtemp(prefix="workbook-drops-")
+    files = [r.source_file for r in raw.groupBy("source_file").agg(F.max("received_at").alias("t"))
+             .orderBy("t", "source_file").collect()]
+    for i, f in enumerate(files):
+        raw.filter(F.col("source_file") == f).coalesce(1).write.parquet(os.path.join(drops, f"drop-{i:03d}"))
+    work = tempfile.mkdtemp(prefix="statement-ingest-")
+    table = run_statement_ingest(spark, drops, work, max_files_per_trigger=3)
+    cols = ["subsidiary", "statement", "account_code", "account_name", "period", "amount", "source_file"]
+    got = spark.read.parquet(table).select(*cols)
+    want = restated_statements(StatementSheets(raw)).select(*cols)
+    assert diff_rows(spark_rows(got, cols), spark_rows(want, cols)) is None
