@@ -78,12 +78,19 @@ class Ledger:
         return self._rules
 
     def rule_codes(self) -> DataFrame:
-        # Codes of every delivered row when the extract is at hand; codes of
-        # the current lines otherwise (the same matches for every account a
-        # rule can see, as rules only sum current lines).
+        """Rule sides resolved to the account codes of the extract's delivered rows."""
         src = self.raw if self.raw is not None else self.current()
         return correlation.rule_codes(self.rules(), correlation.ledger_accounts(src))
 
+    def mom_rule_codes(self) -> DataFrame:
+        """Rule sides resolved to the codes that have month-over-month rows.
+
+        A break only sums mom rows, so codes without mom rows cannot change
+        it; matching the (already written) mom codes avoids a second scan of
+        the extract.
+        """
+        return correlation.rule_codes(self.rules(), self.mom().select("account_code"))
+
     def account_names(self) -> DataFrame:
         return (self.facts().groupBy("subsidiary", "account_code")
                     .agg(F.max("account_name").alias("account_name")))
@@ -170,7 +177,7 @@ def customer_revenue_variance(spark: SparkSession, base: str) -> DataFrame:
 
 def correlation_break(spark: SparkSession, base: str) -> DataFrame:
     lg = Ledger(spark, base)
-    return correlation.correlation_break(lg.mom(), lg.rules(), lg.rule_codes())
+    return correlation.correlation_break(lg.mom(), lg.rules(), lg.mom_rule_codes())
 
 
 def entity_month_measures(spark: SparkSession, base: str) -> DataFrame:
@@ -249,7 +256,7 @@ def ledger_anomalies(lg: Ledger, th: Thresholds = DEFAULTS, customer_lines: Data
         anomalies.margin_rows(accounting.gross_margin_drop(measures, th)),
         anomalies.customer_rows(customers.customer_revenue_variance(cust_src, th, thresholds)),
         anomalies.correlation_rows(correlation.correlation_break(
-            mom, lg.rules(), lg.rule_codes(), th, thresholds)),
+            mom, lg.rules(), lg.mom_rule_codes(), th, thresholds)),
         anomalies.accounting_rows(accounting.accounting_findings(measures, th)),
     ]
     rows = anomalies.union_all(parts)

@@ -75,8 +75,10 @@ def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and continue from there.
 
     Used where one job reads an intermediate in many branches: the branches
-    then scan the written copy instead of each recomputing (and re-shuffling)
-    its lineage, and a lost executor costs a re-read, not a recomputation.
+    then read the written copy instead of each recomputing (and
+    re-shuffling) its lineage, and a lost executor costs a re-read, not a
+    recomputation.  (Measured against writing a Parquet table to the same
+    folder, the checkpoint was faster here: no file-commit protocol.)
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
