@@ -83,13 +83,16 @@ class Ledger:
         return correlation.rule_codes(self.rules(), correlation.ledger_accounts(src))
 
     def mom_rule_codes(self) -> DataFrame:
-        """Rule sides resolved to the codes that have month-over-month rows.
+        """Rule sides resolved to the codes a correlation break can see.
 
         A break only sums mom rows, so codes without mom rows cannot change
-        it; matching the (already written) mom codes avoids a second scan of
-        the extract.
+        it.  When mom is already written, its codes are matched (no second
+        scan of the extract); otherwise one column of the extract is scanned,
+        which is cheaper than deriving mom a second time.
         """
-        return correlation.rule_codes(self.rules(), self.mom().select("account_code"))
+        if self._materialized or self.raw is None:
+            return correlation.rule_codes(self.rules(), self.mom().select("account_code"))
+        return self.rule_codes()
 
     def account_names(self) -> DataFrame:
         return (self.facts().groupBy("subsidiary", "account_code")
