@@ -16,7 +16,7 @@ from ledgerlens.functions import accounts as acct
 from ledgerlens.functions.text import strip_ws
 from ledgerlens.operators import accounting, anomalies, correlation, customers, grid, movement, revenue
 from ledgerlens.session import materialize
-from ledgerlens.sources import ledger, settings, tables
+from ledgerlens.sources import ledger, settings, sinks, tables
 
 ALL_COLUMNS = ("subsidiary", "statement", "account_code", "account_name", "customer",
                "period", "amount")
@@ -101,22 +101,40 @@ class Ledger:
 
 # ---------------------------------------------------------------- loading
 
-def ledger_load(spark: SparkSession, base: str) -> DataFrame:
+def current_lines_table(spark: SparkSession, base: str) -> DataFrame:
     """Current lines: latest version per line, voided lines removed, texts trimmed."""
     return ledger.load_ledger(tables.ledger_lines(spark, base))
 
 
+def ledger_load(spark: SparkSession, base: str) -> DataFrame:
+    """Batch load of the extract: validated rows resolved to current lines.
+
+    Writes the current lines partitioned by statement and subsidiary and the
+    rows set aside by validation (with their reason) beside them, in a fresh
+    run folder; returns the written current lines.
+    """
+    out = sinks.run_folder(spark, "ledger_load")
+    raw = tables.ledger_lines(spark, base)
+    sinks.write_table(ledger.load_ledger(raw), f"{out}/current_lines", ["statement", "subsidiary"])
+    sinks.write_table(ledger.quarantined_rows(raw), f"{out}/quarantine")
+    return sinks.read_table(spark, f"{out}/current_lines")
+
+
 def ledger_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Delivered rows that fail validation, with the reason."""
     return ledger.quarantined_rows(tables.ledger_lines(spark, base))
 
 
 def ledger_account_month(spark: SparkSession, base: str) -> DataFrame:
+    """The long ledger every rule reads, written partitioned by statement and subsidiary."""
     cur = ledger.current_lines(tables.ledger_lines(spark, base),
                                columns=("subsidiary", "statement", "account_code",
                                         "account_name", "period", "amount"))
-    return grid.account_month(cur).select("subsidiary", "statement", "account_code", "period",
-                                          "amount", "lines", "account_name")
+    am = grid.account_month(cur).select("subsidiary", "statement", "account_code", "period",
+                                        "amount", "lines", "account_name")
+    out = sinks.run_folder(spark, "ledger_account_month")
+    sinks.write_table(am, out, ["statement", "subsidiary"])
+    return sinks.read_table(spark, out)
 
 
 def dense_account_grid(spark: SparkSession, base: str) -> DataFrame:
@@ -276,7 +294,10 @@ def anomalies_from_current(current: DataFrame, norm_rules: DataFrame,
 
 
 def all_ledger_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    return ledger_anomalies(Ledger(spark, base, materialized=True))
+    """The anomaly table, written partitioned by subsidiary (schema kept when empty)."""
+    out = sinks.run_folder(spark, "ledger_anomalies")
+    sinks.write_table(ledger_anomalies(Ledger(spark, base, materialized=True)), out, ["subsidiary"])
+    return sinks.read_table(spark, out)
 
 
 def summary_by_subsidiary(spark: SparkSession, base: str) -> DataFrame:

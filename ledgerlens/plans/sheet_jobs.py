@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import text as T
 from ledgerlens.operators import correlation, sheet_rules
 from ledgerlens.operators.sheet_clean import StatementSheets
-from ledgerlens.sources import tables
+from ledgerlens.sources import sinks, tables
 from ledgerlens.sources.sheets import PL_SHEET
 
 
@@ -64,7 +64,10 @@ def sheet_clean_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sheet_account_totals(spark: SparkSession, base: str) -> DataFrame:
-    return _sheets(spark, base).totals()
+    """Cleaned statement values per workbook, written partitioned by statement and subsidiary."""
+    out = sinks.run_folder(spark, "sheet_account_totals")
+    sinks.write_table(_sheets(spark, base).totals(), out, ["statement", "subsidiary"])
+    return sinks.read_table(spark, out)
 
 
 def sheet_customer_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -72,7 +75,10 @@ def sheet_customer_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_issues(spark: SparkSession, base: str) -> DataFrame:
-    return _sheets(spark, base).issues()
+    """Problems per workbook and sheet, written as a table beside the run's results."""
+    out = sinks.run_folder(spark, "ingest_issues")
+    sinks.write_table(_sheets(spark, base).issues(), out)
+    return sinks.read_table(spark, out)
 
 
 def sheet_movement_rules(spark: SparkSession, base: str) -> DataFrame:
