@@ -34,19 +34,49 @@ TRIGGER_CORR = "Correlation break"
 STATUS_REVIEW = "Needs Review"
 
 
-def _patterns(side: F.Column) -> F.Column:
-    """Split on '|' only (a comma stays part of a pattern), trim, drop empties."""
-    parts = F.transform(F.split(side, r"\|"), lambda p: F.trim(p))
+# Column names a rule sheet may use for each field, in order of preference.
+RULE_COLUMN_ALIASES = {
+    "left_patterns": ("left_patterns", "left_pattern", "left_patter", "left"),
+    "right_patterns": ("right_patterns", "right_pattern", "right_patter", "right"),
+    "cause": ("cause_message", "cause", "message", "notes"),
+    "relation": ("relation_type", "relation", "type", "direction"),
+}
+
+
+def canonical_rule_columns(rules: DataFrame) -> DataFrame:
+    """Rename the first present alias of each rule field to its canonical name.
+
+    Matching is case-insensitive; a missing cause or relation becomes null
+    (the defaults then apply), a missing side leaves every rule without it.
+    """
+    by_lower = {c.lower(): c for c in rules.columns}
+    cols = [F.col(by_lower["rule_id"]).alias("rule_id")] if "rule_id" in by_lower else []
+    for field, names in RULE_COLUMN_ALIASES.items():
+        found = next((by_lower[n] for n in names if n in by_lower), None)
+        cols.append((F.col(found) if found else F.lit(None).cast("string")).alias(field))
+    return rules.select(*cols)
+
+
+def _patterns(side: F.Column, split_commas: bool = False) -> F.Column:
+    """Split on '|' (and ',' when asked), trim, drop empties.
+
+    By default a comma stays part of a pattern, so '511*,513*' is one pattern
+    that matches nothing, as in the source rule sheets.
+    """
+    parts = F.transform(F.split(side, r"[|,]" if split_commas else r"\|"), lambda p: F.trim(p))
     return F.filter(parts, lambda p: p != "")
 
 
-def normalise_rules(rules: DataFrame) -> DataFrame:
+def normalise_rules(rules: DataFrame, split_commas: bool = False) -> DataFrame:
     """Clean rule table: pattern arrays, relation word, cause, display label."""
+    rules = canonical_rule_columns(rules)
     rel = F.lower(F.trim(F.col("relation")))
     out = rules.select(
         F.col("rule_id").cast("bigint").alias("rule_id"),
-        F.coalesce(_patterns(F.col("left_patterns")), F.array().cast("array<string>")).alias("left_patterns"),
-        F.coalesce(_patterns(F.col("right_patterns")), F.array().cast("array<string>")).alias("right_patterns"),
+        F.coalesce(_patterns(F.col("left_patterns"), split_commas),
+                   F.array().cast("array<string>")).alias("left_patterns"),
+        F.coalesce(_patterns(F.col("right_patterns"), split_commas),
+                   F.array().cast("array<string>")).alias("right_patterns"),
         F.when(rel.isin(*INVERSE_WORDS), "inverse").otherwise("directional").alias("relation"),
         F.coalesce(F.col("cause"), F.lit(DEFAULT_CAUSE)).alias("cause"),
         F.concat(F.col("left_patterns"), F.lit(" ↔ "), F.col("right_patterns")).alias("account_label"))

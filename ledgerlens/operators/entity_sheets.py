@@ -43,18 +43,31 @@ def entity_header_row(rows: DataFrame) -> DataFrame:
         (F.col("h") + 2).cast("bigint").alias("first_data_row"))
 
 
-def entity_months(rows: DataFrame, header: DataFrame) -> DataFrame:
-    """Month columns of each sheet: label-row cells from the fourth on that parse to a month."""
+def entity_months(rows: DataFrame, header: DataFrame, max_months: int | None = None) -> DataFrame:
+    """Month columns of each sheet: label-row cells from the fourth on that parse to a month.
+
+    ``max_months`` keeps only the first months of each sheet (the source
+    report read eight); by default every month is kept.
+    """
     lbl = (rows.join(header.filter("found").select(*SHEET, "label_row"), SHEET)
                .filter(F.col("row_idx") == F.col("label_row")))
     pos = lbl.select(*SHEET, F.posexplode("cells").alias("col_pos", "label"))
-    return (T.with_period(pos.filter(F.col("col_pos") >= FIRST_MONTH_POS), "label")
-               .filter(F.col("period").isNotNull())
-               .select(*SHEET, F.col("col_pos").cast("int").alias("col_pos"), "period"))
-
-
-def _classified(rows: DataFrame, header: DataFrame) -> DataFrame:
-    """Data rows with their current account carried down from the last header."""
+    months = (T.with_period(pos.filter(F.col("col_pos") >= FIRST_MONTH_POS), "label")
+                 .filter(F.col("period").isNotNull())
+                 .select(*SHEET, F.col("col_pos").cast("int").alias("col_pos"), "period"))
+    if max_months is not None:
+        w = Window.partitionBy(*SHEET).orderBy("period", "col_pos")
+        months = months.withColumn("__n", F.dense_rank().over(w)).filter(F.col("__n") <= max_months).drop("__n")
+    return months
+
+
+def _classified(rows: DataFrame, header: DataFrame, reset_on_any_header: bool = True) -> DataFrame:
+    """Data rows with their current account carried down from the last header.
+
+    By default any header row ends the current account; with
+    ``reset_on_any_header=False`` only revenue and cost headers change it
+    (rows under unrelated headers keep accruing to the last one).
+    """
     data = (rows.join(header.filter("found").select(*SHEET, "first_data_row"), SHEET)
                 .filter(F.col("row_idx") >= F.col("first_data_row")))
     desc, ent = _cell(0), _cell(1)
@@ -62,7 +75,8 @@ def _classified(rows: DataFrame, header: DataFrame) -> DataFrame:
     low = F.lower(desc)
     kind = (F.when(desc.contains("511") & low.contains("revenue"), "revenue")
              .when(desc.contains("632") & low.contains("cost"), "cost"))
-    acct = F.when(is_header, F.struct(kind.alias("kind"), T.strip_ws(desc).alias("account")))
+    starts = is_header if reset_on_any_header else (is_header & kind.isNotNull())
+    acct = F.when(starts, F.struct(kind.alias("kind"), T.strip_ws(desc).alias("account")))
     w = Window.partitionBy(*SHEET).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, 0)
     entity = T.strip_ws(ent)
     is_entity = (entity.isNotNull() & (entity != "") & (entity != "nan")
@@ -175,10 +189,10 @@ def entity_customer_impacts(erows: DataFrame, totals: DataFrame, min_account_cha
 class EntitySheets:
     """Derived frames of one set of revenue-by-entity workbooks."""
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame, max_months: int | None = None):
         self.rows = distinct_rows(raw)
         self.header = entity_header_row(self.rows)
-        self.months = entity_months(self.rows, self.header)
+        self.months = entity_months(self.rows, self.header, max_months)
 
     def entity_rows(self) -> DataFrame:
         return entity_rows(self.rows, self.header, self.months)
