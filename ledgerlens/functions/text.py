@@ -138,7 +138,7 @@ def parse_amount(text: Column) -> Column:
 
     Non-breaking spaces and commas are removed, '(x)' becomes '-x', then every
     character other than digits, '.' and '-' is dropped.  Exponents are not
-    understood ('1.235E+09' reads as 1.23509), as in the sheets' source tool.
+    understood: '1.235E+09' reads as 1.23509.
     A null cell reads as 0.
     """
     s = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\u00a0,]", "")

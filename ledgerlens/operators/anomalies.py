@@ -3,7 +3,7 @@
 Rule outputs have different shapes; each is projected onto the common
 schema and the projections are unioned by name.  Severity grades the signed
 absolute-change amount against multiples of materiality (the comparison is
-signed on purpose: large decreases stay 'none', as in the source reports),
+signed on purpose: large decreases stay 'none'),
 and every correlation break is at least a warning.
 """
 

@@ -61,7 +61,7 @@ def _patterns(side: F.Column, split_commas: bool = False) -> F.Column:
     """Split on '|' (and ',' when asked), trim, drop empties.
 
     By default a comma stays part of a pattern, so '511*,513*' is one pattern
-    that matches nothing, as in the source rule sheets.
+    that matches nothing.
     """
     parts = F.transform(F.split(side, r"[|,]" if split_commas else r"\|"), lambda p: F.trim(p))
     return F.filter(parts, lambda p: p != "")
