@@ -105,10 +105,6 @@ def trigger_counts(anoms: DataFrame) -> DataFrame:
 
 
 def write_anomalies(anoms: DataFrame, path: str) -> None:
-    """Write the anomaly table partitioned by subsidiary.
-
-    An empty result still leaves a readable table with the full schema: the
-    Parquet writer writes a schema-only file when there are no rows.
-    """
-    (anoms.sortWithinPartitions("subsidiary")
-          .write.mode("overwrite").partitionBy("subsidiary").parquet(path))
+    """Write the anomaly table partitioned by subsidiary (schema kept when empty)."""
+    from ledgerlens.sources.sinks import write_table
+    write_table(anoms, path, ["subsidiary"])

@@ -19,7 +19,7 @@ from ledgerlens.operators import anomalies, correlation, sheet_rules
 from ledgerlens.operators.sheet_clean import StatementSheets
 from ledgerlens.plans.ledger_jobs import Ledger, ledger_anomalies
 from ledgerlens.session import checkpoint_dir
-from ledgerlens.sources import settings, tables
+from ledgerlens.sources import settings, sinks, tables
 from ledgerlens.sources.sheets import PL_SHEET
 from ledgerlens.streaming.anomaly_refresh import read_anomalies, run_anomaly_refresh
 from ledgerlens.streaming.ledger_upsert import current_from_state, run_ledger_upsert
@@ -97,7 +97,7 @@ def statement_anomaly_run(spark: SparkSession, base: str) -> DataFrame:
     out = os.path.join(work, "anomalies")
     anomalies.write_anomalies(anoms, out)
     sheets.issues().write.mode("overwrite").parquet(os.path.join(work, "ingest_issues"))
-    return spark.read.schema(anomalies.ANOMALY_SCHEMA).parquet(out)
+    return sinks.read_table(spark, out)
 
 
 def workbook_anomalies(spark: SparkSession, sheets: StatementSheets, norm_rules: DataFrame,

@@ -78,7 +78,5 @@ def load_ledger(raw: DataFrame) -> DataFrame:
 
 def write_current_lines(current: DataFrame, path: str) -> None:
     """Write current lines partitioned by statement and subsidiary."""
-    # Sorting inside each task (no shuffle) makes a task write one file per
-    # partition value it holds; a hot subsidiary stays spread over many tasks.
-    (current.sortWithinPartitions("statement", "subsidiary")
-            .write.mode("overwrite").partitionBy("statement", "subsidiary").parquet(path))
+    from ledgerlens.sources.sinks import write_table
+    write_table(current, path, ["statement", "subsidiary"])

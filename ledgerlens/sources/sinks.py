@@ -6,9 +6,11 @@ result a readable table with every column (a partitioned write of no rows
 leaves no data file to infer it from), and lets readers keep the column
 order of the job instead of the partition-last order of the folder layout.
 
-Rows are sorted inside each task by the partition columns before writing
-(no shuffle): each task then writes one file per partition value it holds,
-and a hot partition value stays spread over many tasks.
+Before a partitioned write the rows are rebalanced by the partition
+columns (Spark's ``rebalance`` hint): rows of one partition value meet in
+few tasks, so the table is not cut into tasks x values small files, and
+adaptive execution splits a hot value (one subsidiary may hold a third of
+the rows) over several tasks and merges small ones.
 """
 
 from __future__ import annotations
@@ -48,7 +50,11 @@ def _read_text(spark: SparkSession, path: str) -> str:
 def write_table(df: DataFrame, path: str, partition_by=()) -> None:
     """Write ``df`` to ``path`` (overwrite), partitioned by ``partition_by``."""
     parts = list(partition_by)
-    w = (df.sortWithinPartitions(*parts) if parts else df).write.mode("overwrite")
+    if parts:
+        df_out = df.hint("rebalance", *parts).sortWithinPartitions(*parts)
+    else:
+        df_out = df
+    w = df_out.write.mode("overwrite")
     if parts:
         w = w.partitionBy(*parts)
     w.parquet(path)
