@@ -61,14 +61,19 @@ class Ledger:
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self._materialized else df
 
+    def _rule_input(self) -> DataFrame:
+        # A written facts table serves every rule; a single rule reads the
+        # current lines directly (the facts grain would add a shuffle).
+        return self.facts() if self._materialized else self.current()
+
     def mom(self) -> DataFrame:
         if self._mom is None:
-            self._mom = self._keep(grid.mom_with_trend(grid.dense_account_grid(self.facts())))
+            self._mom = self._keep(grid.mom_with_trend(grid.dense_account_grid(self._rule_input())))
         return self._mom
 
     def measures(self) -> DataFrame:
         if self._measures is None:
-            self._measures = self._keep(accounting.entity_month(self.facts()))
+            self._measures = self._keep(accounting.entity_month(self._rule_input()))
         return self._measures
 
     def rules(self) -> DataFrame:
@@ -180,16 +185,24 @@ def corr_rule_codes(spark: SparkSession, base: str) -> DataFrame:
     return Ledger(spark, base).rule_codes()
 
 
+def _lean_ledger(spark: SparkSession, base: str) -> Ledger:
+    """A ledger whose current lines carry only the columns account rules read."""
+    cur = ledger.current_lines(tables.ledger_lines(spark, base))
+    lg = Ledger(spark, base, current=cur)
+    lg.raw = tables.ledger_lines(spark, base)
+    return lg
+
+
 def bs_movement(spark: SparkSession, base: str) -> DataFrame:
-    return movement.bs_movement(Ledger(spark, base).mom())
+    return movement.bs_movement(_lean_ledger(spark, base).mom())
 
 
 def pl_movement(spark: SparkSession, base: str) -> DataFrame:
-    return movement.pl_movement(Ledger(spark, base).mom())
+    return movement.pl_movement(_lean_ledger(spark, base).mom())
 
 
 def gross_margin_drop(spark: SparkSession, base: str) -> DataFrame:
-    return accounting.gross_margin_drop(Ledger(spark, base).measures())
+    return accounting.gross_margin_drop(_lean_ledger(spark, base).measures())
 
 
 def customer_revenue_variance(spark: SparkSession, base: str) -> DataFrame:
@@ -197,12 +210,12 @@ def customer_revenue_variance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def correlation_break(spark: SparkSession, base: str) -> DataFrame:
-    lg = Ledger(spark, base)
+    lg = _lean_ledger(spark, base)
     return correlation.correlation_break(lg.mom(), lg.rules(), lg.mom_rule_codes())
 
 
 def entity_month_measures(spark: SparkSession, base: str) -> DataFrame:
-    return Ledger(spark, base).measures()
+    return _lean_ledger(spark, base).measures()
 
 
 def _measures(spark, base):
