@@ -366,3 +366,8 @@ def margin_trend_risk(spark: SparkSession, base: str) -> DataFrame:
 
 def utility_pairing(spark: SparkSession, base: str) -> DataFrame:
     return revenue.utility_pairing(_cur_rev(spark, base, ("account_name",)))
+
+
+def movement_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Balance-sheet and profit-and-loss movement findings in one table, with the statement."""
+    return movement.movement_findings(_lean_ledger(spark, base).mom())
