@@ -196,9 +196,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.coalesce(
         F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.\-]*://([^/?#]*)", 1)), F.lit("")).alias("host"))
-    references = (rows.groupBy("host").agg(F.min_by(F.struct("page_id", "html"), F.xxhash64("page_id")).alias("r"))
-                  .select("host", F.col("r.page_id").alias("reference_id"), F.col("r.html").alias("reference"),
-                          F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    # Written tables have a known size: the planner sends small ones to all tasks and shuffles for large ones.
+    references = saved(
+        rows.groupBy("host").agg(F.min_by(F.struct("page_id", "html"), F.xxhash64("page_id")).alias("r"))
+        .select("host", F.col("r.page_id").alias("reference_id"), F.col("r.html").alias("reference")),
+        "reference-pages").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     paired = rows.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int")).join(
         references, ["host", "salt"])
     aligned = saved(paired.select("page_id", "url", "host", "html", "reference_id", "reference").mapInArrow(
@@ -208,10 +210,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.concat(F.array(F.lit(-1)), F.col("blocks.same")))).alias("same"))
     counts = seen.groupBy("host", "same").count()
     pages_compared = counts.filter("same = -1").select("host", F.col("count").alias("compared_pages"))
-    template = (counts.filter("same >= 0").join(pages_compared, "host")
-                .filter((F.col("compared_pages") >= MIN_COMPARED)
-                        & (F.col("count") >= SAME_SHARE * F.col("compared_pages")))
-                .groupBy("host").agg(F.collect_list("same").alias("template")))
+    template = saved(
+        counts.filter("same >= 0").join(pages_compared, "host")
+        .filter((F.col("compared_pages") >= MIN_COMPARED)
+                & (F.col("count") >= SAME_SHARE * F.col("compared_pages")))
+        .groupBy("host").agg(F.collect_list("same").alias("template")), "page-templates")
     content = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b["same"]), F.lit(False)))
     return aligned.join(template, "host", "left").select(
         "page_id", "url", F.array_join(content["text"], "\n").alias("text"))
