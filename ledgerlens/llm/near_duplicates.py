@@ -4,9 +4,10 @@ A document is the set of its distinct runs of ``size`` words.  Hashing every
 shingle to one bit and flipping that bit gives a parity sketch: two sketches
 differ in at most as many bits as the sets differ in shingles.  Sets whose
 Jaccard similarity reaches the threshold differ in at most H shingles, where
-H follows from the size band, so of H + 1 sketch words at least one agrees.
+H follows from the size band, so of H + 1 blocks of a sketch at least one
+agrees.
 
-1. Every document gives its sketch words as join keys, once per distinct set
+1. Every document gives its sketch's blocks as join keys, once per distinct set
    and task, so exact copies add nothing after the first.
 2. Every set is linked to the smallest set that shares a key.  Two sets that
    share a key thus meet around that smallest set.
@@ -34,6 +35,7 @@ from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.tables import read, saved
 
 BAND_GROWTH = 1.4          # upper over lower size of a band
+SPARE = 4                  # blocks of a sketch beyond those that the threshold asks for
 PART_SHINGLES = 1_000_000  # shingles of a centre that one part may hold
 SKETCH_BITS = 2048         # sketch for comparisons around a centre
 
@@ -61,14 +63,26 @@ def parity_words(shingles: np.ndarray, words: int) -> np.ndarray:
 
 
 def join_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The sketch words of a set in its size band, and in the next if a linked set may lie there."""
+    """Names of the sketch's blocks in the set's size band, and in the next if a linked set may lie there.
+
+    These sketches have 2^64 bits to a block, so a block is not stored but
+    named by the XOR of its flipped bits' codes.  Blocks of at most one
+    shingle agree by chance.  A sketch has ``SPARE`` blocks more than needed,
+    so linked sets agree in another block if either has no more such blocks
+    than that; only sets with more of them name them all.
+    """
     n, keys = len(shingles), []
     band = int(np.log(n) / np.log(BAND_GROWTH) + 1e-9)
     for b in (band, band + 1):
         if b == band or n * 100 >= percent * BAND_GROWTH ** b - 1e-6:
-            words = most_different(2 * BAND_GROWTH ** (b + 1), percent) + 1
-            tag = np.arange(words, dtype=np.uint64) * np.uint64(1024) + np.uint64(b)
-            keys.append(bw.mixed(bw.mixed(tag) + parity_words(shingles, words)))
+            apart = most_different(2 * BAND_GROWTH ** (b + 1), percent)
+            spare = min(SPARE, apart)
+            blocks = apart + 1 + spare
+            which = ((shingles >> np.uint64(20)) % np.uint64(blocks)).astype(np.int64)
+            names = bw.mixed(np.arange(blocks, dtype=np.uint64) * np.uint64(1024) + np.uint64(b))
+            np.bitwise_xor.at(names, which, bw.mixed(shingles))
+            light = np.bincount(which, minlength=blocks) < 2
+            keys.append(names[~light] if light.sum() <= spare else names)
     return np.concatenate(keys)
 
 
