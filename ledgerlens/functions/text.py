@@ -8,42 +8,22 @@ case folding Unicode-aware, as the sheet texts are partly Vietnamese.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# English month abbreviations in calendar order; the position gives the month.
-MONTH_ABBREVIATIONS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
-
-# "As of" prefixes (English and Vietnamese, with and without diacritics) that
-# precede balance-sheet month labels.
-AS_OF_PREFIX = r"(?iU)^\s*(as\s*of|tinh\s*den|tính\s*đến|den\s*ngay|đến\s*ngày)\s*"
-
-# Label spellings, tried in this order.
-# 1. month word, at most one non-word character, separators, 4- or 2-digit year
-LABEL_MONTH_WORD_YEAR = (
-    r"(?iU)\b(" + MONTH_ABBREVIATIONS + r")[^\w]?[\s\-.]*([12]\d{3}|\d{2})\b")
-# 2. month number, separator, 4-digit year (02/2025)
-LABEL_MONTH_NUM_YEAR = r"(?U)\b(1[0-2]|0?[1-9])[./\-](\d{4})\b"
-# 3. 4-digit year, separator, month number (2025-02)
-LABEL_YEAR_MONTH_NUM = r"(?U)\b(\d{4})[./\-](1[0-2]|0?[1-9])\b"
-# 4. a 19xx/20xx year anywhere plus a whole-word month abbreviation
-LABEL_ANY_YEAR = r"(20\d{2}|19\d{2})"
-LABEL_WORD_MONTH = r"(?iU)\b(" + MONTH_ABBREVIATIONS + r")\b"
-
-# A label-row cell that carries a period: optional "as of", month word,
-# separators, 2-4 digits, nothing else.
-PERIOD_CELL = (r"(?iU)^\s*(as\s*of\s*)?(" + MONTH_ABBREVIATIONS
-               + r")[.\-\s]*(\d{2,4})\s*$")
-
-# Descriptor texts: first run of 4+ digits is the account code; the name is
-# what remains after removing every "anything up to a 4+ digit run, then
-# dashes/colons" stretch.
-CODE_PATTERN = r"(\d{4,})"
-NAME_STRIP_PATTERN = r".*?(\d{4,})\s*[-:]*\s*"
+# English month abbreviations in calendar order.
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+# Words before balance-sheet month labels, written without spaces: "as of" and
+# its Vietnamese forms with and without diacritics.
+AS_OF = "asof"
+AS_OF_VIETNAMESE = ("tinhden", "tínhđến", "denngay", "đếnngày")
+
 # Total rows start with one of these words (English and Vietnamese).
-TOTAL_WORDS_PATTERN = r"^(total|subtotal|cộng|tong|tổng)"
-# Section rows: "I. ...", "IV. ...", "A. ..." followed by white space.
-SECTION_PATTERN = r"(?U)^\s*([IVX]+\.|[A-Z]\.)\s"
+TOTAL_WORDS = ("total", "subtotal", "cộng", "tong", "tổng")
+BLANKS = " \t\n\r\f\v"
 
 # A plain decimal number with optional leading minus.
 STRICT_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -67,16 +47,37 @@ def _nz(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def month_from_abbrev(abbrev: Column) -> Column:
-    """Month number 1..12 of a three-letter English abbreviation (any case)."""
-    pos = F.instr(F.lit("janfebmaraprmayjunjulaugsepoctnovdec"), F.lower(abbrev))
-    return F.when(pos > 0, ((pos + 2) / 3).cast("int"))
+def _month_of(word: Column) -> Column:
+    """Month number 1..12 of an English abbreviation in lower case, else null."""
+    return F.create_map(*[F.lit(x) for k, m in enumerate(MONTHS, 1) for x in (m, k)])[word]
 
 
-def _safe_date(year: Column, month: Column) -> Column:
-    # A year below 1000 would not print as a 4-digit year, so it is no period.
-    return F.when(year.between(1000, 9999) & month.between(1, 12),
-                  F.make_date(year, month, F.lit(1)))
+def _year_of(word: Column) -> Column:
+    """Year of a word of two digits (20xx) or of four that start with 1 or 2, else null."""
+    number = word.try_cast("int")
+    digits = F.translate(word, "0123456789", "") == ""
+    return (F.when(digits & (F.length(word) == 2), number + 2000)
+             .when(digits & (F.length(word) == 4) & number.between(1000, 2999), number))
+
+
+def _without_as_of(label: Column, phrases) -> Column:
+    """``label`` in lower case without a leading phrase, whatever spaces that holds."""
+    low = F.lower(strip_ws(label))
+    packed = F.regexp_replace(low, r"(?U)\s", "")
+    out = low
+    for phrase in phrases:
+        rest = F.regexp_replace(low, r"(?U)^(\S\s*){%d}" % len(phrase), "")
+        out = F.when(packed.startswith(phrase), rest).otherwise(out)
+    return out
+
+
+def _pieces(text: Column) -> Column:
+    """Words and what stands between them, in turn."""
+    return F.filter(F.split(text, r"(?U)\b"), lambda p: p != "")
+
+
+def _only(text: Column, allowed: str) -> Column:
+    return F.translate(text, allowed, "") == ""
 
 
 def _parse_labels(df: DataFrame, label_col: str, out_col: str) -> DataFrame:
@@ -84,32 +85,46 @@ def _parse_labels(df: DataFrame, label_col: str, out_col: str) -> DataFrame:
 
     Accepts 'Jan-2024', 'Jan-24', 'JAN.2024', 'Jan 2024', 'As of Jan-24',
     'tính đến 02/2025', '02/2025', '2025-02' and texts holding a 19xx/20xx
-    year with a whole-word month abbreviation.  Two-digit years are 20xx;
-    anything else gives null ('January 2024' has no whole-word month).
+    year with a month abbreviation as a word of its own.  Two-digit years are
+    20xx; anything else gives null ('January 2024' has no such word).
 
-    The work is staged over two projections so that the cleaned text and
-    each rule's match are computed once per row.
+    A label is cut into words and separators; each place is then looked at as
+    month and year, in the order above, and the first that reads wins.
     """
-    s = F.col("__lbl")
-    staged = df.withColumn("__lbl", F.regexp_replace(strip_ws(F.col(label_col)), AS_OF_PREFIX, ""))
-    staged = staged.withColumn("__m", F.struct(
-        F.regexp_extract(s, LABEL_MONTH_WORD_YEAR, 1).alias("m1"),
-        F.regexp_extract(s, LABEL_MONTH_WORD_YEAR, 2).alias("y1"),
-        F.regexp_extract(s, LABEL_MONTH_NUM_YEAR, 1).alias("m2"),
-        F.regexp_extract(s, LABEL_MONTH_NUM_YEAR, 2).alias("y2"),
-        F.regexp_extract(s, LABEL_YEAR_MONTH_NUM, 1).alias("y3"),
-        F.regexp_extract(s, LABEL_YEAR_MONTH_NUM, 2).alias("m3"),
-        F.regexp_extract(s, LABEL_ANY_YEAR, 1).alias("y4"),
-        F.regexp_extract(s, LABEL_WORD_MONTH, 1).alias("m4")))
-    m = F.col("__m")
-    y1 = F.when(F.length(m["y1"]) == 2, m["y1"].cast("int") + 2000).otherwise(_nz(m["y1"]).cast("int"))
-    period = (F.when(F.col(label_col).isNull(), F.lit(None).cast("date"))
-               .when(m["m1"] != "", _safe_date(y1, month_from_abbrev(m["m1"])))
-               .when(m["m2"] != "", _safe_date(m["y2"].cast("int"), m["m2"].cast("int")))
-               .when(m["y3"] != "", _safe_date(m["y3"].cast("int"), m["m3"].cast("int")))
-               .when((m["y4"] != "") & (m["m4"] != ""),
-                     _safe_date(m["y4"].cast("int"), month_from_abbrev(m["m4"]))))
-    return staged.withColumn(out_col, period).drop("__lbl", "__m")
+    pieces = F.col("__pieces")
+    staged = df.withColumn("__pieces", _pieces(_without_as_of(F.col(label_col), (AS_OF, *AS_OF_VIETNAMESE))))
+
+    def first_month(read) -> Column:
+        places = F.transform(pieces, lambda word, i: read(word, F.get(pieces, i + 1), F.get(pieces, i + 2)))
+        return F.get(F.filter(places, lambda months: months.isNotNull()), F.lit(0))
+
+    def months(year: Column, month: Column) -> Column:
+        return year * 12 + month - 1
+
+    def named(word, between, after):
+        loose = _only(F.substring(between, 2, 99), BLANKS + "-.")
+        year = F.when(F.length(word) > 3, _year_of(F.substring(word, 4, 99))).when(loose, _year_of(after))
+        return months(year, _month_of(F.substring(word, 1, 3)))
+
+    def numbered(month, year):
+        number = month.try_cast("int")
+        fits = (F.length(month) <= 2) & number.between(1, 12) & (F.length(year) == 4) & _only(year, "0123456789")
+        return F.when(fits, months(year.try_cast("int"), number))
+
+    def month_first(word, between, after):
+        return F.when(between.isin(".", "/", "-"), numbered(word, after))
+
+    def year_first(word, between, after):
+        return F.when(between.isin(".", "/", "-"), numbered(after, word))
+
+    year_anywhere = _nz(F.regexp_extract(F.concat_ws("", pieces), "(19|20)[0-9][0-9]", 0)).cast("int")
+    found = F.coalesce(first_month(named), first_month(month_first), first_month(year_first),
+                       first_month(lambda word, *_: months(year_anywhere, _month_of(word))))
+    # A year below 1000 would not print as a 4-digit year, so it is no period.
+    return (staged.withColumn("__found", found)
+            .withColumn(out_col, F.when(F.col("__found") >= 12000, F.make_date(
+                F.floor(F.col("__found") / 12).cast("int"), F.col("__found") % 12 + 1, F.lit(1))))
+            .drop("__pieces", "__found"))
 
 
 def with_period(df: DataFrame, label_col: str, out_col: str = "period") -> DataFrame:
@@ -130,7 +145,13 @@ def with_period(df: DataFrame, label_col: str, out_col: str = "period") -> DataF
 
 def is_period_cell(cell: Column) -> Column:
     """True when a label-row cell is a bare month label (optionally 'as of')."""
-    return F.coalesce(F.regexp(strip_ws(cell), F.lit(PERIOD_CELL)), F.lit(False))
+    pieces = _pieces(_without_as_of(cell, (AS_OF,)))
+    word = F.get(pieces, F.lit(0))
+    year = F.when(F.size(pieces) == 1, F.substring(word, 4, 99)).when(
+        (F.size(pieces) == 3) & (F.length(word) == 3) & _only(F.get(pieces, F.lit(1)), BLANKS + "-."),
+        F.get(pieces, F.lit(2)))
+    return F.coalesce((F.size(pieces) > 0) & _month_of(F.substring(word, 1, 3)).isNotNull()
+                      & F.length(year).between(2, 4) & _only(year, "0123456789"), F.lit(False))
 
 
 def parse_amount(text: Column) -> Column:
@@ -159,25 +180,33 @@ def parse_amount_lenient(text: Column) -> Column:
 
 def descriptor_code(desc: Column) -> Column:
     """Account code of a descriptor: its first run of 4 or more digits."""
-    return _nz(F.regexp_extract(desc, CODE_PATTERN, 1))
+    return _nz(F.regexp_extract(desc, "[0-9]{4,}", 0))
 
 
 def descriptor_name(desc: Column) -> Column:
     """Account name of a descriptor (null when it has no code).
 
-    Every 'text up to a 4+ digit run, then dashes/colons' stretch is removed,
-    so a year inside the name cuts it ('5111 - Revenue 2024' gives '').
+    The name is what follows the last run of 4 or more digits and the dashes
+    or colons after it, so a year at the end leaves none ('5111 - Revenue
+    2024' gives '').
     """
-    return F.when(descriptor_code(desc).isNotNull(),
-                  strip_ws(F.regexp_replace(desc, NAME_STRIP_PATTERN, "")))
+    rest = F.element_at(F.split(desc, "[0-9]{4,}"), -1)
+    rest = F.ltrim(F.ltrim(rest, F.lit(BLANKS)), F.lit("-:"))
+    return F.when(descriptor_code(desc).isNotNull(), strip_ws(rest))
 
 
 def descriptor_is_total(desc: Column) -> Column:
     """A coded row whose text starts with a total word."""
-    return (descriptor_code(desc).isNotNull()
-            & F.coalesce(F.regexp(F.lower(strip_ws(desc)), F.lit(TOTAL_WORDS_PATTERN)), F.lit(False)))
+    low = F.lower(strip_ws(desc))
+    starts = reduce(lambda a, b: a | b, [low.startswith(word) for word in TOTAL_WORDS])
+    return descriptor_code(desc).isNotNull() & F.coalesce(starts, F.lit(False))
 
 
 def descriptor_is_section(desc: Column) -> Column:
     """Section heading such as 'I. Revenue' or 'A. Current assets'."""
-    return F.coalesce(F.regexp(desc, F.lit(SECTION_PATTERN)), F.lit(False))
+    parts = F.split(F.ltrim(desc, F.lit(BLANKS)), "[.]", 2)
+    number, title = parts[0], F.get(parts, F.lit(1))
+    letter = (F.length(number) == 1) & number.between("A", "Z")
+    roman = (number != "") & _only(number, "IVX")
+    blank_after = (title != "") & (strip_ws(F.substring(title, 1, 1)) == "")
+    return F.coalesce((letter | roman) & blank_after, F.lit(False))

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULTS, Thresholds, threshold
 from ledgerlens.functions.text import strip_ws
-from ledgerlens.operators.joins import broadcast_if_bounded
 
 INVERSE_WORDS = ("inverse", "opposite", "neg", "negative")
 DEFAULT_CAUSE = "Correlation mismatch"
@@ -105,23 +104,10 @@ def account_match_keys(accounts: DataFrame) -> DataFrame:
     return accounts.select("account_code", F.explode(keys).alias("match_key"))
 
 
-def checked_rules(norm: DataFrame) -> DataFrame:
-    """The rule table, broadcast once its size is checked (see ``broadcast_if_bounded``).
-
-    Tables derived from it (one row per rule side pattern) are bounded by it
-    and are broadcast without a second check.
-    """
-    return broadcast_if_bounded(norm)
-
-
 def rule_codes(norm: DataFrame, accounts: DataFrame) -> DataFrame:
-    """(rule_id, side, account_code) for every account a side's patterns match.
-
-    ``norm`` should come from ``checked_rules``: the pattern table derived
-    from it is broadcast, so the code side is never shuffled for the match.
-    """
+    """(rule_id, side, account_code) for every account a side's patterns match."""
     keys = account_match_keys(accounts.select("account_code").distinct())
-    pats = F.broadcast(rule_patterns(norm))
+    pats = rule_patterns(norm)
     return keys.join(pats, "match_key").select("rule_id", "side", "account_code").distinct()
 
 
@@ -156,7 +142,7 @@ def correlation_break(mom: DataFrame, norm: DataFrame, codes: DataFrame,
     """
     sums = correlation_sums(mom.select("subsidiary", "period", "account_code", "delta_dec"),
                             codes, ["subsidiary", "period"])
-    rules = F.broadcast(norm.select("rule_id", "relation", "cause", "account_label"))
+    rules = norm.select("rule_id", "relation", "cause", "account_label")
     s = sums.join(rules, "rule_id")
     if thresholds is not None:
         s = s.join(thresholds, "subsidiary", "left")

@@ -78,8 +78,7 @@ class Ledger:
 
     def rules(self) -> DataFrame:
         if self._rules is None:
-            self._rules = correlation.checked_rules(
-                correlation.normalise_rules(tables.corr_rules(self.spark, self.base)))
+            self._rules = correlation.normalise_rules(tables.corr_rules(self.spark, self.base))
         return self._rules
 
     def rule_codes(self) -> DataFrame:
@@ -302,7 +301,7 @@ def ledger_anomalies(lg: Ledger, th: Thresholds = DEFAULTS, customer_lines: Data
 def anomalies_from_current(current: DataFrame, norm_rules: DataFrame,
                            th: Thresholds = DEFAULTS) -> DataFrame:
     """The anomaly table of already-resolved current lines (all ledger columns)."""
-    return ledger_anomalies(Ledger(current=current, rules=correlation.checked_rules(norm_rules), th=th,
+    return ledger_anomalies(Ledger(current=current, rules=norm_rules, th=th,
                                    materialized=True), th)
 
 

@@ -8,7 +8,6 @@ WITH r AS (
          WHEN statement IS NULL OR statement NOT IN ('BS', 'PL') THEN 'statement not BS or PL'
          WHEN period IS NULL THEN 'null period'
          WHEN day(period) <> 1 THEN 'period not first of month'
-         WHEN account_code IS NULL OR length(trim(account_code)) = 0 THEN 'blank account_code'
     END AS reason
   FROM ledger_lines
 )

@@ -22,8 +22,9 @@ from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources import settings, sinks, tables
 from ledgerlens.sources.sheets import PL_SHEET
 from ledgerlens.streaming.anomaly_refresh import read_anomalies, run_anomaly_refresh
-from ledgerlens.streaming.ledger_upsert import current_from_state, run_ledger_upsert
-from ledgerlens.streaming.statement_ingest import TABLE_COLUMNS, latest_slices, run_statement_ingest
+from ledgerlens.streaming.ledger_upsert import current_from_state, read_state, run_ledger_upsert
+from ledgerlens.streaming.statement_ingest import (TABLE_COLUMNS, latest_slices, read_statements,
+                                                   run_statement_ingest)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -35,13 +36,13 @@ def ledger_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
     """Current lines kept by the upsert stream over the whole extract."""
     work = new_run_dir(spark, "ledger_upsert")
     state = run_ledger_upsert(spark, tables.table_path(base, tables.LEDGER_LINES), work)
-    return current_from_state(spark.read.parquet(state))
+    return current_from_state(read_state(spark, state))
 
 
 def anomaly_refresh_stream(spark: SparkSession, base: str) -> DataFrame:
     """Anomaly table kept by the refresh stream over the whole extract."""
     work = new_run_dir(spark, "anomaly_refresh")
-    rules = correlation.checked_rules(correlation.normalise_rules(tables.corr_rules(spark, base)))
+    rules = correlation.normalise_rules(tables.corr_rules(spark, base))
     table = run_anomaly_refresh(spark, tables.table_path(base, tables.LEDGER_LINES), rules, work)
     return read_anomalies(spark, table)
 
@@ -50,7 +51,7 @@ def incremental_statement_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Statement table kept by the ingest stream over all submitted workbooks."""
     work = new_run_dir(spark, "statement_ingest")
     table = run_statement_ingest(spark, tables.table_path(base, tables.STATEMENT_SHEET_ROWS), work)
-    return spark.read.parquet(table).select(
+    return read_statements(spark, table).select(
         "subsidiary", "statement", "account_code", "account_name", "period", "amount", "source_file")
 
 
@@ -88,7 +89,7 @@ def statement_anomaly_run(spark: SparkSession, base: str) -> DataFrame:
     partitioned by subsidiary and returned.
     """
     sheets = StatementSheets(tables.statement_sheet_rows(spark, base), materialized=True)
-    norm = correlation.checked_rules(correlation.normalise_rules(tables.corr_rules(spark, base)))
+    norm = correlation.normalise_rules(tables.corr_rules(spark, base))
     subs = sheets.names().select("subsidiary").distinct()
     resolved = settings.resolve_thresholds(tables.threshold_settings(spark, base), subs)
     wide = settings.thresholds_wide(resolved)
@@ -137,7 +138,7 @@ def folder_batch_with_archive(spark: SparkSession, base: str) -> DataFrame:
     """
     raw = tables.statement_sheet_rows(spark, base)
     sheets = StatementSheets(raw, materialized=True)
-    norm = correlation.checked_rules(correlation.normalise_rules(tables.corr_rules(spark, base)))
+    norm = correlation.normalise_rules(tables.corr_rules(spark, base))
     work = new_run_dir(spark, "folder_batch")
     consolidated = os.path.join(work, "consolidated")
     workbook_anomalies(spark, sheets, norm).write.mode("overwrite").parquet(consolidated)

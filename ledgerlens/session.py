@@ -9,6 +9,7 @@ a cluster's own configuration when a session already exists.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -58,13 +59,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for lineage cuts and stream checkpoints.
 
     A cluster names it in ``spark.checkpoint.dir``; that value is always used
-    when present.  Only a session without it (a local run or a test) gets a
-    fresh private folder, set on the session so later calls agree.
+    when present.  A session without it gets a fresh private folder if all of
+    it runs in one process; on a cluster that folder would be another one on
+    every machine, so there it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -23,47 +23,59 @@ CURRENT_COLUMNS = ("line_id", "subsidiary", "statement", "account_code",
                    "account_name", "customer", "period", "amount", "loaded_at")
 
 
-def validity_problem(df: DataFrame) -> Column:
-    """Reason a delivered row cannot be loaded, or null when it is valid."""
-    return (F.when(F.col("line_id").isNull(), F.lit("null line_id"))
-             .when(F.col("loaded_at").isNull(), F.lit("null loaded_at"))
-             .when(F.col("is_void").isNull(), F.lit("null is_void"))
+REQUIRED = ("subsidiary", "statement", "period", "is_void")  # checked on the newest version
+
+
+def version_problem() -> Column:
+    """Reason a version cannot be the state of its line, or null when it is valid."""
+    return (F.when(F.col("is_void").isNull(), F.lit("null is_void"))
              .when(F.col("subsidiary").isNull(), F.lit("null subsidiary"))
              .when(F.col("statement").isNull() | ~F.col("statement").isin("BS", "PL"),
                    F.lit("statement not BS or PL"))
              .when(F.col("period").isNull(), F.lit("null period"))
-             .when(F.dayofmonth("period") != 1, F.lit("period not first of month"))
-             .when(F.col("account_code").isNull() | (F.length(F.trim(F.col("account_code"))) == 0),
-                   F.lit("blank account_code")))
+             .when(F.dayofmonth("period") != 1, F.lit("period not first of month")))
 
 
-def valid_rows(raw: DataFrame) -> DataFrame:
-    return raw.filter(validity_problem(raw).isNull())
+def validity_problem() -> Column:
+    """Reason a delivered row cannot be loaded, or null when it is valid."""
+    return (F.when(F.col("line_id").isNull(), F.lit("null line_id"))
+             .when(F.col("loaded_at").isNull(), F.lit("null loaded_at"))
+             .otherwise(version_problem()))
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """Rows set aside by validation, with the reason."""
-    return (raw.withColumn("reason", validity_problem(raw))
-               .filter(F.col("reason").isNotNull()))
+    return raw.withColumn("reason", validity_problem()).filter(F.col("reason").isNotNull())
+
+
+def latest_versions(rows: DataFrame, columns) -> DataFrame:
+    """Per line_id its version with the greatest loaded_at, valid or not.
+
+    Rows without line_id or loaded_at belong to no line's history.
+    """
+    return (rows.filter("line_id is not null and loaded_at is not null").groupBy("line_id")
+                .agg(F.max_by(F.struct(*columns), "loaded_at").alias("v")).select("line_id", "v.*"))
+
+
+def live(versions: DataFrame) -> DataFrame:
+    """Lines whose newest version is valid and no void.
+
+    An invalid newest version takes its line out until a valid one arrives;
+    the version before it is outdated and never comes back.
+    """
+    return versions.filter(version_problem().isNull() & ~F.col("is_void"))
 
 
 def current_lines(raw: DataFrame, columns=("subsidiary", "statement", "account_code",
-                                            "period", "amount"),
-                  validate: bool = True) -> DataFrame:
-    """One row per live line: its latest version, voids removed.
+                                            "period", "amount")) -> DataFrame:
+    """One row per live line: its latest version, voids and invalid versions removed.
 
     ``account_code`` and ``customer`` are trimmed of surrounding white space;
     a customer that is empty after trimming becomes null.  ``columns`` picks
     what the caller needs besides ``line_id``.
     """
-    src = valid_rows(raw) if validate else raw
-    wanted = [c for c in columns if c not in ("line_id",)]
-    carried = list(dict.fromkeys(wanted + ["is_void"]))
-    latest = (src.groupBy("line_id")
-                 .agg(F.max_by(F.struct(*carried), "loaded_at").alias("v"))
-                 .select("line_id", "v.*")
-                 .filter(~F.col("is_void"))
-                 .drop("is_void"))
+    wanted = [c for c in columns if c != "line_id"]
+    latest = live(latest_versions(raw, dict.fromkeys([*wanted, *REQUIRED])))
     if "account_code" in wanted:
         latest = latest.withColumn("account_code", strip_ws(F.col("account_code")))
     if "customer" in wanted:

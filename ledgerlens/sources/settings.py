@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULTS, NON_PERCENT_KEYS, Thresholds
 from ledgerlens.functions.text import LENIENT_NUMBER
-from ledgerlens.operators.joins import broadcast_if_bounded
 
 
 def clean_settings(settings: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
@@ -49,8 +48,7 @@ def resolve_thresholds(settings: DataFrame, subsidiaries: DataFrame,
     clean = clean_settings(settings, th)
     latest = (clean.groupBy("setting_key", "subsidiary")
                    .agg(F.max_by("value", F.struct("updated_at", "value")).alias("value")))
-    glob = broadcast_if_bounded(latest.filter(F.col("subsidiary").isNull())
-                                      .select("setting_key", F.col("value").alias("g")))
+    glob = latest.filter(F.col("subsidiary").isNull()).select("setting_key", F.col("value").alias("g"))
     own = latest.filter(F.col("subsidiary").isNotNull()).select(
         "subsidiary", "setting_key", F.col("value").alias("o"))
     defaults = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(float(v)).alias("d"))

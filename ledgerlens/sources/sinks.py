@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -70,3 +71,33 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` in the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` (any Hadoop file system) holds a written table."""
+    fs, p = _file_system(spark, path)
+    return bool(fs.exists(p))
+
+
+def replace_partitions(spark: SparkSession, merged: Callable[[], DataFrame], schema: str, table: str,
+                       staging: str, partition_by: list[str]) -> None:
+    """Replaces the partitions of ``table`` that ``merged()`` holds, so that a replay loses nothing.
+
+    The rows are first written in full to ``staging``, then swapped in, and
+    the staging copy is removed.  If a run ends during the swap, the replay of
+    its batch finds the finished copy and swaps it in again, instead of
+    merging into a table that lacks partitions.  No rows leave the table as
+    it is.
+    """
+    if not table_exists(spark, f"{staging}/_SUCCESS"):
+        merged().hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+    (spark.read.schema(schema).parquet(staging).hint("rebalance", *partition_by)
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(table))
+    fs, p = _file_system(spark, f"{staging}/_SUCCESS")
+    fs.delete(p, False)
+    fs.delete(p.getParent(), True)

@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULTS, Thresholds
 from ledgerlens.operators import anomalies
-from ledgerlens.streaming.ledger_upsert import current_from_state, run_ledger_upsert, table_exists
+from ledgerlens.sources import sinks
+from ledgerlens.streaming.ledger_upsert import current_from_state, read_state, run_ledger_upsert
 
 SUBSIDIARY_BUCKETS = 64
+TABLE_SCHEMA = anomalies.ANOMALY_SCHEMA + ", bucket int, placeholder boolean"
 ANOMALY_TYPES = [tuple(f.strip().split(" ")) for f in anomalies.ANOMALY_SCHEMA.split(",")]
 
 
@@ -35,7 +37,7 @@ def refresh_subsidiaries(spark: SparkSession, state_path: str, touched: DataFram
                          table: str, staging: str, th: Thresholds = DEFAULTS) -> None:
     """Recompute and replace the anomaly rows of the ``touched`` subsidiaries."""
     from ledgerlens.plans.ledger_jobs import anomalies_from_current
-    current = current_from_state(spark.read.parquet(state_path)).join(touched, "subsidiary", "left_semi")
+    current = current_from_state(read_state(spark, state_path)).join(touched, "subsidiary", "left_semi")
     fresh = anomalies_from_current(current, rules, th).withColumn("bucket", _bucket())
     buckets = touched.select(_bucket().alias("bucket")).distinct()
     cols = [*anomalies.ANOMALY_COLUMNS, "bucket", "placeholder"]
@@ -44,21 +46,22 @@ def refresh_subsidiaries(spark: SparkSession, state_path: str, touched: DataFram
     # rewritten even when none of its anomalies remain; readers drop it.
     marks = buckets.select(*[F.lit(None).cast(t).alias(c) for c, t in ANOMALY_TYPES],
                            "bucket", F.lit(True).alias("placeholder"))
-    if table_exists(spark, table):
-        kept = (spark.read.parquet(table).join(buckets, "bucket", "left_semi")
+
+    def merged() -> DataFrame:
+        out = fresh.select(*cols).unionByName(marks.select(*cols))
+        if not sinks.table_exists(spark, table):
+            return out
+        kept = (spark.read.schema(TABLE_SCHEMA).parquet(table).join(buckets, "bucket", "left_semi")
                      .filter(~F.col("placeholder"))
                      .join(touched, "subsidiary", "left_anti"))
-        out = kept.select(*cols).unionByName(fresh.select(*cols)).unionByName(marks.select(*cols))
-    else:
-        out = fresh.select(*cols).unionByName(marks.select(*cols))
-    out.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
+        return kept.select(*cols).unionByName(out)
+
+    sinks.replace_partitions(spark, merged, TABLE_SCHEMA, table, staging, ["bucket"])
 
 
 def read_anomalies(spark: SparkSession, table: str) -> DataFrame:
     """The anomaly table kept by the refresh stream."""
-    return (spark.read.parquet(table).filter(~F.col("placeholder"))
+    return (spark.read.schema(TABLE_SCHEMA).parquet(table).filter(~F.col("placeholder"))
                  .select(*anomalies.ANOMALY_COLUMNS))
 
 
@@ -70,7 +73,7 @@ def run_anomaly_refresh(spark: SparkSession, source: str, rules: DataFrame, work
     state = os.path.join(workdir, "lines", "state")
 
     def after_merge(sp: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        touched = rows.select("subsidiary").distinct()
+        touched = rows.filter("subsidiary is not null").select("subsidiary").distinct()
         refresh_subsidiaries(sp, state, touched, rules, table,
                              os.path.join(workdir, "staging", f"batch={batch_id}"), th)
 

@@ -2,8 +2,8 @@
 
 Each micro-batch is merged into a state table by ``line_id``: the state
 keeps, per line, its version with the greatest ``loaded_at`` *including
-voids* (a void is a tombstone, so an older version arriving later cannot
-bring a deleted line back).  The table of current lines is the state
+voids and invalid versions* (they are tombstones, so an older version arriving
+later cannot bring a line back).  The table of current lines is the state
 without tombstones.
 
 Storage: the state is a Parquet table partitioned by a hash bucket of
@@ -26,42 +26,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources import ledger
+from ledgerlens.functions.text import blank_to_null, strip_ws
+from ledgerlens.sources import ledger, sinks
 from ledgerlens.sources.tables import LEDGER_LINES_SCHEMA
 
 STATE_BUCKETS = 64
 STATE_COLUMNS = ("line_id", "subsidiary", "statement", "account_code", "account_name",
                  "customer", "period", "amount", "loaded_at", "is_void")
-CURRENT_COLUMNS = ["line_id", "subsidiary", "statement", "account_code", "account_name",
-                   "customer", "period", "amount", "loaded_at"]
-
-
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """Per line_id the version with the greatest loaded_at, voids kept as tombstones."""
-    cols = [c for c in STATE_COLUMNS if c not in ("line_id",)]
-    out = (rows.groupBy("line_id").agg(F.max_by(F.struct(*cols), "loaded_at").alias("v"))
-               .select("line_id", "v.*"))
-    return out
+CURRENT_COLUMNS = list(STATE_COLUMNS[:-1])
+STATE_SCHEMA = LEDGER_LINES_SCHEMA.replace(", memo string", ", bucket int")
 
 
 def normalise_batch(batch: DataFrame) -> DataFrame:
-    """Validated rows of a batch with trimmed code and customer."""
-    from ledgerlens.functions.text import blank_to_null, strip_ws
-    b = ledger.valid_rows(batch)
-    return b.select(
+    """Rows of a batch with trimmed code and customer, valid or not."""
+    return batch.filter("line_id is not null and loaded_at is not null").select(
         "line_id", "subsidiary", "statement", strip_ws(F.col("account_code")).alias("account_code"),
         "account_name", blank_to_null(F.col("customer")).alias("customer"), "period", "amount",
         "loaded_at", "is_void")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` (any Hadoop file system) holds a written table."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
-
 def stream_parquet(spark: SparkSession, reader, path: str) -> DataFrame:
     """Streaming read of a Parquet table given as a folder or as one file.
 
@@ -84,24 +67,25 @@ def _bucket(col: str = "line_id", buckets: int = STATE_BUCKETS):
 def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str, staging_path: str) -> DataFrame:
     """Merge one batch of delivered rows into the state table; returns the batch's rows."""
     rows = normalise_batch(batch).withColumn("bucket", _bucket())
-    touched = rows.select("bucket").distinct()
-    if table_exists(spark, state_path):
-        old = spark.read.parquet(state_path).join(touched, "bucket", "left_semi")
-        both = old.select(*STATE_COLUMNS, "bucket").unionByName(rows.select(*STATE_COLUMNS, "bucket"))
-    else:
+
+    def merged() -> DataFrame:
         both = rows.select(*STATE_COLUMNS, "bucket")
-    merged = latest_versions(both.drop("bucket")).withColumn("bucket", _bucket())
-    # Lineage cut: the merged buckets are written once to staging, then the
-    # state's touched buckets are overwritten from that copy.
-    (merged.write.mode("overwrite").partitionBy("bucket").parquet(staging_path))
-    staged = spark.read.parquet(staging_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("bucket").parquet(state_path))
+        if sinks.table_exists(spark, state_path):
+            old = read_state(spark, state_path).join(rows.select("bucket").distinct(), "bucket", "left_semi")
+            both = old.select(*STATE_COLUMNS, "bucket").unionByName(both)
+        return ledger.latest_versions(both, STATE_COLUMNS[1:]).withColumn("bucket", _bucket())
+
+    sinks.replace_partitions(spark, merged, STATE_SCHEMA, state_path, staging_path, ["bucket"])
     return rows
 
 
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of every line met so far, valid or not, voids included."""
+    return spark.read.schema(STATE_SCHEMA).parquet(path)
+
+
 def current_from_state(state: DataFrame) -> DataFrame:
-    return state.filter(~F.col("is_void")).select(*CURRENT_COLUMNS)
+    return ledger.live(state.select(*STATE_COLUMNS)).select(*CURRENT_COLUMNS)
 
 
 def run_ledger_upsert(spark: SparkSession, source: str, workdir: str,

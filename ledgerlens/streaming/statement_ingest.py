@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.sheet_clean import StatementSheets
+from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import SHEET_ROWS_SCHEMA
-from ledgerlens.streaming.ledger_upsert import stream_parquet, table_exists
+from ledgerlens.streaming.ledger_upsert import stream_parquet
 
 SUBSIDIARY_BUCKETS = 64
 TABLE_COLUMNS = ["subsidiary", "statement", "account_code", "account_name", "period", "amount",
                  "source_file", "received_at"]
+TABLE_SCHEMA = ("subsidiary string, statement string, account_code string, account_name string, period date, "
+                "amount double, source_file string, received_at timestamp, bucket int")
 SLICE = ["subsidiary", "statement", "period"]
 
 
@@ -57,24 +60,27 @@ def _bucket():
 
 
 def merge_workbooks(spark: SparkSession, batch: DataFrame, workdir: str, batch_id: int) -> None:
-    table = os.path.join(workdir, "statements")
     totals, issues = workbook_totals(batch)
-    new = totals.select(*TABLE_COLUMNS).withColumn("bucket", _bucket())
-    touched = new.select("statement", "bucket").distinct()
-    if table_exists(spark, table):
-        old = spark.read.parquet(table).join(touched, ["statement", "bucket"], "left_semi")
-        both = old.select(*TABLE_COLUMNS, "bucket").unionByName(new)
-    else:
-        both = new
-    merged = latest_slices(both)
-    staging = os.path.join(workdir, "staging", f"batch={batch_id}")
-    merged.write.mode("overwrite").partitionBy("statement", "bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic")
-          .partitionBy("statement", "bucket").parquet(table))
     (issues.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
            .parquet(os.path.join(workdir, "issues", f"batch={batch_id}")))
-    (batch.write.mode("overwrite").parquet(os.path.join(workdir, "archive", f"batch={batch_id}")))
+    table = os.path.join(workdir, "statements")
+    new = totals.select(*TABLE_COLUMNS).withColumn("bucket", _bucket())
+
+    def merged() -> DataFrame:
+        if not sinks.table_exists(spark, table):
+            return latest_slices(new)
+        touched = new.select("statement", "bucket").distinct()
+        old = read_statements(spark, table).join(touched, ["statement", "bucket"], "left_semi")
+        return latest_slices(old.select(*TABLE_COLUMNS, "bucket").unionByName(new))
+
+    sinks.replace_partitions(spark, merged, TABLE_SCHEMA, table,
+                             os.path.join(workdir, "staging", f"batch={batch_id}"), ["statement", "bucket"])
+    batch.write.mode("overwrite").parquet(os.path.join(workdir, "archive", f"batch={batch_id}"))
+
+
+def read_statements(spark: SparkSession, table: str) -> DataFrame:
+    """The statement table kept by the ingest stream; also when no workbook was usable yet."""
+    return spark.read.schema(TABLE_SCHEMA).parquet(table)
 
 
 def run_statement_ingest(spark: SparkSession, source: str, workdir: str,

@@ -13,7 +13,7 @@ from ledgerlens.operators import correlation
 from ledgerlens.plans import ledger_jobs
 from ledgerlens.sources import tables
 from ledgerlens.streaming.anomaly_refresh import read_anomalies, run_anomaly_refresh
-from ledgerlens.streaming.ledger_upsert import current_from_state, run_ledger_upsert
+from ledgerlens.streaming.ledger_upsert import current_from_state, read_state, run_ledger_upsert
 
 
 def _split_by_load_time(spark, folder, parts):
@@ -34,7 +34,7 @@ def test_upsert_stream_equals_batch_load_with_restart(spark, sf0001):
     # finds nothing new, so nothing may change.
     run_ledger_upsert(spark, drops, work, max_files_per_trigger=1)
     state = run_ledger_upsert(spark, drops, work, max_files_per_trigger=1)
-    got = current_from_state(spark.read.parquet(state))
+    got = current_from_state(read_state(spark, state))
     want = ledger_jobs.ledger_load(spark, sf0001)
     cols = want.columns
     assert diff_rows(spark_rows(got, cols), spark_rows(want, cols)) is None
@@ -55,7 +55,7 @@ def test_statement_ingest_equals_batch_rule(spark, sf0001):
     """Workbooks taken one file per batch, in arrival order, give the one-batch result."""
     from ledgerlens.operators.sheet_clean import StatementSheets
     from ledgerlens.plans.stream_jobs import restated_statements
-    from ledgerlens.streaming.statement_ingest import run_statement_ingest
+    from ledgerlens.streaming.statement_ingest import read_statements, run_statement_ingest
 
     raw = tables.statement_sheet_rows(spark, sf0001)
     drops = tempfile.mkdtemp(prefix="workbook-drops-")
@@ -66,6 +66,6 @@ def test_statement_ingest_equals_batch_rule(spark, sf0001):
     work = tempfile.mkdtemp(prefix="statement-ingest-")
     table = run_statement_ingest(spark, drops, work, max_files_per_trigger=3)
     cols = ["subsidiary", "statement", "account_code", "account_name", "period", "amount", "source_file"]
-    got = spark.read.parquet(table).select(*cols)
+    got = read_statements(spark, table).select(*cols)
     want = restated_statements(StatementSheets(raw)).select(*cols)
     assert diff_rows(spark_rows(got, cols), spark_rows(want, cols)) is None
