@@ -10,6 +10,12 @@ rules between account groups, and revenue-driver analysis down to customers.
 Every job is a DataFrame plan; no Python UDF runs in a hot path.
 """
 
-from ledgerlens.session import get_session, checkpoint_dir
+from ledgerlens.plans.entity_jobs import revenue_impact_report, standalone_revenue_analysis
+from ledgerlens.plans.ledger_jobs import all_ledger_anomalies
+from ledgerlens.plans.stream_jobs import (anomaly_refresh_stream, folder_batch_with_archive,
+                                          incremental_statement_ingest, statement_anomaly_run)
+from ledgerlens.session import checkpoint_dir, get_session
 
-__all__ = ["get_session", "checkpoint_dir"]
+__all__ = ["all_ledger_anomalies", "anomaly_refresh_stream", "checkpoint_dir", "folder_batch_with_archive",
+           "get_session", "incremental_statement_ingest", "revenue_impact_report",
+           "standalone_revenue_analysis", "statement_anomaly_run"]

@@ -24,3 +24,9 @@ def percent2(ratio: Column) -> Column:
 def signed1(value: Column) -> Column:
     """Number with an explicit sign and one decimal: '+12.3', '-7.0'."""
     return F.format_string("%+.1f", value)
+
+
+def money(value: Column) -> Column:
+    """Amount in Vietnamese money format, rounded to a whole number: '-1.500.000 VND'."""
+    whole = F.round(value).cast("decimal(38,0)")
+    return F.concat(F.translate(F.format_number(whole, 0), ",", "."), F.lit(" VND"))

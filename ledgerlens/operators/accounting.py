@@ -39,13 +39,13 @@ CAUSE_SGA = "Overhead spike vs revenue"
 CAUSE_FIN = "Debt/investment swing or FX"
 
 
-def entity_month(current: DataFrame) -> DataFrame:
-    """One row per subsidiary and profit-and-loss month with all measures.
+def month_measures(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per value of ``keys`` and profit-and-loss month with all measures.
 
-    Sums are exact decimals, 0 when no account of the group has a line.  The
-    balance-sheet measures are null when the subsidiary has no balance-sheet
-    line at all in that month.  Months with only balance-sheet lines give no
-    row.
+    ``lines`` has ``keys``, statement, account_code, period and amount.  A
+    measure is 0 when no account of its group has a line.  The balance-sheet
+    measures are null when there is no balance-sheet line at all in that
+    month.  Months with only balance-sheet lines give no row.
     """
     key = code_key(F.col("account_code"))
     zero = F.lit(0).cast("decimal(18,2)")
@@ -56,7 +56,7 @@ def entity_month(current: DataFrame) -> DataFrame:
     def total(cond):
         return F.sum(F.when(cond, amt).otherwise(zero))
 
-    agg = (current.groupBy("subsidiary", "period").agg(
+    agg = (lines.groupBy(*keys, "period").agg(
         total(is_pl & key.startswith("511")).alias("rev"),
         total(is_pl & key.startswith("632")).alias("cogs"),
         total(is_pl & (key.startswith("641") | key.startswith("642"))).alias("sga"),
@@ -66,11 +66,15 @@ def entity_month(current: DataFrame) -> DataFrame:
         total(is_bs & key.startswith("214")).alias("acc214"),
         F.max(is_pl).alias("has_pl"),
         F.max(is_bs).alias("has_bs")))
-    dec = "decimal(28,2)"
-    return (agg.filter(F.col("has_pl"))
-               .select("subsidiary", "period",
-                       *[F.col(m).cast(dec).alias(m) for m in ["rev", "cogs", "sga", "fin_exp", "fin_inc"]],
-                       *[F.when(F.col("has_bs"), F.col(m)).cast(dec).alias(m) for m in ["acc217", "acc214"]]))
+    return agg.filter(F.col("has_pl")).select(
+        *keys, "period", "rev", "cogs", "sga", "fin_exp", "fin_inc",
+        *[F.when(F.col("has_bs"), F.col(m)).alias(m) for m in ["acc217", "acc214"]])
+
+
+def entity_month(current: DataFrame) -> DataFrame:
+    """Measures per subsidiary and profit-and-loss month, as exact decimals."""
+    return month_measures(current, ["subsidiary"]).select(
+        "subsidiary", "period", *[F.col(m).cast("decimal(28,2)").alias(m) for m in MEASURES])
 
 
 def _d(c: str) -> Column:
@@ -82,10 +86,10 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), F.nullif(den.cast("double"), F.lit(0.0)))
 
 
-def with_history(measures: DataFrame) -> DataFrame:
-    """Measures plus previous-month values and whole-history means per subsidiary."""
-    w = Window.partitionBy("subsidiary").orderBy("period")
-    whole = Window.partitionBy("subsidiary")
+def with_history(measures: DataFrame, keys: tuple[str, ...] = ("subsidiary",)) -> DataFrame:
+    """Measures plus previous-month values and whole-history means per value of ``keys``."""
+    w = Window.partitionBy(*keys).orderBy("period")
+    whole = Window.partitionBy(*keys)
     gm = _ratio(F.col("rev") - F.col("cogs"), F.col("rev"))
     cogs_ratio = _ratio(F.col("cogs"), F.col("rev"))
     sga_share = _ratio(F.col("sga"), F.col("rev"))
@@ -221,15 +225,19 @@ SUMMARY_COLUMNS = ["subsidiary", "account", "period", "pct_change", "pct_unit",
                    "trigger", "cause", "status"]
 
 
-def accounting_findings(measures: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
+def accounting_findings(measures: DataFrame, th: Thresholds = DEFAULTS,
+                        keys: tuple[str, ...] = ("subsidiary",)) -> DataFrame:
     """All accounting-check findings in one summary schema.
 
+    ``keys`` name whose months are compared with each other: by default a
+    subsidiary's, or those of one workbook or one customer.
+
     ``pct_change`` keeps the check's own change measure and ``pct_unit``
     says what it is ('points' for the margin check, 'fraction' for swings
     and the mismatch, null for the ratio checks, which report levels only).
     ``abs_value`` is the level the check looked at (null for the mismatch).
     """
-    h = with_history(measures)
+    h = with_history(measures, keys)
     c = _conditions(h, th)
 
     def finding(key, account, pct, unit, value, trigger, cause):
@@ -262,9 +270,9 @@ def accounting_findings(measures: DataFrame, th: Thresholds = DEFAULTS) -> DataF
         finding("mismatch", "217*+214* vs 632*", c["mismatch"][1][2], "fraction", none,
                 RULE_MISMATCH, CAUSE_DEPRECIATION),
     )
-    found = h.select("subsidiary", "period",
+    found = h.select(*keys, "period",
                      F.explode(F.filter(items, lambda x: x.isNotNull())).alias("f"))
-    return found.select("subsidiary", F.col("f.account").alias("account"), "period",
+    return found.select(*keys, F.col("f.account").alias("account"), "period",
                         F.col("f.pct_change").alias("pct_change"),
                         F.col("f.pct_unit").alias("pct_unit"),
                         F.col("f.abs_value").alias("abs_value"),
@@ -280,7 +288,7 @@ def gross_margin_drop(measures: DataFrame, th: Thresholds = DEFAULTS) -> DataFra
     """Months whose gross margin fell by at least the drop threshold.
 
     Only consecutive months with non-zero revenue in both count.  The trigger
-    names the threshold in whole percent, truncated.
+    names the threshold in whole percent, rounded.
     """
     h = with_history(measures)
     t = F.abs(threshold(h, "gm_drop_threshold_pct", th))
@@ -290,5 +298,5 @@ def gross_margin_drop(measures: DataFrame, th: Thresholds = DEFAULTS) -> DataFra
         "subsidiary", "period", "prev_period", F.col("prev_gm").alias("gm_prev"),
         F.col("gm").alias("gm_cur"), F.round(drop * 100, 2).alias("pct_change"),
         F.lit(GM_DROP_ACCOUNT).alias("account"),
-        F.format_string("Gross margin drop ≥ %d%%", (t * 100).cast("int")).alias("trigger"),
+        F.format_string("Gross margin drop ≥ %d%%", F.round(t * 100).cast("int")).alias("trigger"),
         F.lit(GM_DROP_CAUSE).alias("cause"), F.lit("Needs Review").alias("status"))

@@ -7,20 +7,22 @@ account header: revenue when it mentions 511 and 'revenue', cost when it
 mentions 632 and 'cost'; any other header ends the current account.  Entity
 rows (customers) under a revenue or cost header carry monthly values.
 
-Plan: per-sheet metadata (header row, month columns) is one small row per
-sheet; the current account is carried down with a ``last(..., ignorenulls)``
-window and the ten-row look-back is a bounded ``rowsBetween(-10, -1)``
-window, both partitioned by sheet (a sheet is bounded by its file format).
-Rows go long with one ``explode`` over the sheet's month columns.
+Plan: header, month labels, current account and the ten-row look-back are
+windows over one partitioning by sheet (a sheet is bounded by its file
+format).  ``sheet_lines`` turns that into one long table, a row per sheet row
+and month, and every total, change and report is an aggregation of it; jobs
+with several of those write the table once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import text as T
-from ledgerlens.functions.formats import month_label, signed1
+from ledgerlens.functions.formats import money, month_label, signed1
+from ledgerlens.operators.accounting import accounting_findings, month_measures
+from ledgerlens.session import materialize
 from ledgerlens.sources.sheets import distinct_rows
 
 SHEET = ["source_file", "sheet"]
@@ -28,77 +30,82 @@ FIRST_MONTH_POS = 3
 LOOKBACK_ROWS = 10
 
 
-def _cell(i: int):
+def _cell(i: int) -> Column:
     return F.get(F.col("cells"), F.lit(i))
 
 
+def _is_entity_header() -> Column:
+    return F.lower(T.strip_ws(_cell(1))) == "entity"
+
+
 def entity_header_row(rows: DataFrame) -> DataFrame:
     """Row of every sheet whose second cell is 'Entity' (trimmed, any case)."""
-    sheets = rows.select(*SHEET).distinct()
-    hit = F.lower(T.strip_ws(_cell(1))) == "entity"
-    found = rows.filter(hit).groupBy(*SHEET).agg(F.min("row_idx").alias("h"))
-    return sheets.join(found, SHEET, "left").select(
+    found = rows.groupBy(*SHEET).agg(F.min(F.when(_is_entity_header(), F.col("row_idx"))).alias("h"))
+    return found.select(
         *SHEET, F.col("h").cast("bigint").alias("header_row"), F.col("h").isNotNull().alias("found"),
         (F.col("h") + 1).cast("bigint").alias("label_row"),
         (F.col("h") + 2).cast("bigint").alias("first_data_row"))
 
 
-def entity_months(rows: DataFrame, header: DataFrame) -> DataFrame:
-    """Month columns of each sheet: label-row cells from the fourth on that parse to a month."""
-    lbl = (rows.join(header.filter("found").select(*SHEET, "label_row"), SHEET)
-               .filter(F.col("row_idx") == F.col("label_row")))
-    pos = lbl.select(*SHEET, F.posexplode("cells").alias("col_pos", "label"))
-    months = (T.with_period(pos.filter(F.col("col_pos") >= FIRST_MONTH_POS), "label")
-                 .filter(F.col("period").isNotNull())
-                 .select(*SHEET, F.col("col_pos").cast("int").alias("col_pos"), "period"))
-    return months
+def data_rows(rows: DataFrame) -> DataFrame:
+    """Rows from the label row on, each with the sheet's month labels and cell A2.
+
+    ``in_data`` is false for the label row only.  Sheets without an 'Entity'
+    header give no rows.
+    """
+    whole = (Window.partitionBy(*SHEET).orderBy("row_idx")
+                   .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    placed = rows.select(
+        *SHEET, "row_idx", "cells",
+        (F.min(F.when(_is_entity_header(), F.col("row_idx"))).over(whole) + 1).alias("label_row"),
+        F.first(F.when(F.col("row_idx") == 1, _cell(0)), ignorenulls=True).over(whole).alias("a2"))
+    labels = F.first(F.when(F.col("row_idx") == F.col("label_row"), F.col("cells")), ignorenulls=True)
+    return placed.filter(F.col("row_idx") >= F.col("label_row")).select(
+        *SHEET, "row_idx", "cells", "a2", labels.over(whole).alias("labels"),
+        (F.col("row_idx") > F.col("label_row")).alias("in_data"))
+
+
+def by_month(data: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each row once for every month column of its sheet, with its ``value``."""
+    cells = data.select(*columns, "cells", F.posexplode("labels").alias("col_pos", "label"))
+    values = cells.filter((F.col("col_pos") >= FIRST_MONTH_POS) & F.col("label").isNotNull()).select(
+        *columns, "label", T.parse_amount_lenient(F.get(F.col("cells"), F.col("col_pos"))).alias("value"))
+    return T.with_period(values, "label").filter(F.col("period").isNotNull()).drop("label")
+
 
+def _named_entity(entity: Column) -> Column:
+    return F.coalesce((entity != "") & (entity != "nan") & ~entity.startswith("Total"), F.lit(False))
 
-def _classified(rows: DataFrame, header: DataFrame, reset_on_any_header: bool = True) -> DataFrame:
-    """Data rows with their current account carried down from the last header.
 
-    By default any header row ends the current account; with
-    ``reset_on_any_header=False`` only revenue and cost headers change it
-    (rows under unrelated headers keep accruing to the last one).
+def sheet_lines(rows: DataFrame, lookback: int = LOOKBACK_ROWS) -> DataFrame:
+    """The rows that reports are made of, one per month column.
+
+    ``under_account``: an entity row under a revenue or cost header.
+    ``near_revenue``: an entity row at most ``lookback`` filled rows below a
+    revenue header.  Headers and the label row come along without a part in
+    sums, so accounts and months without entity rows are known.
     """
-    data = (rows.join(header.filter("found").select(*SHEET, "first_data_row"), SHEET)
-                .filter(F.col("row_idx") >= F.col("first_data_row")))
-    desc, ent = _cell(0), _cell(1)
-    is_header = desc.isNotNull() & (T.strip_ws(desc) != "")
+    data = data_rows(rows).filter(F.exists("cells", lambda x: x.isNotNull()))
+    sheet = Window.partitionBy(*SHEET).orderBy("row_idx")
+    desc, entity = T.strip_ws(_cell(0)), T.strip_ws(_cell(1))
     low = F.lower(desc)
     kind = (F.when(desc.contains("511") & low.contains("revenue"), "revenue")
              .when(desc.contains("632") & low.contains("cost"), "cost"))
-    starts = is_header if reset_on_any_header else (is_header & kind.isNotNull())
-    acct = F.when(starts, F.struct(kind.alias("kind"), T.strip_ws(desc).alias("account")))
-    w = Window.partitionBy(*SHEET).orderBy("row_idx").rowsBetween(Window.unboundedPreceding, 0)
-    entity = T.strip_ws(ent)
-    is_entity = (entity.isNotNull() & (entity != "") & (entity != "nan")
-                 & ~entity.startswith("Total"))
-    return data.select(*SHEET, "row_idx", "cells", is_header.alias("is_header"),
-                       kind.alias("header_kind"), T.strip_ws(desc).alias("header_account"),
-                       F.last(acct, ignorenulls=True).over(w).alias("cur"),
-                       entity.alias("entity"), is_entity.alias("is_entity"))
-
-
-def entity_rows(rows: DataFrame, header: DataFrame, months: DataFrame) -> DataFrame:
-    """One row per entity row under a revenue or cost account and month."""
-    c = _classified(rows, header)
-    ent = c.filter(F.col("is_entity") & F.col("cur.kind").isNotNull() & ~F.col("is_header"))
-    mcols = months.groupBy(*SHEET).agg(F.collect_list(F.struct("col_pos", "period")).alias("m"))
-    j = ent.join(mcols, SHEET).select(*SHEET, "row_idx", "cells", F.col("cur.account").alias("account"),
-                                      F.col("cur.kind").alias("kind"), "entity",
-                                      F.explode("m").alias("pc"))
-    return j.select("source_file", "sheet", "row_idx", "account", "kind", "entity",
-                    F.col("pc.period").alias("period"),
-                    T.parse_amount_lenient(F.get(F.col("cells"), F.col("pc.col_pos"))).alias("value"))
-
-
-def entity_accounts(rows: DataFrame, header: DataFrame) -> DataFrame:
-    """Revenue and cost accounts named by a header of each sheet."""
-    c = _classified(rows, header)
-    return (c.filter(F.col("is_header") & F.col("header_kind").isNotNull())
-             .select(*SHEET, F.col("header_kind").alias("kind"), F.col("header_account").alias("account"))
-             .distinct())
+    header = F.col("in_data") & F.coalesce(desc != "", F.lit(False))
+    data = data.select("*", entity.alias("entity"), (F.col("in_data") & _named_entity(entity)).alias("is_entity"),
+                       F.when(header, F.struct(kind.alias("kind"), desc.alias("account"))).alias("header"))
+    current = F.last("header", ignorenulls=True).over(sheet.rowsBetween(Window.unboundedPreceding, 0))
+    above = F.max(F.coalesce(F.col("header.kind") == "revenue", F.lit(False))).over(sheet.rowsBetween(-lookback, -1))
+    data = data.select("*", current.alias("current"), F.coalesce(above, F.lit(False)).alias("above"))
+    data = data.select(
+        *SHEET, "row_idx", "cells", "labels", "a2", "entity", "in_data",
+        F.col("current.kind").alias("kind"), F.col("current.account").alias("account"),
+        F.col("header.kind").isNotNull().alias("names_account"),
+        (F.col("is_entity") & F.col("header").isNull() & F.col("current.kind").isNotNull()).alias("under_account"),
+        (F.col("is_entity") & F.col("above")).alias("near_revenue"))
+    used = data.filter(~F.col("in_data") | F.col("names_account") | F.col("under_account") | F.col("near_revenue"))
+    return by_month(used, *SHEET, "row_idx", "a2", "kind", "account", "entity",
+                    "names_account", "under_account", "near_revenue")
 
 
 def entity_value_per_account(erows: DataFrame) -> DataFrame:
@@ -108,32 +115,17 @@ def entity_value_per_account(erows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
-def entity_account_month_totals(erows: DataFrame, accounts: DataFrame, months: DataFrame) -> DataFrame:
+def entity_account_month_totals(lines: DataFrame) -> DataFrame:
     """Monthly totals of every revenue and cost account of each sheet (0 without rows)."""
-    grid = accounts.join(months.select(*SHEET, "period"), SHEET)
-    sums = erows.groupBy(*SHEET, "kind", "account", "period").agg(F.sum("value").alias("total"))
-    return grid.join(sums, SHEET + ["kind", "account", "period"], "left").select(
-        "source_file", "sheet", "kind", "account", "period",
-        F.coalesce("total", F.lit(0.0)).alias("total"))
-
-
-def entity_revenue_lookback_total(rows: DataFrame, header: DataFrame, months: DataFrame,
-                                  lookback: int = LOOKBACK_ROWS) -> DataFrame:
-    """Revenue per sheet and month from entity rows within ``lookback`` data rows
-    below a revenue header."""
-    c = _classified(rows, header).filter(F.exists("cells", lambda x: x.isNotNull()))
-    desc = _cell(0)
-    rev_header = F.coalesce(desc.contains("511") & F.lower(desc).contains("revenue"), F.lit(False))
-    w = Window.partitionBy(*SHEET).orderBy("row_idx").rowsBetween(-lookback, -1)
-    c = c.select("*", F.max(rev_header.cast("int")).over(w).alias("near"))
-    counted = c.filter(F.col("is_entity") & (F.col("near") == 1))
-    mcols = months.groupBy(*SHEET).agg(F.collect_list(F.struct("col_pos", "period")).alias("m"))
-    vals = counted.join(mcols, SHEET).select(*SHEET, "cells", F.explode("m").alias("pc")).select(
-        *SHEET, F.col("pc.period").alias("period"),
-        T.parse_amount_lenient(F.get(F.col("cells"), F.col("pc.col_pos"))).alias("v"))
-    sums = vals.groupBy(*SHEET, "period").agg(F.sum("v").alias("revenue"))
-    return months.select(*SHEET, "period").join(sums, SHEET + ["period"], "left").select(
-        "source_file", "sheet", "period", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+    return (lines.filter(F.col("names_account") | F.col("under_account"))
+            .groupBy(*SHEET, "kind", "account", "period")
+            .agg(F.sum(F.when(F.col("under_account"), F.col("value")).otherwise(0.0)).alias("total")))
+
+
+def entity_revenue_lookback_total(lines: DataFrame) -> DataFrame:
+    """Revenue per sheet and month from the entity rows close below a revenue header."""
+    return lines.groupBy(*SHEET, "period").agg(
+        F.sum(F.when(F.col("near_revenue"), F.col("value")).otherwise(0.0)).alias("revenue"))
 
 
 def account_changes(totals: DataFrame) -> DataFrame:
@@ -182,23 +174,83 @@ def entity_customer_impacts(erows: DataFrame, totals: DataFrame, min_account_cha
 class EntitySheets:
     """Derived frames of one set of revenue-by-entity workbooks."""
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame, materialized: bool = False):
+        """``materialized``: write the lines once, for jobs that read them in many branches."""
         self.rows = distinct_rows(raw)
-        self.header = entity_header_row(self.rows)
-        self.months = entity_months(self.rows, self.header)
+        lines = sheet_lines(self.rows)
+        self.lines = materialize(lines) if materialized else lines
 
-    def entity_rows(self) -> DataFrame:
-        return entity_rows(self.rows, self.header, self.months)
+    def header(self) -> DataFrame:
+        return entity_header_row(self.rows)
 
-    def accounts(self) -> DataFrame:
-        return entity_accounts(self.rows, self.header)
+    def entity_rows(self) -> DataFrame:
+        return self.lines.filter("under_account").select(
+            *SHEET, "row_idx", "account", "kind", "entity", "period", "value")
 
-    def totals(self, erows: DataFrame | None = None) -> DataFrame:
-        erows = self.entity_rows() if erows is None else erows
-        return entity_account_month_totals(erows, self.accounts(), self.months)
+    def totals(self) -> DataFrame:
+        return entity_account_month_totals(self.lines)
 
     def lookback_revenue(self) -> DataFrame:
-        return entity_revenue_lookback_total(self.rows, self.header, self.months)
+        return entity_revenue_lookback_total(self.lines)
+
+    def subsidiaries(self) -> DataFrame:
+        """Subsidiary of each workbook: text after the last ':' of A2, else from the file name."""
+        named = T.blank_to_null(F.when(F.col("a2").contains(":"), F.substring_index("a2", ":", -1)))
+        file_name = F.element_at(F.split("source_file", r"[/\\]"), -1)
+        stem = F.substring_index(F.substring_index(file_name, ".", 1), "_", 1)
+        return self.lines.groupBy("source_file").agg(F.min(named).alias("named")).select(
+            "source_file", F.coalesce("named", stem).alias("subsidiary"))
+
+
+def revenue_trend(revenue: DataFrame) -> DataFrame:
+    """Changes of total revenue between consecutive months of each sheet."""
+    w = Window.partitionBy(*SHEET).orderBy("period")
+    s = revenue.select("*", F.lag("period").over(w).alias("from_period"), F.lag("revenue").over(w).alias("prev"))
+    change = F.col("revenue") - F.col("prev")
+    return s.filter(F.col("from_period").isNotNull()).select(
+        *SHEET, "from_period", F.col("period").alias("to_period"),
+        F.col("prev").alias("prev_value"), F.col("revenue").alias("curr_value"), change.alias("change"),
+        F.coalesce(F.try_divide(change, F.nullif(F.col("prev"), F.lit(0.0))) * 100, F.lit(0.0)).alias("pct_change"))
+
+
+def report_texts(trend: DataFrame, biggest: DataFrame, impacts: DataFrame,
+                 min_account_change: float = 1_000_000) -> DataFrame:
+    """Changes as a reader sees them: total revenue, large account changes, their customers."""
+    none = F.lit(None).cast("string")
+
+    def shown(changes, section, account, entity, before, after):
+        pct = F.when(F.col("pct_change") == 0, 0.0).otherwise(F.col("pct_change"))  # no '-0.0'
+        sign = F.when(F.col("change") < 0, "").otherwise("+")
+        change = F.concat(sign, money(F.col("change")), F.lit(" ("), signed1(pct), F.lit("%)"))
+        return changes.select(
+            "source_file", F.lit(section).alias("section"), account.alias("account"), entity.alias("entity"),
+            "from_period", "to_period",
+            F.concat(money(F.col(before)), F.lit(" → "), money(F.col(after))).alias("values_text"),
+            change.alias("change_text"))
+
+    large = biggest.filter((F.col("kind") == "revenue") & (F.abs("change") > min_account_change))
+    return (shown(trend, "trend", none, none, "prev_value", "curr_value")
+            .unionByName(shown(large, "account", F.col("account"), none, "prev_value", "curr_value"))
+            .unionByName(shown(impacts, "customer", F.col("account"), F.col("entity"), "prev_val", "curr_val")))
+
+
+def customer_accounting_checks(rows: DataFrame) -> DataFrame:
+    """Profit-and-loss accounting checks on each customer of each workbook.
+
+    The account is the code in the third cell, whatever header it stands
+    under.  Rows without an entity count for the sheet's subsidiary (text
+    after the last ':' of cell A2), or for 'ALL' where none is named.
+    """
+    entity = F.coalesce(T.strip_ws(_cell(1)), F.lit(""))
+    named = T.blank_to_null(F.when(F.col("a2").contains(":"), F.substring_index("a2", ":", -1)))
+    data = data_rows(rows).filter(F.col("in_data") & ~entity.startswith("Total")).select(
+        "source_file", "cells", "labels", T.strip_ws(_cell(2)).alias("account_code"),
+        F.when(entity.isin("", "nan"), F.coalesce(named, F.lit("ALL"))).otherwise(entity).alias("entity"))
+    lines = by_month(data, "source_file", "entity", "account_code").select(
+        "source_file", "entity", "account_code", "period", F.lit("PL").alias("statement"),
+        F.col("value").alias("amount"))
+    customer = ("source_file", "entity")
+    return accounting_findings(month_measures(lines, list(customer)), keys=customer).drop("status")
 
 
 def risk_periods(trend: DataFrame, medium: float = 5.0, high: float = 20.0) -> DataFrame:

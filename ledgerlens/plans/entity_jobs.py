@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.text import parse_amount_lenient
+from ledgerlens.operators import customer_columns
 from ledgerlens.operators import entity_sheets as E
 from ledgerlens.sources import tables
+from ledgerlens.sources.sheets import distinct_rows
 
+WORKBOOK_ACCOUNT = ["source_file", "account"]
 
-def _ent(spark: SparkSession, base: str) -> E.EntitySheets:
-    return E.EntitySheets(tables.revenue_sheet_rows(spark, base))
+
+def _ent(spark: SparkSession, base: str, materialized: bool = False) -> E.EntitySheets:
+    return E.EntitySheets(tables.revenue_sheet_rows(spark, base), materialized)
 
 
 def entity_header_row(spark: SparkSession, base: str) -> DataFrame:
-    return _ent(spark, base).header
+    return _ent(spark, base).header()
 
 
 def entity_header_issues(spark: SparkSession, base: str) -> DataFrame:
     """Sheets without an 'Entity' header, reported instead of failing the run."""
-    return (_ent(spark, base).header.filter(~F.col("found"))
+    return (_ent(spark, base).header().filter(~F.col("found"))
             .select("source_file", "sheet", F.lit("no_entity_header").alias("issue")))
 
 
@@ -28,7 +33,6 @@ def amount_text_parse_lenient(spark: SparkSession, base: str) -> DataFrame:
     t = (rows.select(F.posexplode("cells").alias("p", "text"))
              .filter((F.col("p") >= E.FIRST_MONTH_POS) & F.col("text").isNotNull())
              .select("text").distinct())
-    from ledgerlens.functions.text import parse_amount_lenient
     return t.select("text", parse_amount_lenient(F.col("text")).alias("value"))
 
 
@@ -50,131 +54,145 @@ def entity_revenue_lookback_total(spark: SparkSession, base: str) -> DataFrame:
 
 
 def entity_customer_impacts(spark: SparkSession, base: str) -> DataFrame:
-    e = _ent(spark, base)
-    erows = e.entity_rows()
-    return E.entity_customer_impacts(erows, e.totals(erows))
+    e = _ent(spark, base, materialized=True)
+    return E.entity_customer_impacts(e.entity_rows(), e.totals())
+
+
+def customer_accounting_checks(spark: SparkSession, base: str) -> DataFrame:
+    """Margin, cost-ratio and financial-item checks per customer of each workbook."""
+    return E.customer_accounting_checks(distinct_rows(tables.revenue_sheet_rows(spark, base)))
+
 
+def customer_column_variance(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue swings per customer where the customer column is found by its header name."""
+    return customer_columns.customer_column_variance(distinct_rows(tables.revenue_sheet_rows(spark, base)))
 
-def _sheet_trend(e: E.EntitySheets) -> DataFrame:
-    """Total revenue per sheet and month (look-back rule) with consecutive changes."""
-    rev = e.lookback_revenue()
-    w = Window.partitionBy("source_file", "sheet").orderBy("period")
-    s = rev.select("*", F.lag("period").over(w).alias("from_period"),
-                   F.lag("revenue").over(w).alias("prev"))
-    change = F.col("revenue") - F.col("prev")
-    return s.filter(F.col("from_period").isNotNull()).select(
-        "source_file", "sheet", "from_period", F.col("period").alias("to_period"),
-        F.col("prev").alias("prev_value"), F.col("revenue").alias("curr_value"), change.alias("change"),
-        F.coalesce(F.try_divide(change, F.nullif(F.col("prev"), F.lit(0.0))) * 100, F.lit(0.0)).alias("pct_change"))
+
+def _list_per(df: DataFrame, keys: list[str], columns: list[str], name: str) -> DataFrame:
+    """``columns`` of the rows of each key as one sorted list; a workbook bounds its length."""
+    return df.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*columns))).alias(name))
+
+
+def _revenue_accounts(e: E.EntitySheets, totals: DataFrame) -> DataFrame:
+    """Each revenue account with its months, changes, biggest change and the customers behind it."""
+    revenue = totals.filter(F.col("kind") == "revenue")
+    changes = E.account_changes(revenue)
+    biggest = E.biggest_changes(changes).select(*WORKBOOK_ACCOUNT, F.struct(
+        "from_period", "to_period", "change", "pct_change").alias("biggest_change"))
+    impacts = E.entity_customer_impacts(e.entity_rows(), totals)
+    return (_list_per(revenue, WORKBOOK_ACCOUNT, ["period", "total"], "monthly_totals")
+            .join(_list_per(changes, WORKBOOK_ACCOUNT, ["to_period", "from_period", "change", "pct_change"],
+                            "changes"), WORKBOOK_ACCOUNT, "left")
+            .join(biggest, WORKBOOK_ACCOUNT, "left")
+            .join(_list_per(impacts, WORKBOOK_ACCOUNT, ["rank", "entity", "prev_val", "curr_val", "change",
+                                                        "pct_change"], "top_customers"), WORKBOOK_ACCOUNT, "left"))
 
 
 def revenue_impact_report(spark: SparkSession, base: str) -> DataFrame:
     """Nested report per revenue-by-entity workbook.
 
-    Columns: source_file, subsidiary, months, total_revenue (per month),
+    Columns: source_file, subsidiary, total_revenue (per month),
     revenue_changes, accounts (per revenue account: monthly totals, changes,
     biggest change, top customers), risk_periods, kpis, and the same report
     as one JSON text.
     """
-    e = _ent(spark, base)
-    erows = e.entity_rows()
-    totals = e.totals(erows)
-    rev_totals = totals.filter(F.col("kind") == "revenue")
-    changes = E.account_changes(rev_totals)
-    biggest = E.biggest_changes(changes)
-    top = E.entity_customer_impacts(erows, totals)
-    trend = _sheet_trend(e)
-    risks = E.risk_periods(trend)
-    rev = e.lookback_revenue()
-    names = _entity_subsidiary(e)
-
-    months = rev.groupBy("source_file").agg(
-        F.array_sort(F.collect_list(F.struct("period", "revenue"))).alias("total_revenue"))
-    tchg = trend.groupBy("source_file").agg(F.array_sort(F.collect_list(
-        F.struct("to_period", "from_period", "prev_value", "curr_value", "change", "pct_change"))).alias("revenue_changes"))
-    acc_tot = rev_totals.groupBy("source_file", "account").agg(
-        F.array_sort(F.collect_list(F.struct("period", "total"))).alias("monthly_totals"))
-    acc_chg = changes.groupBy("source_file", "account").agg(F.array_sort(F.collect_list(
-        F.struct("to_period", "from_period", "change", "pct_change"))).alias("changes"))
-    acc_big = biggest.select("source_file", "account", F.struct(
-        "from_period", "to_period", "change", "pct_change").alias("biggest_change"))
-    acc_top = top.groupBy("source_file", "account").agg(F.array_sort(F.collect_list(
-        F.struct("rank", "entity", "prev_val", "curr_val", "change", "pct_change"))).alias("top_customers"))
-    acc = (acc_tot.join(acc_chg, ["source_file", "account"], "left")
-                  .join(acc_big, ["source_file", "account"], "left")
-                  .join(acc_top, ["source_file", "account"], "left"))
-    accounts = acc.groupBy("source_file").agg(F.array_sort(F.collect_list(F.struct(
-        "account", "monthly_totals", "changes", "biggest_change", "top_customers"))).alias("accounts"))
-    risk = risks.groupBy("source_file").agg(F.array_sort(F.collect_list(F.struct(
-        "to_period", "period_label", "change", "pct_change", "risk_level", "description"))).alias("risk_periods"))
-    kpi = (biggest.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("total_accounts"),
-        F.max_by("account", F.struct(F.abs("change"), F.col("account"))).alias("highest_variance_account"))
-        .join(rev.groupBy("source_file").agg(F.max_by("revenue", "period").alias("total_revenue_latest")),
+    e = _ent(spark, base, materialized=True)
+    revenue = e.lookback_revenue()
+    trend = E.revenue_trend(revenue)
+    accounts = _revenue_accounts(e, e.totals())
+    workbook = ["source_file"]
+    kpi = (accounts.groupBy("source_file").agg(
+        F.count("biggest_change").alias("total_accounts"),
+        F.max_by("account", F.struct(F.abs("biggest_change.change"), F.col("account"))).alias("highest_variance_account"))
+        .join(revenue.groupBy("source_file").agg(F.max_by("revenue", "period").alias("total_revenue_latest")),
               "source_file", "left")
         .select("source_file", F.struct("total_accounts", "highest_variance_account",
                                         "total_revenue_latest").alias("kpis")))
-    files = e.header.filter("found").select("source_file").distinct()
-    report = (files.join(names, "source_file", "left")
-                   .join(months, "source_file", "left").join(tchg, "source_file", "left")
-                   .join(accounts, "source_file", "left").join(risk, "source_file", "left")
-                   .join(kpi, "source_file", "left"))
-    cols = ["total_revenue", "revenue_changes", "accounts", "risk_periods", "kpis"]
-    return report.select("source_file", "subsidiary", *cols,
-                         F.to_json(F.struct(*cols)).alias("report_json"))
-
-
-def _entity_subsidiary(e: E.EntitySheets) -> DataFrame:
-    """Subsidiary of a revenue workbook: A2 text after its last ':', else the file stem."""
-    from ledgerlens.functions.text import strip_ws
-    a2 = F.get(F.col("cells"), F.lit(0))
-    after = strip_ws(F.substring_index(a2, ":", -1))
-    cell = (e.rows.filter((F.col("row_idx") == 1) & a2.contains(":") & (after != ""))
-                  .groupBy("source_file").agg(F.min(after).alias("cell_name")))
-    files = e.rows.select("source_file").distinct()
-    stem = F.substring_index(F.substring_index(F.element_at(F.split("source_file", r"[/\\]"), -1), ".", 1), "_", 1)
-    return files.join(cell, "source_file", "left").select(
-        "source_file", F.coalesce("cell_name", stem).alias("subsidiary"))
+    parts = [
+        _list_per(revenue, workbook, ["period", "revenue"], "total_revenue"),
+        _list_per(trend, workbook, ["to_period", "from_period", "prev_value", "curr_value", "change",
+                                    "pct_change"], "revenue_changes"),
+        _list_per(accounts, workbook, ["account", "monthly_totals", "changes", "biggest_change",
+                                       "top_customers"], "accounts"),
+        _list_per(E.risk_periods(trend), workbook, ["to_period", "period_label", "change", "pct_change",
+                                                    "risk_level", "description"], "risk_periods"),
+        kpi]
+    report = e.subsidiaries()
+    for part in parts:
+        report = report.join(part, "source_file", "left")
+    columns = ["total_revenue", "revenue_changes", "accounts", "risk_periods", "kpis"]
+    return report.select("source_file", "subsidiary", *columns, F.to_json(F.struct(*columns)).alias("report_json"))
+
+
+def revenue_report_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The changes of the revenue report as readable lines with amounts as money."""
+    e = _ent(spark, base, materialized=True)
+    totals = e.totals()
+    return E.report_texts(E.revenue_trend(e.lookback_revenue()),
+                          E.biggest_changes(E.account_changes(totals)),
+                          E.entity_customer_impacts(e.entity_rows(), totals))
+
+
+def _margins(totals: DataFrame) -> DataFrame:
+    """Revenue, cost and gross margin per workbook and month, with a note on large moves."""
+    sums = totals.groupBy("source_file", "period").agg(
+        F.sum(F.when(F.col("kind") == "revenue", F.col("total")).otherwise(0.0)).alias("revenue"),
+        F.sum(F.when(F.col("kind") == "cost", F.col("total")).otherwise(0.0)).alias("cost"))
+    w = Window.partitionBy("source_file").orderBy("period")
+    gm = F.when(F.col("revenue") > 0, (F.col("revenue") - F.col("cost")) / F.col("revenue") * 100)
+    s = sums.select("*", gm.alias("gm_pct"))
+    s = s.select("*", F.when(F.lag("period").over(w).isNotNull(),
+                             F.col("gm_pct") - F.coalesce(F.lag("gm_pct").over(w), F.lit(0.0))).alias("gm_change"))
+    note = F.when(F.abs("gm_change") > 1, F.when(F.col("gm_change") < -2, "RISK").otherwise("NOTE"))
+    return s.withColumn("gm_note", note)
+
+
+def _utility_margins(e: E.EntitySheets, totals: DataFrame) -> DataFrame:
+    """The first revenue and first cost account named for utilities, with their monthly margin."""
+    named = e.lines.filter(F.col("names_account") & F.lower("account").contains("utilit"))
+    pair = named.groupBy("source_file").agg(*[
+        F.min_by("account", F.when(F.col("kind") == kind, F.col("row_idx"))).alias(f"{kind}_account")
+        for kind in ("revenue", "cost")]).filter("revenue_account IS NOT NULL AND cost_account IS NOT NULL")
+    sums = totals.join(pair, "source_file").groupBy("source_file", "revenue_account", "cost_account", "period").agg(*[
+        F.sum(F.when((F.col("kind") == kind) & (F.col("account") == F.col(f"{kind}_account")), F.col("total"))
+              .otherwise(0.0)).alias(kind) for kind in ("revenue", "cost")])
+    margin = F.when(F.col("revenue") > 0, (F.col("revenue") - F.col("cost")) / F.col("revenue") * 100)
+    months = _list_per(sums.withColumn("gm_pct", margin), ["source_file", "revenue_account", "cost_account"],
+                       ["period", "revenue", "cost", "gm_pct"], "months")
+    return months.select("source_file", F.struct("revenue_account", "cost_account", "months").alias("utility"))
 
 
 def standalone_revenue_analysis(spark: SparkSession, base: str) -> DataFrame:
-    """Per workbook and month: revenue, cost, gross-margin trend with notes, utility margin.
-
-    Revenue and cost are the sums of all revenue and cost accounts' entity
-    rows; the margin note is 'RISK' for a drop beyond two points and 'NOTE'
-    for a move beyond one point.  The utility pair is the first revenue and
-    the first cost account whose name mentions utilities; its margin is given
-    for months with positive utility revenue.
+    """Revenue accounts and their drivers, cost accounts and margins, one row per workbook.
+
+    * total_revenue: revenue per month;
+    * revenue_accounts: monthly totals, changes, biggest change, the customers
+      behind it, and every customer's monthly values;
+    * cost_accounts: monthly totals and every supplier's monthly values;
+    * margins: revenue, cost and gross margin per month; the note is 'RISK' for
+      a drop beyond two points and 'NOTE' for another move beyond one;
+    * utility: the first revenue and the first cost account named for
+      utilities, with the margin of months with revenue; null without both.
     """
-    e = _ent(spark, base)
-    erows = e.entity_rows()
-    totals = e.totals(erows)
-    by_kind = totals.groupBy("source_file", "period").agg(
-        F.sum(F.when(F.col("kind") == "revenue", F.col("total")).otherwise(0.0)).alias("revenue"),
-        F.sum(F.when(F.col("kind") == "cost", F.col("total")).otherwise(0.0)).alias("cost"),
-        F.count(F.when(F.col("kind") == "revenue", 1)).alias("revenue_accounts"),
-        F.count(F.when(F.col("kind") == "cost", 1)).alias("cost_accounts"))
-    w = Window.partitionBy("source_file").orderBy("period")
-    gm = F.when(F.col("revenue") > 0, (F.col("revenue") - F.col("cost")) / F.col("revenue") * 100)
-    s = by_kind.select("*", gm.alias("gm_pct"))
-    s = s.select("*", F.coalesce(F.lag("gm_pct").over(w), F.lit(0.0)).alias("prev_gm_pct"),
-                 F.lag("period").over(w).alias("prev_period"))
-    change = F.col("gm_pct") - F.col("prev_gm_pct")
-    note = F.when(F.col("prev_period").isNotNull() & F.col("gm_pct").isNotNull() & (F.abs(change) > 1),
-                  F.when(change < -2, "RISK").otherwise("NOTE"))
-    first_row = erows.groupBy("source_file", "kind", "account").agg(F.min("row_idx").alias("r"))
-    util = first_row.filter(F.lower("account").contains("utilit"))
-    ru = util.filter(F.col("kind") == "revenue").groupBy("source_file").agg(F.min_by("account", "r").alias("utility_revenue_account"))
-    cu = util.filter(F.col("kind") == "cost").groupBy("source_file").agg(F.min_by("account", "r").alias("utility_cost_account"))
-    pair = ru.join(cu, "source_file")
-    ut = (totals.join(pair, "source_file")
-                .groupBy("source_file", "period", "utility_revenue_account", "utility_cost_account").agg(
-                    F.sum(F.when(F.col("account") == F.col("utility_revenue_account"), F.col("total")).otherwise(0.0)).alias("utility_revenue"),
-                    F.sum(F.when(F.col("account") == F.col("utility_cost_account"), F.col("total")).otherwise(0.0)).alias("utility_cost")))
-    ugm = F.when(F.col("utility_revenue") > 0,
-                 (F.col("utility_revenue") - F.col("utility_cost")) / F.col("utility_revenue") * 100)
-    return (s.join(ut, ["source_file", "period"], "left")
-             .select("source_file", "period", "revenue", "cost", "revenue_accounts", "cost_accounts",
-                     "gm_pct", "prev_gm_pct", change.alias("gm_change"), note.alias("gm_note"),
-                     "utility_revenue_account", "utility_cost_account", "utility_revenue",
-                     "utility_cost", ugm.alias("utility_gm_pct")))
+    e = _ent(spark, base, materialized=True)
+    totals = e.totals()
+    values = E.entity_value_per_account(e.entity_rows())
+    months = _list_per(values.withColumnRenamed("last_value", "value"), [*WORKBOOK_ACCOUNT, "entity"],
+                       ["period", "value"], "months")
+    entities = _list_per(months, WORKBOOK_ACCOUNT, ["entity", "months"], "entities")
+    revenue = _revenue_accounts(e, totals).join(entities, WORKBOOK_ACCOUNT, "left")
+    cost = _list_per(totals.filter(F.col("kind") == "cost"), WORKBOOK_ACCOUNT, ["period", "total"],
+                     "monthly_totals").join(entities, WORKBOOK_ACCOUNT, "left")
+    workbook = ["source_file"]
+    parts = [
+        _list_per(e.lookback_revenue(), workbook, ["period", "revenue"], "total_revenue"),
+        _list_per(revenue, workbook, ["account", "monthly_totals", "changes", "biggest_change", "top_customers",
+                                      "entities"], "revenue_accounts"),
+        _list_per(cost, workbook, ["account", "monthly_totals", "entities"], "cost_accounts"),
+        _list_per(_margins(totals), workbook, ["period", "revenue", "cost", "gm_pct", "gm_change", "gm_note"],
+                  "margins"),
+        _utility_margins(e, totals)]
+    report = e.subsidiaries()
+    for part in parts:
+        report = report.join(part, "source_file", "left")
+    return report

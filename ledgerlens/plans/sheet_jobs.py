@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import text as T
-from ledgerlens.operators import correlation, sheet_rules
+from ledgerlens.operators import correlation, sheet_checks, sheet_rules
 from ledgerlens.operators.sheet_clean import StatementSheets
 from ledgerlens.sources import sinks, tables
 from ledgerlens.sources.sheets import PL_SHEET
@@ -103,6 +105,25 @@ def sheet_correlation_break(spark: SparkSession, base: str) -> DataFrame:
     return sheet_rules.sheet_correlation_break(s.totals(), norm)
 
 
+def sheet_accounting_anomalies(spark: SparkSession, base: str, first_month: datetime.date | None = None,
+                               last_month: datetime.date | None = None) -> DataFrame:
+    """Accounting checks on every submitted workbook, compared with its own months."""
+    return sheet_rules.sheet_accounting_anomalies(_sheets(spark, base).totals(), first_month=first_month,
+                                                  last_month=last_month)
+
+
+def statement_total_check(spark: SparkSession, base: str) -> DataFrame:
+    """Reported account totals that disagree with their detail rows."""
+    s = _sheets(spark, base)
+    return sheet_checks.total_differences(s.clean(), s.names())
+
+
+def restatement_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What every resubmitted workbook changed against the submission before it."""
+    s = _sheets(spark, base)
+    return sheet_checks.restatements(s.totals().drop("subsidiary"), sheet_checks.submissions(s.raw), s.names())
+
+
 def wide_statement_view(spark: SparkSession, base: str) -> DataFrame:
     """Each workbook's cleaned statement as accounts by months, one column per month.
 
