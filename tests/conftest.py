@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import sys
 from pathlib import Path
 
@@ -10,12 +9,8 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from ledgerlens.session import get_session  # noqa: E402
-
-
-def data_dir(scale: str) -> str:
-    """Folder of the input tables at ``scale`` (e.g. 'sf0.01') under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from compare import data_dir
+from ledgerlens.session import get_session
 
 
 @pytest.fixture(scope="session")

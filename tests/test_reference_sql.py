@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import diff_rows, duck_rows, duckdb_for, spark_rows
-from conftest import data_dir
+from compare import data_dir, diff_rows, duck_rows, duckdb_for, spark_rows
 from ledgerlens.plans import entity_jobs, ledger_jobs, reference_sql, reference_sql_names, sheet_jobs
 
 JOBS = {}
