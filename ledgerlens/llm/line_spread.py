@@ -4,9 +4,10 @@ Every line hash gets a HyperLogLog sketch of its sites; sketches merge by
 aggregation, so a line on very many pages is summed up before the shuffle.
 Lines whose estimate lies near the threshold are counted exactly.
 
-A document that consists mostly of widespread lines is itself a copied
-document and no page furniture: it stays whole, for near-duplicate removal to
-decide on.
+The lines of a copied article are on many sites too, but always beside the
+same other lines.  Documents with the same lines therefore count for one site
+together, and a line of which one such text makes up much of all occurrences
+belongs to that text.  It stays, for near-duplicate removal to decide on.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from ledgerlens.llm.tables import read, saved
 
 MIN_SITES = 10      # a line on so many sites is boilerplate
 MIN_CHARS = 12      # shorter lines meet on many sites by chance
-MOST_REMOVED = 0.5  # share of a document's characters
+MOST_COPIES = 1 / 3  # share of a line's documents that may be copies of one text
 SKETCH_LOG_SIZE = 10
 NEAR = 0.15         # estimates this close to the threshold are counted; over four standard errors
 
@@ -32,15 +33,25 @@ def _name(line: Column) -> Column:
 
 
 def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes (column line) of the lines that at least ``min_sites`` distinct sources carry."""
+    """Hashes (column line) of the lines that at least ``min_sites`` sources carry beside different other lines."""
     long_lines = F.filter(_lines(F.col("text")), lambda x: F.length(F.trim(x)) >= MIN_CHARS)
-    lines = docs.filter("source is not null").select(
-        "source", F.explode(F.array_distinct(F.transform(long_lines, _name))).alias("line"))
+    # Of the sites of each text one is taken, by a hash that differs from text to text.
+    mix = F.xxhash64("lines")
+    texts = saved(
+        docs.filter("source is not null")
+        .select(F.xxhash64("source").alias("site"),
+                F.array_sort(F.array_distinct(F.transform(long_lines, _name))).alias("lines"))
+        .filter(F.size("lines") > 0).groupBy("lines")
+        .agg(F.count("*").alias("copies"), F.min(F.col("site").bitwiseXOR(mix)).alias("site"))
+        .withColumn("site", F.col("site").bitwiseXOR(mix)), "line-sets")
+    lines = texts.select("site", "copies", F.explode("lines").alias("line"))
     spread = saved(lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(SKETCH_LOG_SIZE))).alias("sites"))
-        .filter(F.col("sites") >= min_sites * (1 - NEAR) - 1), "line-spread")
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE))).alias("sites"),
+        F.max("copies").alias("most"), F.sum("copies").alias("documents"))
+        .filter((F.col("sites") >= min_sites * (1 - NEAR) - 1)
+                & (F.col("most") <= MOST_COPIES * F.col("documents"))), "line-spread")
     near = F.col("sites") <= min_sites * (1 + NEAR) + 1
-    counted = (lines.join(spread.filter(near).select("line"), "line", "left_semi").distinct()
+    counted = (lines.join(spread.filter(near).select("line"), "line", "left_semi").select("line", "site").distinct()
                .groupBy("line").count().filter(F.col("count") >= min_sites).select("line"))
     return spread.filter(~near).select("line").union(counted)
 
@@ -49,9 +60,9 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> Data
     """``docs`` (doc_id, text, source and any others) without the lines that spread over many sites.
 
     Lines are compared without surrounding blanks; lines under 12 characters
-    stay.  Adds lines_removed.  A document stays whole if more than half of
-    its characters would go.  Null and empty texts stay as they are, and rows
-    without a source count for no site but are cleaned too.
+    stay, and so do the lines of copied documents.  Adds lines_removed.  Null
+    and empty texts stay as they are, and rows without a source count for no
+    site but are cleaned too.
     """
     whole = docs.select(F.struct("*").alias("row"))
     lines = docs.select("doc_id", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _name))).alias("line"))
@@ -62,10 +73,9 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> Data
     kept = F.filter(_lines(text), lambda x: ~F.array_contains(F.col("spread"), _name(x)))
     cleaned = whole.join(found, F.col("row.doc_id") == F.col("spread_id"), "left").withColumn(
         "kept", F.when(F.col("spread").isNotNull(), kept))
-    shorter = F.array_join("kept", "\n")
-    cut = F.col("kept").isNotNull() & (F.length(shorter) >= F.length(text) * (1 - MOST_REMOVED))
+    cut = F.col("kept").isNotNull()
     removed = F.when(cut, F.size(_lines(text)) - F.size("kept")).otherwise(0).cast("long")
-    return cleaned.select(F.col("row").withField("text", F.when(cut, shorter).otherwise(text))
+    return cleaned.select(F.col("row").withField("text", F.when(cut, F.array_join("kept", "\n")).otherwise(text))
                           .withField("lines_removed", removed).alias("row")).select("row.*")
 
 

@@ -125,6 +125,17 @@ def test_lines_on_many_sites_go_and_copied_documents_stay(spark, no_docs):
     assert line_spread.remove_widespread_lines(no_docs).count() == 0
 
 
+def test_widespread_lines_go_from_short_documents_too(spark):
+    notice = "All prices on this page include taxes and delivery within the country"
+    article = [prose(12) for _ in range(4)]
+    rows = [(k, f"{notice}\nOnly page {k} says so", f"s{k}") for k in range(12)]
+    rows += [(20 + k, "\n".join(article), f"s{k}") for k in range(20)]
+    rows += [(50 + k, "\n".join([*article[:3], changed(article[3], 2)]), f"s{k}") for k in range(12)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: (r.text, r.lines_removed) for r in line_spread.remove_widespread_lines(df).collect()}
+    assert got == {k: (f"Only page {k} says so", 1) if k < 12 else (text, 0) for k, text, _ in rows}
+
+
 def test_benchmark_passages_are_found_where_they_stand(spark, docs, no_docs):
     item, short = prose(40, "klmnop"), "qa qb qc"
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, short)], "item_id long, text string")
