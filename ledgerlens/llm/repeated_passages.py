@@ -12,7 +12,8 @@ anchor, so a fraction of the text's positions is shuffled instead of all.
    is repeated.
 3. If only the anchor occurs again, beside other text, the stretch's strings
    are compared one by one with those of the other stretches, each different
-   text once.
+   text once.  Stretches come together by their anchor; if one anchor has too
+   many for that, each of their strings is dealt out by its own hash.
 4. Every document removes the bytes that its repeated strings cover.
 
 Equality is decided by two 64-bit hashes, of the anchor and of the text.
@@ -33,7 +34,7 @@ from ledgerlens.llm.tables import read, saved
 
 LENGTH = 400
 ANCHOR = 128
-HELD_STARTS = 2_000_000  # starts compared at once, unless one anchor has more
+HELD_STARTS = 2_000_000  # starts that a task gathers before it compares them, and most of one anchor
 PLACE = np.uint64((1 << 30) - 1)
 
 
@@ -76,20 +77,35 @@ def _find_anchors(length: int):
     return run
 
 
+def _names(sums: np.ndarray, begin: np.ndarray, end: np.ndarray, anchor: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """Hashes of strings [begin, end) with their anchors' hashes and distances."""
+    return bw.mixed(bw.fingerprints(sums, begin, end) + anchor.view(np.uint64) * bw.BASE + distance.astype(np.uint64))
+
+
 def _cut_out(length: int):
-    """The text that each listed stretch covers, as bytes."""
+    """The text that each listed stretch covers, as bytes; of crowded anchors, each string's hash as an anchor of no text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in bw.slices(batches, "text"):
             lists = rows.column("stretches")
             each = lists.flatten()
             text = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
-            low, more = (each.field(c).to_numpy() for c in ("low", "more"))
+            low, more, at, anchor = (each.field(c).to_numpy() for c in ("low", "more", "at", "anchor"))
+            crowded = each.field("crowded").to_numpy(zero_copy_only=False)
             begin = bounds[text] + low
-            part = [data[a:b].tobytes() for a, b in zip(begin, begin + more + length)]
-            at = pa.array(text)
+            part = [b"" if c else data[a:b].tobytes() for a, b, c in zip(begin, begin + more + length, crowded)]
+            strings = np.where(crowded, more + 1, 1)
+            row = np.repeat(np.arange(len(each)), strings)
+            within = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+            low, at, anchor, alone = low[row] + within, at[row], anchor[row], crowded[row]
+            if alone.any():
+                first = (begin[row] + within)[alone]
+                anchor[alone] = _names(bw.prefix_sums(data), first, first + length, anchor[alone],
+                                       (at - within)[alone]).view(np.int64)
+                at[alone] = 0
+            of, row = pa.array(text[row]), pa.array(row)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(at), rows.column("name").take(at),
-                 *(each.field(c) for c in ("low", "at", "anchor", "single")), pa.array(part, pa.binary())],
+                [rows.column("doc_id").take(of), rows.column("name").take(of), pa.array(low.astype(np.int32)),
+                 pa.array(at), pa.array(anchor), each.field("single").take(row), pa.array(part, pa.binary()).take(row)],
                 ["doc_id", "name", "low", "at", "anchor", "single", "part"])
     return run
 
@@ -98,21 +114,21 @@ def repeated_starts(parts: pa.Array, anchor: np.ndarray, at: np.ndarray, length:
     """For every start in ``parts``: which part it is in, and whether its string also is in another part.
 
     Strings are equal only if anchors and the starts' distances to them are.
+    A part without text is one string, which its anchor names.
     """
     offsets = np.frombuffer(parts.buffers()[1], np.int32)[parts.offset: parts.offset + len(parts) + 1].astype(np.int64)
     data = np.frombuffer(parts.buffers()[2], np.uint8)[offsets[0]: offsets[-1]]
     offsets = offsets - offsets[0]
-    starts = np.diff(offsets) - length + 1
+    starts = np.maximum(np.diff(offsets) - length + 1, 1)
     part = np.repeat(np.arange(len(parts)), starts)
     within = np.arange(starts.sum()) - np.repeat(np.cumsum(starts) - starts, starts)
     begin = offsets[part] + within
-    name = bw.fingerprints(bw.prefix_sums(data), begin, begin + length)
-    name = bw.mixed(name + anchor.view(np.uint64)[part] * bw.BASE + (at[part] - within).astype(np.uint64))
+    name = _names(bw.prefix_sums(data), begin, np.minimum(begin + length, offsets[part + 1]), anchor[part], at[part] - within)
     _, which, count = np.unique(name, return_inverse=True, return_counts=True)
     return part, count[which] > 1
 
 
-def _compare(length: int):
+def _compare(length: int, held_starts: int):
     """Repeated stretches among rows that come sorted by anchor."""
     def compared(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
@@ -134,11 +150,13 @@ def _compare(length: int):
         for batch in batches:
             held.append(batch)
             size += batch.column("part").nbytes // 4
-            if size < HELD_STARTS:
+            if size < held_starts:
                 continue
             table = pa.Table.from_batches(held)
             anchor = table["anchor"].to_numpy()
             whole = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on in the next batch
+            if not whole and len(table) > 3 and not table["part"][0].as_py():
+                whole = len(table) - 2  # copies of one string; two are enough to tell the next ones
             if whole:
                 yield compared(table.slice(0, whole))
                 held = table.slice(whole).to_batches()
@@ -172,14 +190,15 @@ def _remove(length: int):
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, held_starts: int = HELD_STARTS) -> DataFrame:
     """``docs`` (doc_id, text) without bytes that a string of ``length`` bytes covers which also starts elsewhere.
 
     Texts are UTF-8 bytes; strings end with their document, may overlap and
     may repeat within one document; all are judged on the given texts.
     Returns doc_id, n_bytes, n_removed, n_spans (runs removed), kept_sha256
     and kept (the remaining bytes).  Null texts are empty, copies of a row
-    repeat each other, other columns are ignored.
+    repeat each other, other columns are ignored.  ``held_starts`` bounds the
+    memory of a task and does not change the result.
     """
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
@@ -193,15 +212,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
         F.count("*").alias("n"), F.min(F.struct("doc_id", "name", "low", "more", "at")).alias("first"))
     whole = found.join(texts_by_anchor.filter("n > 1").select("anchor", "covered"), ["anchor", "covered"]).select(
         "doc_id", "name", "low", "more")
-    mixed = texts_by_anchor.groupBy("anchor").count().filter("count > 1").select("anchor")
+    mixed = texts_by_anchor.groupBy("anchor").count().filter("count > 1").select(
+        "anchor", (F.col("count") > held_starts // (length - ANCHOR + 1)).alias("crowded"))
     stretches = (texts_by_anchor.join(mixed, "anchor")
-                 .select("first.*", "anchor", (F.col("n") == 1).alias("single"))
+                 .select("first.*", "anchor", (F.col("n") == 1).alias("single"), "crowded")
                  .groupBy("doc_id", "name")
-                 .agg(F.collect_list(F.struct("low", "more", "at", "anchor", "single")).alias("stretches")))
+                 .agg(F.collect_list(F.struct("low", "more", "at", "anchor", "single", "crowded")).alias("stretches")))
     parts = texts.join(stretches, ["doc_id", "name"]).select("doc_id", "name", "text", "stretches").mapInArrow(
         _cut_out(length), "doc_id long, name long, low int, at int, anchor long, single boolean, part binary")
     single = (parts.repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_compare(length), "doc_id long, name long, low int, more int"))
+              .mapInArrow(_compare(length, held_starts), "doc_id long, name long, low int, more int"))
     repeated = whole.union(single).groupBy("doc_id", "name").agg(
         F.collect_list(F.struct("low", "more")).alias("repeated"))
     return texts.join(repeated, ["doc_id", "name"], "left").select("doc_id", "text", "repeated").mapInArrow(

@@ -14,6 +14,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,10 +71,11 @@ def test_near_duplicates_find_every_link(docs, no_docs, size, percent):
     assert near_duplicates.near_duplicate_groups(no_docs, size, percent).count() == 0
 
 
-def test_repeated_passages_are_removed_byte_by_byte(docs, no_docs):
+@pytest.mark.parametrize("held_starts", [repeated_passages.HELD_STARTS, 600])
+def test_repeated_passages_are_removed_byte_by_byte(docs, no_docs, held_starts):
     data = [(t or "").encode() for t in TEXTS]
     seen = Counter(d[k: k + 400] for d in data for k in range(len(d) - 399))
-    for row in repeated_passages.remove_repeated_passages(docs).collect():
+    for row in repeated_passages.remove_repeated_passages(docs, held_starts=held_starts).collect():
         d, gone = data[row.doc_id], np.zeros(len(data[row.doc_id]), bool)
         for k in range(len(d) - 399):
             if seen[d[k: k + 400]] > 1:
@@ -84,6 +86,23 @@ def test_repeated_passages_are_removed_byte_by_byte(docs, no_docs):
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_a_passage_in_many_surroundings_is_compared_in_small_groups():
+    texts = [(prose(80) + BASE[:200] + prose(80)).encode() for _ in range(50)]
+    found = [repeated_passages.anchors(np.frombuffer(t, np.uint8), np.array([0, len(t)]), 400) for t in texts]
+    shared = Counter(a for f in found for a in set(f["anchor"].tolist())).most_common(1)[0]
+    assert shared[1] > 10
+    stretches = [[{"low": int(lo), "more": int(m), "at": int(at), "anchor": int(np.uint64(a).view(np.int64)), "single": True,
+                   "crowded": True} for lo, m, at, a in zip(f["low"], f["more"], f["at"], f["anchor"]) if a == shared[0]]
+                 for f in found]
+    kind = pa.list_(pa.struct([("low", pa.int32()), ("more", pa.int32()), ("at", pa.int32()), ("anchor", pa.int64()),
+                               ("single", pa.bool_()), ("crowded", pa.bool_())]))
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(50)), pa.array(range(50)), pa.array([t.decode() for t in texts]), pa.array(stretches, kind)],
+        ["doc_id", "name", "text", "stretches"])
+    groups = Counter(a for out in repeated_passages._cut_out(400)(iter([batch])) for a in out.column("anchor").to_pylist())
+    assert len(groups) == sum(s["more"] + 1 for x in stretches for s in x) and max(groups.values()) == 1
+
+
 def test_packing_is_an_exact_round_trip(docs, no_docs):
     folder = os.environ["TOKENIZER_DIR"]
     pieces, places = defaultdict(list), defaultdict(int)
