@@ -4,12 +4,10 @@ Similarity is the weighted Jaccard similarity of five-word shingles, each
 weighted by how often it occurs.  A window can only be similar to an item if
 both hold a common shingle, so windows are laid where a document's shingle
 occurs in an item, at the item's own offset and size.  Each window's SimHash
-(over its words) is then looked up in an index of all items' hashes: the hash
-is cut into four blocks of 16 bits, and items are filed under every value
-within three flipped bits of each block.  Two hashes within 15 bits agree up
-to three bits in at least one block, so the index finds all of them.  What it
-finds is verified by the exact similarity.  Windows at that similarity share
-nearly all words; their hashes differ by about four bits.
+(over its words) is then compared with those of all items that are long enough
+and short enough to be similar, and what lies within 22 bits is verified by the
+exact similarity.  At a similarity of 0.8 an item cut at one end differs by
+nine bits on average, and by 21 at most in 70,000 trials with random words.
 
 The benchmark is cut into blocks of items by bytes, and one pass over the
 documents serves one block, so neither memory nor the code sent to the
@@ -18,7 +16,6 @@ executors grows with the benchmark.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,11 +28,8 @@ from ledgerlens.llm.tables import read
 
 SIZE = 5
 SIMILARITY = 0.8
-BLOCKS, BLOCK_BITS, FLIPS = 4, 16, 3
-RADIUS = BLOCKS * (FLIPS + 1) - 1
+RADIUS = 22  # differing bits of two hashes
 BENCHMARK_BLOCK_BYTES = 4 << 20
-FLIPPED = np.array([sum(1 << b for b in bits) for k in range(FLIPS + 1)
-                    for bits in itertools.combinations(range(BLOCK_BITS), k)])
 
 
 def simhash(words: np.ndarray) -> np.uint64:
@@ -52,7 +46,7 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """Benchmark items by shingle, and by blocks of their SimHash."""
+    """Benchmark items by shingle, and their SimHashes."""
 
     def __init__(self, ids: list[int], texts: list[str]) -> None:
         data, bounds = bw.text_bytes(pa.array(texts, pa.string()))
@@ -69,16 +63,13 @@ class ItemIndex:
         self.known, self.owner, self.place = every[order], owner[order], place[order]
         self.seen = np.zeros(1 << 20, bool)
         self.seen[(every >> np.uint64(44)).astype(np.int64)] = True
-        self.blocks: list[dict[int, list[int]]] = [{} for _ in range(BLOCKS)]
-        for k, item in enumerate(self.hashes.tolist()):
-            for b in range(BLOCKS):
-                for value in ((item >> (BLOCK_BITS * b) & 0xFFFF) ^ FLIPPED).tolist():
-                    self.blocks[b].setdefault(value, []).append(k)
+        self.sizes = np.array([len(s) for s in self.shingles], np.int64)
 
-    def within_radius(self, window: int) -> set[int]:
-        """Items whose hashes differ from ``window`` in at most RADIUS bits."""
-        found = {k for b in range(BLOCKS) for k in self.blocks[b].get(window >> (BLOCK_BITS * b) & 0xFFFF, ())}
-        return {k for k in found if (int(self.hashes[k]) ^ window).bit_count() <= RADIUS}
+    def within_radius(self, window: np.uint64, size: int) -> list[int]:
+        """Items of similar size whose hashes differ from ``window`` in at most RADIUS bits."""
+        near = np.bitwise_count(self.hashes ^ window) <= RADIUS
+        near &= np.minimum(self.sizes, size) / np.maximum(self.sizes, size) >= SIMILARITY
+        return np.flatnonzero(near).tolist()
 
     def windows(self, shingles: np.ndarray, n_words: int) -> set[tuple[int, int]]:
         """(first word, words) of every window that shares a shingle with an item at the same offset."""
@@ -102,7 +93,7 @@ class ItemIndex:
         for begin, length in sorted(windows):
             part = words[begin: begin + length]
             own = bw.shingle_hashes(part, SIZE)
-            for k in self.within_radius(int(simhash(part))):
+            for k in self.within_radius(simhash(part), len(own)):
                 score = weighted_similarity(own, self.shingles[k])
                 if score >= SIMILARITY and score > best.get(k, (0.0,))[0]:
                     best[k] = (score, begin, length)

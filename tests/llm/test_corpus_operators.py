@@ -18,8 +18,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (decontamination, language_id, licenses, line_spread, near_duplicates, nearest_vectors,
-                            packing, page_text, repeated_passages, sharding)
+from ledgerlens.llm import (bytewise, decontamination, language_id, licenses, line_spread, near_duplicates,
+                            nearest_vectors, packing, page_text, repeated_passages, sharding)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, name string"
 rng = random.Random(5)
@@ -165,6 +165,23 @@ def test_benchmark_passages_are_found_where_they_stand(spark, docs, no_docs):
     assert decontamination.benchmark_matches(no_docs, items).count() == 0
 
 
+def test_benchmark_items_cut_at_one_end_are_found():
+    draw, far = random.Random(1), 0
+    for _ in range(3000):
+        item = [f"w{draw.randrange(10**9)}" for _ in range(64)]
+        index = decontamination.ItemIndex([7], [" ".join(item)])
+        words = index_words(item[12:])
+        if (int(index.hashes[0]) ^ int(decontamination.simhash(words))).bit_count() > 15:
+            far += 1
+            assert [m[0] for m in index.matches(words)] == [7]
+    assert far
+
+
+def index_words(words: list[str]) -> np.ndarray:
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    return bytewise.word_hashes(data, np.array([0, len(data)]), bytewise.ALPHANUMERIC)[0]
+
+
 def test_license_templates(spark, no_docs):
     texts = ["GNU General Public License, version 3", "Apache License 2.0; the Apache-License", "a CC BY-NC 4.0 b", None, "GNU General"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
