@@ -229,5 +229,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, held_starts:
 
 
 def documents_without_repeats(spark, folder: str) -> DataFrame:
-    """What remains of all ``documents`` without repeated passages of 400 bytes, as counts and a checksum."""
-    return remove_repeated_passages(read(spark, folder, "documents")).drop("kept")
+    """All ``documents`` without repeated passages of 400 bytes: counts, a checksum and the text that remains.
+
+    Passages end at any byte, so a cut may split a character; in ``text`` its
+    rest shows as the replacement character.
+    """
+    cleaned = remove_repeated_passages(read(spark, folder, "documents"))
+    return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
