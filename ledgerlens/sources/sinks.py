@@ -18,7 +18,6 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -78,26 +77,22 @@ def _file_system(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` (any Hadoop file system) holds a written table."""
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose write has ended; none if ``path`` does not exist."""
     fs, p = _file_system(spark, path)
-    return bool(fs.exists(p))
-
-
-def replace_partitions(spark: SparkSession, merged: Callable[[], DataFrame], schema: str, table: str,
-                       staging: str, partition_by: list[str]) -> None:
-    """Replaces the partitions of ``table`` that ``merged()`` holds, so that a replay loses nothing.
-
-    The rows are first written in full to ``staging``, then swapped in, and
-    the staging copy is removed.  If a run ends during the swap, the replay of
-    its batch finds the finished copy and swaps it in again, instead of
-    merging into a table that lacks partitions.  No rows leave the table as
-    it is.
-    """
-    if not table_exists(spark, f"{staging}/_SUCCESS"):
-        merged().hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    (spark.read.schema(schema).parquet(staging).hint("rebalance", *partition_by)
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(table))
-    fs, p = _file_system(spark, f"{staging}/_SUCCESS")
-    fs.delete(p, False)
-    fs.delete(p.getParent(), True)
+    if not fs.exists(p):
+        return []
+    folders = [status.getPath() for status in fs.listStatus(p) if status.isDirectory()]
+    return sorted(f.getName() for f in folders if fs.exists(_file_system(spark, f"{path}/{f.getName()}/_SUCCESS")[1]))
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``."""
+    fs, p = _file_system(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller has written in this run."""
+    fs, p = _file_system(spark, path)
+    fs.delete(p, True)

@@ -1,82 +1,99 @@
 """Anomaly table kept current while ledger lines stream in.
 
-After each micro-batch is merged into the current-lines state (see
-``ledger_upsert``), every subsidiary the batch touched has all its anomaly
-rows recomputed from all its lines received so far (whole-history means
-included) and replaced; other subsidiaries keep theirs.  Rules never look
-across subsidiaries, so recomputing a subsidiary needs only its own lines.
-
-The anomaly table is partitioned by a hash bucket of the subsidiary; a
-batch rewrites only the buckets of the subsidiaries it touched (rows of
-untouched subsidiaries in those buckets are carried over unchanged).  A
-replayed batch recomputes the same rows, so restarts add no duplicates.
+Every rule reads monthly sums per account and customer.  These sums are kept:
+each batch adds what its lines changed (the new versions less the ones before,
+see ``ledger_upsert``), so no ledger line of an earlier batch is read again.
+Every subsidiary that the batch touched then has its anomalies recomputed from
+its sums, whole-history means included; other subsidiaries keep theirs.  Rules
+never look across subsidiaries.
+
+Sums are exact decimals, so they are the same for any order and size of
+batches.  So are the means: they are taken over the months of the kept sums.
+
+Both tables grow by one folder per batch (see ``change_table``), and a replayed
+batch writes its folders again.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULTS, Thresholds
-from ledgerlens.operators import anomalies
-from ledgerlens.sources import sinks
-from ledgerlens.streaming.ledger_upsert import current_from_state, read_state, run_ledger_upsert
+from ledgerlens.operators import accounting, anomalies
+from ledgerlens.sources import ledger
+from ledgerlens.streaming.change_table import ChangeTable
+from ledgerlens.streaming.ledger_upsert import run_ledger_upsert
 
-SUBSIDIARY_BUCKETS = 64
-TABLE_SCHEMA = anomalies.ANOMALY_SCHEMA + ", bucket int, placeholder boolean"
-ANOMALY_TYPES = [tuple(f.strip().split(" ")) for f in anomalies.ANOMALY_SCHEMA.split(",")]
+SUM_KEY = ["subsidiary", "statement", "account_code", "account_name", "customer", "period"]
+SUM_SCHEMA = ("subsidiary string, statement string, account_code string, account_name string, customer string, "
+              "period date, amount decimal(28,2), lines bigint")
+ANOMALY_CHANGES = anomalies.ANOMALY_SCHEMA + ", batch bigint"
 
 
-def _bucket():
-    return F.pmod(F.xxhash64(F.col("subsidiary")), F.lit(SUBSIDIARY_BUCKETS)).cast("int")
+def ledger_sums(spark: SparkSession, path: str) -> ChangeTable:
+    """Live amounts and numbers of lines per subsidiary, statement, account, name, customer and month."""
+    def added(changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*SUM_KEY).agg(
+            F.sum("amount").cast("decimal(28,2)").alias("amount"), F.sum("lines").alias("lines")).filter("lines > 0")
 
+    return ChangeTable(spark, path, SUM_SCHEMA, added)
 
-def refresh_subsidiaries(spark: SparkSession, state_path: str, touched: DataFrame, rules: DataFrame,
-                         table: str, staging: str, th: Thresholds = DEFAULTS) -> None:
-    """Recompute and replace the anomaly rows of the ``touched`` subsidiaries."""
-    from ledgerlens.plans.ledger_jobs import anomalies_from_current
-    current = current_from_state(read_state(spark, state_path)).join(touched, "subsidiary", "left_semi")
-    fresh = anomalies_from_current(current, rules, th).withColumn("bucket", _bucket())
-    buckets = touched.select(_bucket().alias("bucket")).distinct()
-    cols = [*anomalies.ANOMALY_COLUMNS, "bucket", "placeholder"]
-    fresh = fresh.withColumn("placeholder", F.lit(False))
-    # One placeholder row per touched bucket makes sure the bucket is
-    # rewritten even when none of its anomalies remain; readers drop it.
-    marks = buckets.select(*[F.lit(None).cast(t).alias(c) for c, t in ANOMALY_TYPES],
-                           "bucket", F.lit(True).alias("placeholder"))
-
-    def merged() -> DataFrame:
-        out = fresh.select(*cols).unionByName(marks.select(*cols))
-        if not sinks.table_exists(spark, table):
-            return out
-        kept = (spark.read.schema(TABLE_SCHEMA).parquet(table).join(buckets, "bucket", "left_semi")
-                     .filter(~F.col("placeholder"))
-                     .join(touched, "subsidiary", "left_anti"))
-        return kept.select(*cols).unionByName(out)
-
-    sinks.replace_partitions(spark, merged, TABLE_SCHEMA, table, staging, ["bucket"])
-
-
-def read_anomalies(spark: SparkSession, table: str) -> DataFrame:
+
+def differences(changes: DataFrame) -> DataFrame:
+    """What changed lines add to the kept sums: their new versions count, the ones before are taken off."""
+    def counted(versions: DataFrame, sign: int) -> DataFrame:
+        amount: Column = F.coalesce("amount", F.lit(0)).cast("decimal(28,2)") * sign
+        return ledger.live(versions).select(*SUM_KEY, amount.alias("amount"), F.lit(sign).alias("lines"))
+
+    both = counted(changes, 1).unionByName(counted(changes.filter("before is not null").select("before.*"), -1))
+    return both.groupBy(*SUM_KEY).agg(F.sum("amount").cast("decimal(28,2)").alias("amount"),
+                                      F.sum("lines").alias("lines")).filter("lines <> 0 or amount <> 0")
+
+
+def anomaly_table(spark: SparkSession, path: str) -> ChangeTable:
+    """Anomalies of every subsidiary from the last batch that touched it; one row without a rule marks each touch."""
+    def last(changes: DataFrame) -> DataFrame:
+        touched = changes.groupBy("subsidiary").agg(F.max("batch").alias("batch"))
+        return changes.join(touched, ["subsidiary", "batch"]).select(changes.columns)
+
+    return ChangeTable(spark, path, ANOMALY_CHANGES, last)
+
+
+def read_anomalies(spark: SparkSession, path: str) -> DataFrame:
     """The anomaly table kept by the refresh stream."""
-    return (spark.read.schema(TABLE_SCHEMA).parquet(table).filter(~F.col("placeholder"))
-                 .select(*anomalies.ANOMALY_COLUMNS))
+    return anomaly_table(spark, path).table().filter("rule_source is not null").select(*anomalies.ANOMALY_COLUMNS)
+
+
+def read_ratio_stats(spark: SparkSession, path: str) -> DataFrame:
+    """Historical cost ratios of every subsidiary, from the kept sums under ``path``."""
+    return accounting.historical_ratio_stats(accounting.entity_month(ledger_sums(spark, path).table()))
 
 
 def run_anomaly_refresh(spark: SparkSession, source: str, rules: DataFrame, workdir: str,
                         max_files_per_trigger: int | None = None,
                         th: Thresholds = DEFAULTS) -> str:
-    """Stream ledger lines from ``source`` and keep the anomaly table current."""
-    table = os.path.join(workdir, "anomalies")
-    state = os.path.join(workdir, "lines", "state")
+    """Stream ledger lines from ``source`` and keep the anomaly table current; returns its path.
 
-    def after_merge(sp: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        touched = rows.filter("subsidiary is not null").select("subsidiary").distinct()
-        refresh_subsidiaries(sp, state, touched, rules, table,
-                             os.path.join(workdir, "staging", f"batch={batch_id}"), th)
+    The lines lie beside it in ``lines``, and the sums in ``sums``.
+    """
+    from ledgerlens.plans.ledger_jobs import anomalies_from_current
+    sums = ledger_sums(spark, os.path.join(workdir, "sums"))
+    table = anomaly_table(spark, os.path.join(workdir, "anomalies"))
+
+    def after_merge(changes: DataFrame, batch_id: int) -> None:
+        sums.write(differences(changes), batch_id)
+        # A line may have moved from one subsidiary to another.
+        touched = (changes.select("subsidiary").union(changes.select("before.subsidiary"))
+                   .filter("subsidiary is not null").distinct())
+        current = sums.table(before=batch_id + 1).join(touched, "subsidiary", "left_semi")
+        marks = touched.select(*(F.col("subsidiary") if c == "subsidiary" else F.lit(None).alias(c)
+                                 for c in anomalies.ANOMALY_COLUMNS))
+        found = anomalies_from_current(current, rules, th).select(*anomalies.ANOMALY_COLUMNS).unionByName(marks)
+        table.write(found.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
 
     run_ledger_upsert(spark, source, os.path.join(workdir, "lines"),
                       max_files_per_trigger=max_files_per_trigger, on_batch=after_merge)
-    return table
+    return table.path

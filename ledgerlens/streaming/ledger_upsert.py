@@ -1,22 +1,19 @@
 """Current-lines table kept up to date from the ledger extract read as a stream.
 
-Each micro-batch is merged into a state table by ``line_id``: the state
-keeps, per line, its version with the greatest ``loaded_at`` *including
-voids and invalid versions* (they are tombstones, so an older version arriving
-later cannot bring a line back).  The table of current lines is the state
-without tombstones.
-
-Storage: the state is a Parquet table partitioned by a hash bucket of
-``line_id``.  A batch rewrites only the buckets it touches (dynamic partition
-overwrite), so a batch costs in proportion to its own size and the buckets
-it lands in, not to the whole table.  The merged buckets are first written
-to a staging folder (a lineage cut) and then swapped in, so the table is
-never read and overwritten by the same job.
+The state keeps, per line, its version with the greatest ``loaded_at``
+*including voids and invalid versions* (they are tombstones, so an older version
+arriving later cannot bring a line back).  The table of current lines is the
+state without tombstones.
+
+Storage: each batch writes one folder with the lines that it changed (see
+``change_table``), so it writes about its own size, however large the ledger
+is.  Every changed line carries the version it had before.  What is summed up
+from the ledger can thus be corrected by differences, without another look at
+the lines of earlier batches (see ``anomaly_refresh``).
 
 Restarts: the stream's checkpoint records which input files were taken and
-which batches committed.  A batch replayed after a failure merges the same
-rows again; the merge (latest version wins, copies identical) is idempotent,
-so replays change nothing.
+which batches committed.  A batch replayed after a failure compares its rows
+with the state before it and writes the same folder again.
 """
 
 from __future__ import annotations
@@ -27,14 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import blank_to_null, strip_ws
-from ledgerlens.sources import ledger, sinks
+from ledgerlens.sources import ledger
 from ledgerlens.sources.tables import LEDGER_LINES_SCHEMA
+from ledgerlens.streaming.change_table import ChangeTable
 
-STATE_BUCKETS = 64
-STATE_COLUMNS = ("line_id", "subsidiary", "statement", "account_code", "account_name",
-                 "customer", "period", "amount", "loaded_at", "is_void")
+VERSION = ("subsidiary", "statement", "account_code", "account_name", "customer", "period", "amount",
+           "loaded_at", "is_void")
+STATE_COLUMNS = ("line_id", *VERSION)
 CURRENT_COLUMNS = list(STATE_COLUMNS[:-1])
-STATE_SCHEMA = LEDGER_LINES_SCHEMA.replace(", memo string", ", bucket int")
+STATE_SCHEMA = LEDGER_LINES_SCHEMA.replace(", memo string", "")
+CHANGE_SCHEMA = STATE_SCHEMA + f", before struct<{STATE_SCHEMA.partition(', ')[2]}>"
 
 
 def normalise_batch(batch: DataFrame) -> DataFrame:
@@ -60,57 +59,61 @@ def stream_parquet(spark: SparkSession, reader, path: str) -> DataFrame:
     return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
-def _bucket(col: str = "line_id", buckets: int = STATE_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
+def line_state(spark: SparkSession, path: str) -> ChangeTable:
+    """The newest version of every line met so far, valid or not, voids included."""
+    def newest(changes: DataFrame) -> DataFrame:
+        versions = ledger.latest_versions(changes, VERSION)
+        return versions.withColumn("before", F.lit(None).cast(changes.schema["before"].dataType))
 
-def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str, staging_path: str) -> DataFrame:
-    """Merge one batch of delivered rows into the state table; returns the batch's rows."""
-    rows = normalise_batch(batch).withColumn("bucket", _bucket())
+    return ChangeTable(spark, path, CHANGE_SCHEMA, newest)
 
-    def merged() -> DataFrame:
-        both = rows.select(*STATE_COLUMNS, "bucket")
-        if sinks.table_exists(spark, state_path):
-            old = read_state(spark, state_path).join(rows.select("bucket").distinct(), "bucket", "left_semi")
-            both = old.select(*STATE_COLUMNS, "bucket").unionByName(both)
-        return ledger.latest_versions(both, STATE_COLUMNS[1:]).withColumn("bucket", _bucket())
 
-    sinks.replace_partitions(spark, merged, STATE_SCHEMA, state_path, staging_path, ["bucket"])
-    return rows
+def merge_batch(batch: DataFrame, state: ChangeTable, batch_id: int) -> None:
+    """Writes the lines of which the batch has a newer version than the state before it."""
+    rows = normalise_batch(batch)
+    known = state.changes(before=batch_id).join(rows.select("line_id").distinct(), "line_id", "left_semi")
+    both = known.select(*STATE_COLUMNS, F.lit(True).alias("known")).unionByName(
+        rows.select(*STATE_COLUMNS, F.lit(False).alias("known")))
+    version = F.struct(*VERSION)
+    found = both.groupBy("line_id").agg(
+        F.max_by(version, "loaded_at").alias("v"),
+        F.max_by(F.when(F.col("known"), version), F.when(F.col("known"), F.col("loaded_at"))).alias("before"))
+    newer = F.col("before").isNull() | (F.col("v.loaded_at") > F.col("before.loaded_at"))
+    state.write(found.filter(newer).select("line_id", "v.*", "before"), batch_id)
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of every line met so far, valid or not, voids included."""
-    return spark.read.schema(STATE_SCHEMA).parquet(path)
+    """Rows of the state under ``path``."""
+    return line_state(spark, path).table().select(*STATE_COLUMNS)
 
 
 def current_from_state(state: DataFrame) -> DataFrame:
-    return ledger.live(state.select(*STATE_COLUMNS)).select(*CURRENT_COLUMNS)
+    return ledger.live(state).select(*CURRENT_COLUMNS)
 
 
 def run_ledger_upsert(spark: SparkSession, source: str, workdir: str,
                       max_files_per_trigger: int | None = None, on_batch=None) -> str:
     """Run the upsert stream over ``source`` until all present files are taken.
 
-    ``workdir`` holds the state table, staging and the stream checkpoint; a
-    later call with the same ``workdir`` continues where the last one
-    stopped.  ``on_batch(spark, batch_rows, batch_id)`` runs after each merge.
-    Returns the state table path.
+    ``workdir`` holds the state and the stream checkpoint; a later call with
+    the same ``workdir`` continues where the last one stopped.
+    ``on_batch(changes, batch_id)`` runs after each merge with the lines that
+    the batch changed.  Returns the path of the state.
     """
-    state = os.path.join(workdir, "state")
+    path = os.path.join(workdir, "state")
+    state = line_state(spark, path)
     reader = spark.readStream.schema(LEDGER_LINES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = stream_parquet(spark, reader, source)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        staging = os.path.join(workdir, "staging", f"batch={batch_id}")
-        rows = merge_batch(spark, batch, state, staging)
+        merge_batch(batch, state, batch_id)
         if on_batch is not None:
-            on_batch(spark, rows, batch_id)
+            on_batch(state.batch(batch_id), batch_id)
 
     q = (stream.writeStream.foreachBatch(each)
                .option("checkpointLocation", os.path.join(workdir, "checkpoint"))
                .trigger(availableNow=True).start())
     q.awaitTermination()
-    return state
+    return path

@@ -7,9 +7,8 @@ rows of the workbook with the greatest (received_at, source_file) among all
 workbooks that delivered that slice so far: a later submission restates the
 slices it carries and leaves the others alone.
 
-Storage: the table is partitioned by statement and a hash bucket of the
-subsidiary; a batch rewrites only the buckets of the subsidiaries it
-touched.  Problem sheets (see ``ingest_issues``) are appended to an issues
+Storage: a batch writes the values of its own workbooks, and readers pick the
+latest workbook of each slice (see ``change_table``).  Problem sheets (see ``ingest_issues``) are appended to an issues
 table per batch and never stop the stream.  Processed input rows are copied
 to an archive table per batch; input files are never moved or deleted (the
 stream checkpoint already guarantees each file is taken once).
@@ -23,15 +22,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.sheet_clean import StatementSheets
-from ledgerlens.sources import sinks
 from ledgerlens.sources.tables import SHEET_ROWS_SCHEMA
+from ledgerlens.streaming.change_table import ChangeTable
 from ledgerlens.streaming.ledger_upsert import stream_parquet
 
-SUBSIDIARY_BUCKETS = 64
 TABLE_COLUMNS = ["subsidiary", "statement", "account_code", "account_name", "period", "amount",
                  "source_file", "received_at"]
 TABLE_SCHEMA = ("subsidiary string, statement string, account_code string, account_name string, period date, "
-                "amount double, source_file string, received_at timestamp, bucket int")
+                "amount double, source_file string, received_at timestamp")
 SLICE = ["subsidiary", "statement", "period"]
 
 
@@ -55,32 +53,22 @@ def latest_slices(rows: DataFrame) -> DataFrame:
                 .dropDuplicates(SLICE + ["account_code"]))
 
 
-def _bucket():
-    return F.pmod(F.xxhash64(F.col("subsidiary")), F.lit(SUBSIDIARY_BUCKETS)).cast("int")
+def statement_table(spark: SparkSession, path: str) -> ChangeTable:
+    """Account values of the latest workbook of every slice."""
+    return ChangeTable(spark, path, TABLE_SCHEMA, latest_slices)
 
 
-def merge_workbooks(spark: SparkSession, batch: DataFrame, workdir: str, batch_id: int) -> None:
+def merge_workbooks(batch: DataFrame, table: ChangeTable, workdir: str, batch_id: int) -> None:
     totals, issues = workbook_totals(batch)
     (issues.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
            .parquet(os.path.join(workdir, "issues", f"batch={batch_id}")))
-    table = os.path.join(workdir, "statements")
-    new = totals.select(*TABLE_COLUMNS).withColumn("bucket", _bucket())
-
-    def merged() -> DataFrame:
-        if not sinks.table_exists(spark, table):
-            return latest_slices(new)
-        touched = new.select("statement", "bucket").distinct()
-        old = read_statements(spark, table).join(touched, ["statement", "bucket"], "left_semi")
-        return latest_slices(old.select(*TABLE_COLUMNS, "bucket").unionByName(new))
-
-    sinks.replace_partitions(spark, merged, TABLE_SCHEMA, table,
-                             os.path.join(workdir, "staging", f"batch={batch_id}"), ["statement", "bucket"])
+    table.write(totals.select(*TABLE_COLUMNS), batch_id)
     batch.write.mode("overwrite").parquet(os.path.join(workdir, "archive", f"batch={batch_id}"))
 
 
-def read_statements(spark: SparkSession, table: str) -> DataFrame:
+def read_statements(spark: SparkSession, path: str) -> DataFrame:
     """The statement table kept by the ingest stream; also when no workbook was usable yet."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table)
+    return statement_table(spark, path).table()
 
 
 def run_statement_ingest(spark: SparkSession, source: str, workdir: str,
@@ -90,9 +78,10 @@ def run_statement_ingest(spark: SparkSession, source: str, workdir: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = stream_parquet(spark, reader, source)
+    table = statement_table(spark, os.path.join(workdir, "statements"))
     q = (stream.writeStream
-               .foreachBatch(lambda b, i: merge_workbooks(spark, b, workdir, i))
+               .foreachBatch(lambda b, i: merge_workbooks(b, table, workdir, i))
                .option("checkpointLocation", os.path.join(workdir, "checkpoint"))
                .trigger(availableNow=True).start())
     q.awaitTermination()
-    return os.path.join(workdir, "statements")
+    return table.path

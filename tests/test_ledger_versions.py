@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from ledgerlens.sources import ledger, sinks
+from ledgerlens.sources import ledger
 from ledgerlens.sources.tables import LEDGER_LINES_SCHEMA, SHEET_ROWS_SCHEMA
 from ledgerlens.streaming import ledger_upsert, statement_ingest
 
@@ -61,26 +61,18 @@ def test_batches_of_bad_lines_only_do_not_stop_the_stream(spark, tmp_path, order
         state = ledger_upsert.run_ledger_upsert(spark, drops, work)
         ledger_upsert.current_from_state(ledger_upsert.read_state(spark, state)).count()
     assert live_lines(ledger_upsert.current_from_state(ledger_upsert.read_state(spark, state))) == LIVE
-    assert not os.listdir(f"{work}/staging")
-
-
-def test_a_batch_interrupted_during_the_swap_loses_nothing(spark, tmp_path, monkeypatch):
-    state, staging = str(tmp_path / "state"), str(tmp_path / "staging")
-    ledger_upsert.merge_batch(spark, frame(spark, ROWS[:4]), state, staging + "-0")
-    # The second batch ends after its copy is finished, with a part of the table already taken away.
-    file_system = sinks._file_system
-    monkeypatch.setattr(sinks, "_file_system", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped"))
-                        if os.path.exists(f"{staging}-1/_SUCCESS") else file_system(*_))
-    with pytest.raises(RuntimeError):
-        ledger_upsert.merge_batch(spark, frame(spark, ROWS[4:]), state, staging + "-1")
-    monkeypatch.undo()
-    for folder in os.listdir(state):
-        if folder.startswith("bucket="):
-            touched = os.path.exists(f"{staging}-1/{folder}")
-            if touched:
-                os.rename(f"{state}/{folder}", str(tmp_path / f"lost-{folder}"))
-    ledger_upsert.merge_batch(spark, frame(spark, ROWS[4:]), state, staging + "-1")
-    assert live_lines(ledger_upsert.current_from_state(ledger_upsert.read_state(spark, state))) == LIVE
+
+
+def test_a_replayed_batch_changes_nothing(spark, tmp_path):
+    path = str(tmp_path / "state")
+    state = ledger_upsert.line_state(spark, path)
+    for batch_id, rows in enumerate([ROWS[:1], ROWS[1:4], ROWS[4:]]):
+        ledger_upsert.merge_batch(frame(spark, rows), state, batch_id)
+    os.remove(f"{path}/batch-{2:09d}/_SUCCESS")  # the run ended before the batch was written in full
+    for _ in range(2):
+        again = ledger_upsert.line_state(spark, path)
+        ledger_upsert.merge_batch(frame(spark, ROWS[4:]), again, 2)
+        assert live_lines(ledger_upsert.current_from_state(ledger_upsert.read_state(spark, path))) == LIVE
 
 
 def test_workbooks_without_header_are_recorded_and_the_next_batch_is_taken(spark, tmp_path):
