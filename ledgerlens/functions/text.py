@@ -49,7 +49,7 @@ def _nz(c: Column) -> Column:
 
 def _month_of(word: Column) -> Column:
     """Month number 1..12 of an English abbreviation in lower case, else null."""
-    return F.create_map(*[F.lit(x) for k, m in enumerate(MONTHS, 1) for x in (m, k)])[word]
+    return F.nullif(F.array_position(F.split(F.lit(" ".join(MONTHS)), " "), word), F.lit(0)).cast("int")
 
 
 def _year_of(word: Column) -> Column:
@@ -80,8 +80,8 @@ def _only(text: Column, allowed: str) -> Column:
     return F.translate(text, allowed, "") == ""
 
 
-def _parse_labels(df: DataFrame, label_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: the first day of the month the text in ``label_col`` names.
+def period_of(label: Column) -> Column:
+    """First day of the month that a label text names.
 
     Accepts 'Jan-2024', 'Jan-24', 'JAN.2024', 'Jan 2024', 'As of Jan-24',
     'tính đến 02/2025', '02/2025', '2025-02' and texts holding a 19xx/20xx
@@ -91,9 +91,17 @@ def _parse_labels(df: DataFrame, label_col: str, out_col: str) -> DataFrame:
     A label is cut into words and separators; each place is then looked at as
     month and year, in the order above, and the first that reads wins.
     """
-    pieces = F.col("__pieces")
-    staged = df.withColumn("__pieces", _pieces(_without_as_of(F.col(label_col), (AS_OF, *AS_OF_VIETNAMESE))))
+    pieces = _pieces(_without_as_of(label, (AS_OF, *AS_OF_VIETNAMESE)))
+    # As elements of an array, the pieces and the month found are worked out once, however often they are used.
+    found = F.transform(F.array(pieces), _months_of)
+    # A year below 1000 would not print as a 4-digit year, so it is no period.
+    dates = F.transform(found, lambda months: F.when(months >= 12000, F.make_date(
+        F.floor(months / 12).cast("int"), months % 12 + 1, F.lit(1))))
+    return F.get(dates, F.lit(0))
+
 
+def _months_of(pieces: Column) -> Column:
+    """Months since year 0 of the first place in a label's pieces that reads as month and year."""
     def first_month(read) -> Column:
         places = F.transform(pieces, lambda word, i: read(word, F.get(pieces, i + 1), F.get(pieces, i + 2)))
         return F.get(F.filter(places, lambda months: months.isNotNull()), F.lit(0))
@@ -118,13 +126,8 @@ def _parse_labels(df: DataFrame, label_col: str, out_col: str) -> DataFrame:
         return F.when(between.isin(".", "/", "-"), numbered(after, word))
 
     year_anywhere = _nz(F.regexp_extract(F.concat_ws("", pieces), "(19|20)[0-9][0-9]", 0)).cast("int")
-    found = F.coalesce(first_month(named), first_month(month_first), first_month(year_first),
-                       first_month(lambda word, *_: months(year_anywhere, _month_of(word))))
-    # A year below 1000 would not print as a 4-digit year, so it is no period.
-    return (staged.withColumn("__found", found)
-            .withColumn(out_col, F.when(F.col("__found") >= 12000, F.make_date(
-                F.floor(F.col("__found") / 12).cast("int"), F.col("__found") % 12 + 1, F.lit(1))))
-            .drop("__pieces", "__found"))
+    return F.coalesce(first_month(named), first_month(month_first), first_month(year_first),
+                      first_month(lambda word, *_: months(year_anywhere, _month_of(word))))
 
 
 def with_period(df: DataFrame, label_col: str, out_col: str = "period") -> DataFrame:
@@ -138,7 +141,7 @@ def with_period(df: DataFrame, label_col: str, out_col: str = "period") -> DataF
     # Ending the dictionary with an aggregate on its key (already partitioned
     # by it, so no extra shuffle) keeps filters on the parsed month above the
     # parser: the optimizer cannot push them into the label expressions.
-    parsed = (_parse_labels(labels, "__label", out_col)
+    parsed = (labels.withColumn(out_col, period_of(F.col("__label")))
               .groupBy("__label").agg(F.first(out_col).alias(out_col)))
     return df.join(parsed, df[label_col] == parsed["__label"], "left").drop("__label")
 

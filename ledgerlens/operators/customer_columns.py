@@ -56,6 +56,5 @@ def customer_column_variance(rows: DataFrame, th: Thresholds = DEFAULTS) -> Data
     # Every row has every month of its sheet, so no month of a customer is missing.
     revenue = values.groupBy("source_file", "customer_column", "customer", F.col("m.period").alias("period")).agg(
         F.sum(T.parse_amount_lenient(F.get("cells", F.col("m.col_pos")))).alias("amount"))
-    a2 = rows.groupBy(*SHEET).agg(F.max(F.when(F.col("row_idx") == 1, F.get("cells", F.lit(0)))).alias("a2"))
-    named = revenue.join(subsidiary_names(a2), "source_file")
+    named = revenue.join(subsidiary_names(rows), "source_file")
     return customer_swings(named, th, ["source_file", "subsidiary", "customer_column", "customer"])

@@ -51,6 +51,14 @@ def customer_series_changes(current: DataFrame) -> DataFrame:
                      F.nullif(F.col("prev").cast("double"), F.lit(0.0))).alias("pct"))
 
 
+def is_swing(changes: DataFrame, th: Thresholds = DEFAULTS):
+    """Whether a customer's change beats the percent threshold or materiality."""
+    mat = threshold(changes, "materiality_vnd", th)
+    pct_t = threshold(changes, "revenue_opex_pct_threshold", th)
+    return ((F.col("pct").isNotNull() & (F.abs(F.col("pct")) > pct_t))
+            | (F.abs(F.col("delta_dec").cast("double")) >= mat))
+
+
 def customer_revenue_variance(current: DataFrame, th: Thresholds = DEFAULTS,
                               thresholds: DataFrame | None = None) -> DataFrame:
     """Customer months whose change beats the percent threshold or materiality.
@@ -60,10 +68,7 @@ def customer_revenue_variance(current: DataFrame, th: Thresholds = DEFAULTS,
     ch = customer_series_changes(current)
     if thresholds is not None:
         ch = ch.join(thresholds, "subsidiary", "left")
-    mat = threshold(ch, "materiality_vnd", th)
-    pct_t = threshold(ch, "revenue_opex_pct_threshold", th)
-    flagged = ch.filter((F.col("pct").isNotNull() & (F.abs(F.col("pct")) > pct_t))
-                        | (F.abs(F.col("delta_dec").cast("double")) >= mat))
+    flagged = ch.filter(is_swing(ch, th))
     return flagged.select(
         "subsidiary", "customer", "period", "prev_value", "cur_value",
         F.round(F.col("pct") * 100, 2).alias("pct_change"),

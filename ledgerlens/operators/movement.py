@@ -82,19 +82,23 @@ def pl_movement(mom: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
                           F.lit(STATUS_REVIEW).alias("status"))
 
 
+def movement_trigger(mom: DataFrame, th: Thresholds = DEFAULTS):
+    """Trigger text of a row of either statement, or null when not flagged."""
+    mat = threshold(mom, "materiality_vnd", th)
+    bs_t = threshold(mom, "bs_pct_threshold", th)
+    bs_flag = ((F.abs(F.col("delta")) >= mat) & F.col("pct").isNotNull()
+               & (F.abs(F.col("pct")) > bs_t))
+    return (F.when(F.col("statement") == "BS", F.when(bs_flag, F.lit(TRIGGER_BS)))
+             .otherwise(pl_trigger(mom, th)))
+
+
 def movement_findings(mom: DataFrame, th: Thresholds = DEFAULTS) -> DataFrame:
     """Balance-sheet and profit-and-loss movement findings in one pass over ``mom``.
 
     Same rows as ``bs_movement`` and ``pl_movement`` together, plus the
     ``statement`` column to tell them apart.
     """
-    mat = threshold(mom, "materiality_vnd", th)
-    bs_t = threshold(mom, "bs_pct_threshold", th)
-    bs_flag = ((F.abs(F.col("delta")) >= mat) & F.col("pct").isNotNull()
-               & (F.abs(F.col("pct")) > bs_t))
-    trig = (F.when(F.col("statement") == "BS", F.when(bs_flag, F.lit(TRIGGER_BS)))
-             .otherwise(pl_trigger(mom, th)))
-    flagged = mom.withColumn("trigger", trig).filter(F.col("trigger").isNotNull())
+    flagged = mom.withColumn("trigger", movement_trigger(mom, th)).filter(F.col("trigger").isNotNull())
     return flagged.select("subsidiary", "statement", "account_code", "period",
                           _pct_change().alias("pct_change"), _abs_change().alias("abs_change"),
                           "trigger",

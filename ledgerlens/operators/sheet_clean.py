@@ -8,21 +8,20 @@ rows ('Total - 5111 - Sales') and uncoded total rows.
 
 Plan
 ----
-* Per-sheet metadata (header row, descriptor position, month columns) is
-  derived from at most the top 40 rows plus the label row of each sheet and
-  is one small row per sheet.  It is joined back to the body rows; adaptive
-  execution broadcasts it while it is small and shuffles it otherwise.
-* The fill-down of account code and name is a window partitioned by
-  (source_file, sheet) and ordered by row index: it needs sheet order, and a
-  sheet is bounded by its file format (at most about a million rows), so the
-  largest window partition is bounded whatever the number of workbooks.
+* Cleaning is one pass: after copies of rows are dropped, header row, month
+  columns and the fill-down of account code and name are windows over one
+  partitioning by sheet.  A sheet is bounded by its file format (at most about
+  a million rows), so the largest window partition is bounded whatever the
+  number of workbooks.  Month labels are parsed on one row of each sheet.
 * Rows become long (one per row and month) with one ``explode`` over the
   sheet's month columns; totals per account and month are one aggregation.
+* Jobs that only describe sheets (header row, month columns, issues) aggregate
+  the top rows of each sheet instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import text as T
@@ -93,15 +92,15 @@ def sheet_period_columns(header: DataFrame) -> DataFrame:
         *SHEET, "col_pos", "label", "period")
 
 
-def subsidiary_names(meta: DataFrame) -> DataFrame:
+def subsidiary_names(raw: DataFrame) -> DataFrame:
     """Subsidiary of every workbook: text after the last ':' of cell A2 of its
     BS sheet, else of its PL sheet; otherwise the file name up to its first
     '.', then up to its first '_'."""
-    a2 = F.col("a2")
+    a2 = F.when(F.col("row_idx") == 1, F.get("cells", F.lit(0)))
     after = T.strip_ws(F.substring_index(a2, ":", -1))
     cand = F.when(F.col("sheet").isin(BS_SHEET, PL_SHEET) & a2.contains(":") & (after != ""), after)
     order = F.when(F.col("sheet") == BS_SHEET, 0).otherwise(1)
-    per_file = meta.groupBy("source_file").agg(
+    per_file = raw.groupBy("source_file").agg(
         F.min_by(cand, F.when(cand.isNotNull(), order)).alias("cell_name"))
     base = F.element_at(F.split(F.col("source_file"), r"[/\\]"), -1)
     stem = F.substring_index(F.substring_index(base, ".", 1), "_", 1)
@@ -126,12 +125,47 @@ def ingest_issues(header: DataFrame) -> DataFrame:
     return missing.unionByName(no_header).unionByName(no_periods).unionByName(dup)
 
 
-def clean_rows(rows: DataFrame, header: DataFrame, periods: DataFrame) -> DataFrame:
+def _month_columns(desc_pos: Column, header_cells: Column, label_cells: Column) -> Column:
+    """(period, col_pos) of every column whose label is a month, the leftmost of equal months first."""
+    def labelled(pos: Column) -> Column:
+        lbl = F.get(label_cells, pos)
+        label = F.when(T.is_period_cell(lbl), lbl).otherwise(F.get(header_cells, pos))
+        return F.struct(T.period_of(label).alias("period"), pos.alias("col_pos"))
+
+    width = F.greatest(F.coalesce(F.size(header_cells), F.lit(0)), F.coalesce(F.size(label_cells), F.lit(0)))
+    places = F.when(width > 0, F.sequence(F.lit(0), width - 1)).otherwise(F.array().cast("array<int>"))
+    return F.array_sort(F.filter(F.transform(F.filter(places, lambda pos: pos != desc_pos), labelled),
+                                 lambda column: column["period"].isNotNull()))
+
+
+def with_layout(rows: DataFrame) -> DataFrame:
+    """Rows below the label row of each sheet, with its ``desc_pos`` and month columns ``pcols``."""
+    sheet = Window.partitionBy(*SHEET).orderBy("row_idx")
+    whole = sheet.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    titled = (F.col("row_idx") < HEADER_SCAN_ROWS) & F.exists(
+        "cells", lambda c: F.coalesce(F.lower(F.trim(c)).contains("financial row"), F.lit(False)))
+    placed = rows.select(*SHEET, "row_idx", "cells", (F.row_number().over(sheet) == 1).alias("top"), F.coalesce(
+        F.min(F.when(titled, F.col("row_idx"))).over(whole), F.lit(0)).alias("header_row"))
+    below = F.col("row_idx") - F.col("header_row")
+    cells_at = lambda k: F.first(F.when(below == k, F.col("cells")), ignorenulls=True).over(whole)
+    # The top row of a sheet works out its layout; the others take it over.
+    placed = placed.select("*", F.when(F.col("top"), cells_at(0)).alias("header_cells"),
+                           F.when(F.col("top"), cells_at(1)).alias("label_cells"))
+    named = F.transform(F.coalesce("header_cells", F.array().cast("array<string>")), lambda c: F.lower(F.trim(c)))
+    placed = placed.withColumn("desc_pos", F.when(F.col("top"), F.greatest(
+        F.array_position(named, "financial row").cast("int") - 1, F.lit(0))))
+    placed = placed.withColumn("months", F.when(F.col("top"), _month_columns(
+        F.col("desc_pos"), F.col("header_cells"), F.col("label_cells"))))
+    leftmost = F.filter("months", lambda column, i: (i == 0) | (
+        F.get(F.col("months"), F.greatest(i - 1, F.lit(0)))["period"] != column["period"]))
+    layout = F.first(F.when(F.col("top"), F.struct("desc_pos", leftmost.alias("pcols"))), ignorenulls=True).over(whole)
+    return placed.select(*SHEET, "row_idx", "cells", below.alias("below"), layout.alias("layout")).filter(
+        "below > 1").select(*SHEET, "row_idx", "cells", "layout.*")
+
+
+def clean_rows(rows: DataFrame) -> DataFrame:
     """Long clean rows: one per kept body row and month column of its sheet."""
-    cols = (periods.groupBy(*SHEET)
-                   .agg(F.collect_list(F.struct("col_pos", "period")).alias("pcols")))
-    meta = header.select(*SHEET, "header_row", "desc_pos").join(cols, SHEET)
-    body = rows.join(meta, SHEET).filter(F.col("row_idx") > F.col("header_row") + 1)
+    body = with_layout(rows)
     desc = F.coalesce(F.get(F.col("cells"), F.col("desc_pos")), F.lit("nan"))
     d = body.select(*SHEET, "row_idx", "cells", "pcols", "desc_pos", desc.alias("descriptor"))
     code = T.descriptor_code(F.col("descriptor"))
@@ -158,8 +192,8 @@ def clean_rows(rows: DataFrame, header: DataFrame, periods: DataFrame) -> DataFr
         T.parse_amount(F.get(F.col("cells"), F.col("pc.col_pos"))).alias("amount"))
 
 
-def account_totals(clean: DataFrame, names: DataFrame) -> DataFrame:
-    """Value per workbook, statement, account and month.
+def sheet_totals(clean: DataFrame) -> DataFrame:
+    """Value per workbook, sheet, account and month.
 
     The sum of the account's coded total rows when it has any in the sheet
     (every kept row has every month, so "any in the sheet" and "any in the
@@ -170,11 +204,15 @@ def account_totals(clean: DataFrame, names: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("is_total"), F.col("amount"))).alias("tot"),
         F.sum("amount").alias("all"),
         F.min(F.when(F.col("had_own_code"), F.struct("row_idx", "account_name"))).alias("first"))
-    out = agg.join(names, "source_file", "left").select(
+    return agg.select(*SHEET, "account_code", F.coalesce(F.col("first.account_name"), F.lit("")).alias("account_name"),
+                      "period", F.coalesce("tot", "all").alias("amount"))
+
+
+def account_totals(clean: DataFrame, names: DataFrame) -> DataFrame:
+    """Value per workbook with its subsidiary, statement, account and month (see ``sheet_totals``)."""
+    return sheet_totals(clean).join(names, "source_file", "left").select(
         "source_file", "subsidiary", statement_of(F.col("sheet")).alias("statement"),
-        "account_code", F.coalesce(F.col("first.account_name"), F.lit("")).alias("account_name"),
-        "period", F.coalesce("tot", "all").alias("amount"))
-    return out
+        "account_code", "account_name", "period", "amount")
 
 
 def customer_revenue(clean: DataFrame, names: DataFrame) -> DataFrame:
@@ -218,14 +256,17 @@ class StatementSheets:
 
     def clean(self) -> DataFrame:
         if self._clean is None:
-            self._clean = self._keep(clean_rows(self.rows, self.header(), self.periods()))
+            self._clean = self._keep(clean_rows(self.rows))
         return self._clean
 
     def names(self) -> DataFrame:
         if self._names is None:
-            self._names = self._keep(subsidiary_names(self.header()))
+            self._names = self._keep(subsidiary_names(self.raw))
         return self._names
 
+    def sheet_totals(self) -> DataFrame:
+        return sheet_totals(self.clean())
+
     def totals(self) -> DataFrame:
         return account_totals(self.clean(), self.names())
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import DEFAULTS, Thresholds
 from ledgerlens.functions import accounts as acct
 from ledgerlens.functions.text import strip_ws
-from ledgerlens.operators import accounting, anomalies, correlation, customers, grid, movement, revenue
+from ledgerlens.operators import accounting, anomalies, correlation, customers, grid, movement, revenue, reviews
 from ledgerlens.session import materialize
 from ledgerlens.sources import ledger, settings, sinks, tables
 
@@ -320,6 +320,17 @@ def trigger_counts(spark: SparkSession, base: str) -> DataFrame:
     return anomalies.trigger_counts(ledger_anomalies(Ledger(spark, base, materialized=True)))
 
 
+def materiality_what_if(spark: SparkSession, base: str, candidates=reviews.CANDIDATES) -> DataFrame:
+    """How many findings each subsidiary would get at other materiality amounts."""
+    lg = Ledger(spark, base, materialized=True)
+    return reviews.materiality_counts(lg.mom(), lg.facts(), lg.rules(), lg.mom_rule_codes(), candidates)
+
+
+def seasonal_movement_review(spark: SparkSession, base: str) -> DataFrame:
+    """Movement findings beside the same account's change a year earlier."""
+    return reviews.seasonal_review(_lean_ledger(spark, base).mom())
+
+
 # ---------------------------------------------------------------- revenue impact
 
 def _cur_rev(spark, base, extra=()):

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import text as T
-from ledgerlens.operators import correlation, sheet_checks, sheet_rules
+from ledgerlens.operators import correlation, reviews, sheet_checks, sheet_rules
 from ledgerlens.operators.sheet_clean import StatementSheets
+from ledgerlens.session import materialize
 from ledgerlens.sources import sinks, tables
 from ledgerlens.sources.sheets import PL_SHEET
 
@@ -124,12 +125,20 @@ def restatement_changes(spark: SparkSession, base: str) -> DataFrame:
     return sheet_checks.restatements(s.totals().drop("subsidiary"), sheet_checks.submissions(s.raw), s.names())
 
 
+def year_boundary_movements(spark: SparkSession, base: str) -> DataFrame:
+    """Account movements from one fiscal year's workbooks to the next, by each workbook's last submission."""
+    s = _sheets(spark, base)
+    superseded = sheet_checks.submissions(s.raw).select(F.col("old_file").alias("source_file"))
+    return reviews.year_boundary_movements(materialize(s.totals()), superseded)
+
+
 def wide_statement_view(spark: SparkSession, base: str) -> DataFrame:
     """Each workbook's cleaned statement as accounts by months, one column per month.
 
     The month columns are the distinct months of all workbooks (bounded by
     the calendar), named 'YYYY-MM' so they sort in time order.
     """
-    t = _sheets(spark, base).totals().withColumn("month", F.date_format("period", "yyyy-MM"))
+    # The pivot looks for the months first, so the cleaned values are written once.
+    t = materialize(_sheets(spark, base).totals().withColumn("month", F.date_format("period", "yyyy-MM")))
     return (t.groupBy("source_file", "subsidiary", "statement", "account_code", "account_name")
              .pivot("month").agg(F.first("amount")))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULTS, Thresholds
-from ledgerlens.operators import anomalies, correlation, sheet_rules
+from ledgerlens.operators import anomalies, correlation, reviews, sheet_checks, sheet_rules
+from ledgerlens.operators.customers import CAUSE_CUSTOMER
 from ledgerlens.operators.sheet_clean import StatementSheets
 from ledgerlens.plans.ledger_jobs import Ledger, ledger_anomalies
 from ledgerlens.session import checkpoint_dir
@@ -27,6 +28,9 @@ from ledgerlens.streaming.statement_ingest import (TABLE_COLUMNS, latest_slices,
                                                    run_statement_ingest)
 
 
+AMOUNT = "decimal(28,2)"  # a cell with a longer number counts as empty and is listed as an issue
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), f"{job}-{uuid.uuid4().hex[:12]}")
@@ -67,14 +71,14 @@ def statement_run_anomalies(spark: SparkSession, sheets: StatementSheets, norm_r
     stm = restated_statements(sheets)
     lines = stm.select("subsidiary", "statement", "account_code", "account_name",
                        F.lit(None).cast("string").alias("customer"), "period",
-                       F.col("amount").cast("decimal(18,2)").alias("amount"))
+                       F.col("amount").try_cast(AMOUNT).alias("amount"))
     cust = sheets.customer_revenue()
     # Customer detail lines of the same winning workbooks.
     winners = stm.filter(F.col("statement") == "PL").select("subsidiary", "period", "source_file").distinct()
     cust_lines = (cust.join(winners, ["subsidiary", "period", "source_file"], "left_semi")
                       .select("subsidiary", F.lit("PL").alias("statement"),
                               F.lit("511").alias("account_code"), F.lit(None).cast("string").alias("account_name"),
-                              "customer", "period", F.col("revenue").cast("decimal(18,2)").alias("amount")))
+                              "customer", "period", F.col("revenue").try_cast(AMOUNT).alias("amount")))
     lg = Ledger(current=lines, rules=norm_rules, th=th, materialized=True)
     return ledger_anomalies(lg, th, customer_lines=cust_lines, thresholds=thresholds)
 
@@ -97,7 +101,9 @@ def statement_anomaly_run(spark: SparkSession, base: str) -> DataFrame:
     work = new_run_dir(spark, "statement_run")
     out = os.path.join(work, "anomalies")
     anomalies.write_anomalies(anoms, out)
-    sheets.issues().write.mode("overwrite").parquet(os.path.join(work, "ingest_issues"))
+    too_long = sheets.clean().filter(F.col("amount").try_cast(AMOUNT).isNull()).select(
+        "source_file", "sheet", F.lit("amount_too_long").alias("issue")).distinct()
+    sheets.issues().unionByName(too_long).write.mode("overwrite").parquet(os.path.join(work, "ingest_issues"))
     return sinks.read_table(spark, out)
 
 
@@ -110,24 +116,24 @@ def workbook_anomalies(spark: SparkSession, sheets: StatementSheets, norm_rules:
     gm = sheet_rules.sheet_gross_margin_drop(totals, pl_periods, sheets.names(), th)
     cv = sheet_rules.sheet_customer_variance(sheets.customer_revenue(), pl_periods, th)
     cb = sheet_rules.sheet_correlation_break(totals, norm_rules, th).join(sheets.names(), "source_file", "left")
-    cols = ["source_file", "subsidiary", "account", "period", "pct_change", "abs_change",
-            "trigger", "cause", "status", "notes"]
+    acc = sheet_rules.sheet_accounting_anomalies(totals, th)
+    cols = {"source_file": "string", "subsidiary": "string", "rule_source": "string", "statement": "string",
+            "rule_id": "bigint", "account_code": "string", "account": "string", "period": "date", "pct_change": "double",
+            "abs_change": "double", "trigger": "string", "cause": "string", "status": "string", "notes": "string"}
+
+    def common(rows: DataFrame, source: str) -> DataFrame:
+        rows = rows.withColumn("rule_source", F.lit(source))
+        return rows.select(*(F.col(c).cast(t).alias(c) if c in rows.columns else F.lit(None).cast(t).alias(c)
+                             for c, t in cols.items()))
+
     parts = [
-        mv.select("source_file", "subsidiary", "account", "period", "pct_change",
-                  F.col("abs_change").cast("double").alias("abs_change"), "trigger", "cause", "status",
-                  F.lit(None).cast("string").alias("notes")),
-        gm.select("source_file", "subsidiary", "account", "period", "pct_change",
-                  F.lit(None).cast("double").alias("abs_change"), "trigger", "cause", "status", "notes"),
-        cv.select("source_file", "subsidiary", "account", "period", "pct_change",
-                  F.col("abs_change").cast("double").alias("abs_change"), "trigger",
-                  F.lit("Customer-level shift; check orders, churn, or timing.").alias("cause"),
-                  "status", "notes"),
-        cb.select("source_file", "subsidiary", "account", "period",
-                  F.lit(None).cast("double").alias("pct_change"),
-                  F.col("abs_change").cast("double").alias("abs_change"), "trigger", "cause", "status", "notes"),
+        common(mv, "movement").withColumn("rule_source", F.when(F.col("statement") == "BS", "bs_movement").otherwise("pl_movement")),
+        common(gm, "gross_margin_drop"),
+        common(cv.withColumn("cause", F.lit(CAUSE_CUSTOMER)), "customer_revenue_variance"),
+        common(cb, "correlation_break"),
+        common(acc, "accounting_anomalies"),
     ]
-    rows = anomalies.union_all([p.select(*cols) for p in parts])
-    return anomalies.with_severity(rows, th, signed=False)
+    return anomalies.with_severity(anomalies.union_all(parts), th, signed=False)
 
 
 def folder_batch_with_archive(spark: SparkSession, base: str) -> DataFrame:
@@ -143,11 +149,19 @@ def folder_batch_with_archive(spark: SparkSession, base: str) -> DataFrame:
     consolidated = os.path.join(work, "consolidated")
     workbook_anomalies(spark, sheets, norm).write.mode("overwrite").parquet(consolidated)
     cons = spark.read.parquet(consolidated)
-    (cons.sortWithinPartitions("source_file").write.mode("overwrite")
-         .partitionBy("source_file").parquet(os.path.join(work, "per_file")))
+    sinks.write_table(cons, os.path.join(work, "per_file"), ["source_file"])
     (cons.groupBy("subsidiary").agg(F.count(F.lit(1)).alias("anomalies"),
                                     F.coalesce(F.sum("abs_change"), F.lit(0.0)).alias("abs_change_total"))
          .write.mode("overwrite").parquet(os.path.join(work, "summary_by_subsidiary")))
     sheets.issues().write.mode("overwrite").parquet(os.path.join(work, "ingest_issues"))
     raw.write.mode("overwrite").parquet(os.path.join(work, "archive"))
     return cons
+
+
+def resubmission_followup(spark: SparkSession, base: str) -> DataFrame:
+    """What became of each finding in the resubmission of its workbook."""
+    sheets = StatementSheets(tables.statement_sheet_rows(spark, base), materialized=True)
+    norm = correlation.normalise_rules(tables.corr_rules(spark, base))
+    found = sinks.run_folder(spark, "workbook_anomalies")
+    sinks.write_table(workbook_anomalies(spark, sheets, norm), found)
+    return reviews.resubmission_followup(sinks.read_table(spark, found), sheet_checks.submissions(sheets.raw), sheets.totals())
