@@ -5,8 +5,8 @@ aggregation, so a line on very many pages is summed up before the shuffle.
 Lines whose estimate lies near the threshold are counted exactly.
 
 The lines of a copied article are on many sites too, but always beside the
-same other lines.  Documents with the same lines therefore count for one site
-together, and a line of which one such text makes up much of all occurrences
+same other lines.  So the texts that hold a widespread line are counted as well:
+if they are few, or one text makes up much of all its occurrences, the line
 belongs to that text.  It stays, for near-duplicate removal to decide on.
 """
 
@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import read, saved
 
-MIN_SITES = 10      # a line on so many sites is boilerplate
-MIN_CHARS = 12      # shorter lines meet on many sites by chance
+MIN_SITES = 10      # a line on so many sites, in as many different texts, is boilerplate
 MOST_COPIES = 1 / 3  # share of a line's documents that may be copies of one text
 SKETCH_LOG_SIZE = 10
 NEAR = 0.15         # estimates this close to the threshold are counted; over four standard errors
@@ -32,47 +31,43 @@ def _name(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes (column line) of the lines that at least ``min_sites`` sources carry beside different other lines."""
-    long_lines = F.filter(_lines(F.col("text")), lambda x: F.length(F.trim(x)) >= MIN_CHARS)
-    # Of the sites of each text one is taken, by a hash that differs from text to text.
-    mix = F.xxhash64("lines")
-    texts = saved(
-        docs.filter("source is not null")
-        .select(F.xxhash64("source").alias("site"),
-                F.array_sort(F.array_distinct(F.transform(long_lines, _name))).alias("lines"))
-        .filter(F.size("lines") > 0).groupBy("lines")
-        .agg(F.count("*").alias("copies"), F.min(F.col("site").bitwiseXOR(mix)).alias("site"))
-        .withColumn("site", F.col("site").bitwiseXOR(mix)), "line-sets")
-    lines = texts.select("site", "copies", F.explode("lines").alias("line"))
+def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars: int = 1) -> DataFrame:
+    """Hashes (column line) of the lines of at least ``min_chars`` characters that are boilerplate."""
+    names = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _name))
+    long_names = F.array_distinct(F.transform(
+        F.filter(_lines(F.col("text")), lambda x: F.length(F.trim(x)) >= max(min_chars, 1)), _name))
+    lines = saved(docs.filter("source is not null").select(
+        F.xxhash64("source").alias("site"), F.xxhash64(F.array_sort(names)).alias("text"),
+        F.explode(names if min_chars <= 1 else long_names).alias("line")), "lines")
     spread = saved(lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE))).alias("sites"),
-        F.max("copies").alias("most"), F.sum("copies").alias("documents"))
-        .filter((F.col("sites") >= min_sites * (1 - NEAR) - 1)
-                & (F.col("most") <= MOST_COPIES * F.col("documents"))), "line-spread")
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE))).alias("sites"))
+        .filter(F.col("sites") >= min_sites * (1 - NEAR) - 1), "line-spread")
     near = F.col("sites") <= min_sites * (1 + NEAR) + 1
     counted = (lines.join(spread.filter(near).select("line"), "line", "left_semi").select("line", "site").distinct()
                .groupBy("line").count().filter(F.col("count") >= min_sites).select("line"))
-    return spread.filter(~near).select("line").union(counted)
+    wide = spread.filter(~near).select("line").union(counted)
+    texts = lines.join(wide, "line", "left_semi").groupBy("line", "text").agg(F.count("*").alias("copies"))
+    return (texts.groupBy("line").agg(F.count("*").alias("texts"), F.max("copies").alias("most"), F.sum("copies").alias("documents"))
+            .filter((F.col("texts") >= min_sites) & (F.col("most") <= MOST_COPIES * F.col("documents"))).select("line"))
 
 
-def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars: int = 1) -> DataFrame:
     """``docs`` (doc_id, text, source and any others) without the lines that spread over many sites.
 
-    Lines are compared without surrounding blanks; lines under 12 characters
-    stay, and so do the lines of copied documents.  Adds lines_removed.  Null
-    and empty texts stay as they are, and rows without a source count for no
-    site but are cleaned too.
+    Lines are compared without surrounding blanks; blank lines stay, and so do
+    the lines of copied documents and those under ``min_chars`` characters.
+    Adds lines_removed, in place of an input column of that name.  Null and
+    empty texts stay as they are, repeated rows count as copies, and rows
+    without a source count for no site but are cleaned too.
     """
-    whole = docs.select(F.struct("*").alias("row"))
-    lines = docs.select("doc_id", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _name))).alias("line"))
-    found = (lines.join(widespread_lines(docs, min_sites), "line")
-             .groupBy("doc_id").agg(F.collect_set("line").alias("spread"))
-             .select(F.col("doc_id").alias("spread_id"), "spread"))
+    key = F.xxhash64("doc_id", "text")
+    whole = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    lines = docs.select(key.alias("key"), F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _name))).alias("line"))
+    found = (lines.join(widespread_lines(docs, min_sites, min_chars), "line")
+             .groupBy("key").agg(F.collect_set("line").alias("spread")))
     text = F.col("row.text")
     kept = F.filter(_lines(text), lambda x: ~F.array_contains(F.col("spread"), _name(x)))
-    cleaned = whole.join(found, F.col("row.doc_id") == F.col("spread_id"), "left").withColumn(
-        "kept", F.when(F.col("spread").isNotNull(), kept))
+    cleaned = whole.join(found, "key", "left").withColumn("kept", F.when(F.col("spread").isNotNull(), kept))
     cut = F.col("kept").isNotNull()
     removed = F.when(cut, F.size(_lines(text)) - F.size("kept")).otherwise(0).cast("long")
     return cleaned.select(F.col("row").withField("text", F.when(cut, F.array_join("kept", "\n")).otherwise(text))

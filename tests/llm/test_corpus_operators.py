@@ -134,7 +134,7 @@ def test_shards_are_even_and_numbered_without_gaps(docs, no_docs):
 
 def test_lines_on_many_sites_go_and_copied_documents_stay(spark, no_docs):
     shared, copied = "Subscribe to our letter", "A whole article that many sites took over"
-    rows = [(k, f"{shared}\n{prose(30)}\n\nThe.", f"s{k}") for k in range(12)]
+    rows = [(k, f"{shared}\n{prose(30)}\n\nNo. {k}.", f"s{k}") for k in range(12)]
     rows += [(20 + k, copied, f"s{k}") for k in range(12)] + [(40, None, "s1"), (41, "", None), (42, f"{shared}\n{BASE}", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: r for r in line_spread.remove_widespread_lines(df).collect()}
@@ -155,6 +155,33 @@ def test_widespread_lines_go_from_short_documents_too(spark):
     assert got == {k: (f"Only page {k} says so", 1) if k < 12 else (text, 0) for k, text, _ in rows}
 
 
+@pytest.mark.parametrize("line", ["All prices include taxes and delivery", "Log in"])
+def test_widespread_lines_go_wherever_they_stand(spark, line):
+    rows = [(None if k == 3 else k, f"{line}\nNo. {k}", f"s{k}", 7) for k in range(60)]
+    rows += [rows[5], (70, f" {line} ", None, 7), (71, None, "s1", 7)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, lines_removed long")
+    got = sorted((r.doc_id or 0, r.text or "", r.lines_removed) for r in line_spread.remove_widespread_lines(df).collect())
+    assert got == sorted((d or 0, (t or "").replace(line + "\n", "") if d != 70 else "", int(t is not None)) for d, t, *_ in rows)
+    assert line_spread.remove_widespread_lines(df, min_chars=50).agg(F.sum("lines_removed")).first()[0] == 0
+
+
+def test_widespread_lines_equal_a_count_of_sites_and_texts(spark):
+    draw = random.Random(9)
+    lines = [f"line {k}" for k in range(40)]
+    rows = [(k, "\n".join(draw.sample(lines[: 5 + k // 4], 3)), f"s{draw.randrange(25)}") for k in range(140)]
+    rows += [(200 + k, rows[0][1], f"s{k}") for k in range(25)]
+    sites, texts = defaultdict(set), defaultdict(Counter)
+    for _, text, site in rows:
+        for line in text.split("\n"):
+            sites[line].add(site)
+            texts[line][frozenset(text.split("\n"))] += 1
+    wide = {x for x in lines if len(sites[x]) >= 10 and len(texts[x]) >= 10 and 3 * max(texts[x].values()) <= sum(texts[x].values())}
+    assert 0 < len(wide) < len(lines)
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_spread.remove_widespread_lines(df).collect()}
+    assert got == {k: "\n".join(x for x in text.split("\n") if x not in wide) for k, text, _ in rows}
+
+
 def test_benchmark_passages_are_found_where_they_stand(spark, docs, no_docs):
     item, short = prose(40, "klmnop"), "qa qb qc"
     items = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, short)], "item_id long, text string")
