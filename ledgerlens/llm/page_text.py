@@ -1,14 +1,16 @@
 """Main text of web pages by wrapper induction over the pages of a host.
 
-Every page's tree of block elements is aligned with that of one reference
-page of its host by simple tree matching: the most nodes that can be paired
-while keeping labels, ancestors and order.  Like siblings in a row (list
+Every page's tree of block elements is aligned with that of a reference page
+of the same host and layout by simple tree matching: the most nodes that can be
+paired while keeping labels, ancestors and order.  Like siblings in a row (list
 items, paragraphs) count as one repeated slot.  Text that stands in the same
-slot on nearly all pages of a host, although the pages otherwise differ, is
+slot on nearly all pages of a layout, although the pages otherwise differ, is
 part of the template; the text of varying slots is content.
 
 Slots that vary but hold no article text (menus, adverts, notices, reader
-comments) are told by their element, role or class name.  If a page marks its
+comments) are told by their element, role or a class that names them.  A class
+name that only contains such a word ('no-sidebar', 'comments-open') is a hint: it
+counts for blocks with a small part of the page's text.  If a page marks its
 article, text outside it is left out.
 """
 
@@ -45,20 +47,28 @@ TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*+)>|<[!?/][^>]*>", re.S | re.I)
 ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
 
+HEADER_NAMES = {"header", "masthead", "banner"}
+# The elements whose presence, with the first class of each div, tells a site's layouts apart.
+LAYOUT = r"""(?i)<(?:(?:nav|header|main|section|article|aside|footer|form|table)\b|div[^>]*?\bclass=["']?[a-z]+)"""
+
+SMALL_PART = 0.3   # of a page's text that a block may hold to be left out on a hint
 SAME_SHARE = 0.9   # of the compared pages that must repeat a text for it to be template
-MIN_COMPARED = 5   # compared pages of a host below which nothing is called template
+MIN_COMPARED = 5   # compared pages of a layout below which nothing is called template
 REMEMBERED = 200   # reference pages, and tree shapes of each, that a task keeps
 SALTS = 16         # parts into which a host's pages are dealt for the join with its reference page
 
 
+SURE, HINT, HEADER = 1, 2, 3
+
+
 class Page:
     """A page's block elements and its texts in order; a text knows its element."""
 
     def __init__(self, source: str) -> None:
-        self.labels, self.children, self.skipped, self.inside = ["page"], [[]], [False], [False]
+        self.labels, self.children, self.inside = ["page"], [[]], [False]
+        marks, parents, articles, titled = [0], [0], [], {0}
         self.texts: list[tuple[int, str]] = []
         tags, path, pending, at = ["page"], [0], [], 0
-        has_article = False
 
         def end_text() -> None:
             text = " ".join(html.unescape("".join(pending)).split())
@@ -86,26 +96,53 @@ class Page:
                 tags.pop()
                 path.pop()
             given = {k.lower(): v.strip("\"'").lower() for k, v in ATTRIBUTE.findall(token[4])} if token[4] else {}
-            names = re.findall(r"[a-z]+", f"{given.get('class', '')} {given.get('id', '')}")
+            tokens = f"{given.get('class', '')} {given.get('id', '')}".split()
+            names = re.findall(r"[a-z]+", " ".join(tokens))
             parent, node = path[-1], len(self.labels)
             article = tag in ("article", "main") or given.get("role") in ("main", "article")
             hidden = ("hidden" in given or given.get("aria-hidden") == "true"
                       or "display:none" in given.get("style", "").replace(" ", ""))
-            furniture = (tag in FURNITURE_ELEMENTS or tag == "header" and not self.inside[parent]
-                         or given.get("role") in FURNITURE_ROLES
-                         or tag not in ("body", "html", "article", "main") and not FURNITURE_NAMES.isdisjoint(names))
-            self.labels.append(".".join([tag, *names]))
+            marks.append(SURE if hidden else self._mark(tag, given.get("role"), tokens, names, self.inside[parent]))
+            if tag in ("h1", "h2"):
+                titled.update(path)
+            self.labels.append(tag if tag in ("html", "body") else ".".join([tag, *names]))
             self.children.append([])
             self.children[parent].append(node)
-            self.skipped.append(self.skipped[parent] or furniture or hidden)
+            parents.append(parent)
             self.inside.append(self.inside[parent] or article)
-            has_article |= article and not self.skipped[node]
+            if article:
+                articles.append(node)
             if tag not in VOID:
                 tags.append(tag)
                 path.append(node)
         pending.append(source[at:])
         end_text()
-        self.content = [not self.skipped[n] and (self.inside[n] or not has_article) for n, _ in self.texts]
+        held = [0] * len(parents)
+        for node, text in self.texts:
+            held[node] += len(text)
+        for node in range(len(parents) - 1, 0, -1):
+            held[parents[node]] += held[node]
+        skipped = [False]
+        for node in range(1, len(parents)):
+            left_out = marks[node] == SURE or marks[node] == HINT and held[node] <= SMALL_PART * held[0] \
+                or marks[node] == HEADER and node not in titled
+            skipped.append(skipped[parents[node]] or left_out)
+        has_article = any(held[n] and not skipped[n] for n in articles)
+        self.content = [not skipped[n] and (self.inside[n] or not has_article) for n, _ in self.texts]
+
+    @staticmethod
+    def _mark(tag: str, role: str | None, tokens: list[str], names: list[str], inside: bool) -> int:
+        """What an element's tag, role and class names say about it."""
+        if tag in FURNITURE_ELEMENTS or role in FURNITURE_ROLES:
+            return SURE
+        if tag in ("body", "html", "article", "main"):
+            return 0
+        whole = FURNITURE_NAMES.intersection(tokens)
+        if whole - HEADER_NAMES:
+            return SURE
+        if tag == "header" or whole:
+            return 0 if inside else HEADER  # the head of an article, or one with a title, is no site's header
+        return HINT if FURNITURE_NAMES.difference(HEADER_NAMES).intersection(names) else 0
 
     def slots(self) -> tuple[tuple, list[int]]:
         """The tree with like siblings in a row merged, as (label, number, children), and each element's slot."""
@@ -181,42 +218,55 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shared = sum(len(t) for t, k in kept if k >= 0)
             compared.append(own != other and 2 * shared < sum(len(t) for t, _ in kept))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(blocks, BLOCKS),
-             pa.array(compared, pa.bool_())], ["page_id", "url", "host", "blocks", "compared"])
+            [batch.column("page_id"), batch.column("url"), batch.column("reference_id"), pa.array(blocks, BLOCKS),
+             pa.array(compared, pa.bool_())], ["page_id", "url", "reference_id", "blocks", "compared"])
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_compared: int = MIN_COMPARED) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     Blocks of text are joined by line breaks in page order, with white space
     turned into single spaces and character references decoded.  Pages whose
     text mostly equals the reference page's say nothing about the template, so
-    copies of one article keep it.  A null or empty html gives an empty text;
-    pages without a url form one host.  Other columns are ignored.
+    copies of one article keep it, and repeated rows each get their text.  A
+    layout with fewer than ``min_compared`` other pages is compared with the
+    host's commonest one; where that has too few as well, nothing is called
+    template.  A null or empty html gives an empty text, pages without a url
+    form one host, no rows give none, and other columns are ignored.
     """
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.coalesce(
-        F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.\-]*://([^/?#]*)", 1)), F.lit("")).alias("host"))
+    structure = F.regexp_extract_all("html", F.lit(LAYOUT), F.lit(0))
+    rows = pages.select(
+        F.col("page_id").cast("long").alias("page_id"), "url", "html",
+        F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.\-]*://([^/?#]*)", 1)), F.lit("")).alias("host"),
+        F.xxhash64(F.array_sort(F.array_distinct(structure))).alias("layout"),
+        F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int").alias("salt"))
+    salted = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
     # Written tables have a known size: the planner sends small ones to all tasks and shuffles for large ones.
     references = saved(
-        rows.groupBy("host").agg(F.min_by(F.struct("page_id", "html"), F.xxhash64("page_id")).alias("r"))
-        .select("host", F.col("r.page_id").alias("reference_id"), F.col("r.html").alias("reference")),
-        "reference-pages").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    paired = rows.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int")).join(
-        references, ["host", "salt"])
-    aligned = saved(paired.select("page_id", "url", "host", "html", "reference_id", "reference").mapInArrow(
-        _align, "page_id long, url string, host string, blocks array<struct<text: string, same: int>>, "
+        rows.groupBy("host", "layout").agg(F.count("*").alias("n"), F.min_by(
+            F.struct("page_id", "html"), F.xxhash64("page_id")).alias("r"))
+        .select("host", "layout", "n", F.col("r.page_id").alias("reference_id"), F.col("r.html").alias("reference")),
+        "reference-pages")
+    commonest = references.groupBy("host").agg(F.max_by("layout", F.struct("n", "layout")).alias("commonest"))
+    compared_with = saved(references.select("host", "layout", "n").join(commonest, "host").select(
+        "host", "layout", F.when(F.col("n") > min_compared, F.col("layout")).otherwise(F.col("commonest")).alias("group")),
+        "page-layouts")
+    paired = rows.join(compared_with.select("*", salted), ["host", "layout", "salt"]).join(
+        references.select("host", F.col("layout").alias("group"), "reference_id", "reference", salted), ["host", "group", "salt"])
+    aligned = saved(paired.select("page_id", "url", "reference_id", "html", "reference").mapInArrow(
+        _align, "page_id long, url string, reference_id long, blocks array<struct<text: string, same: int>>, "
                 "compared boolean"), "aligned-pages")
-    seen = aligned.filter("compared").select("host", F.explode(F.array_distinct(
+    seen = aligned.filter("compared").select("reference_id", F.explode(F.array_distinct(
         F.concat(F.array(F.lit(-1)), F.col("blocks.same")))).alias("same"))
-    counts = seen.groupBy("host", "same").count()
-    pages_compared = counts.filter("same = -1").select("host", F.col("count").alias("compared_pages"))
+    counts = seen.groupBy("reference_id", "same").count()
+    pages_compared = counts.filter("same = -1").select("reference_id", F.col("count").alias("compared_pages"))
     template = saved(
-        counts.filter("same >= 0").join(pages_compared, "host")
-        .filter((F.col("compared_pages") >= MIN_COMPARED)
+        counts.filter("same >= 0").join(pages_compared, "reference_id")
+        .filter((F.col("compared_pages") >= min_compared)
                 & (F.col("count") >= SAME_SHARE * F.col("compared_pages")))
-        .groupBy("host").agg(F.collect_list("same").alias("template")), "page-templates")
+        .groupBy("reference_id").agg(F.collect_list("same").alias("template")), "page-templates")
     content = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b["same"]), F.lit(False)))
-    return aligned.join(template, "host", "left").select(
+    return aligned.join(template, "reference_id", "left").select(
         "page_id", "url", F.array_join(content["text"], "\n").alias("text"))
 
 

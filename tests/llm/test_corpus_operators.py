@@ -234,6 +234,30 @@ def test_main_text_of_pages(spark):
     assert (got[20], got[21], got[22]) == ("", "", "Only & all")
 
 
+def test_class_names_that_only_mention_furniture_keep_the_article(spark):
+    text = "A long enough article about the harvest in the valley"
+    pages = [f"<div class='content no-sidebar'><p>{text}</div><div class=sidebar>Links</div>",
+             f"<div class='post comments-open'><p>{text}</div><ol class=comment-list><li>Nice</ol>",
+             f"<article><header class='entry-header'><h1>Title</h1></header><p>{text}</article>",
+             f"<div class=post><header class='entry-header'><h1>Title</h1></header><p>{text}</div>",
+             f"<header><a>Site</a></header><p>{text}<div class=comments>{text * 5}</div>"]
+    df = spark.createDataFrame([(k, f"http://h{k}.example/", p, "x") for k, p in enumerate(pages)],
+                               "page_id long, url string, html string, text string")
+    got = {r.page_id: r.text for r in page_text.extract_main_text(df).collect()}
+    assert got == {0: text, 1: text, 2: f"Title\n{text}", 3: f"Title\n{text}", 4: text}
+    assert page_text.extract_main_text(df.limit(0)).count() == 0
+
+
+def test_every_layout_of_a_host_has_its_own_template(spark):
+    one = "<body class='page-{k}'><div class=top><p>Daily news of the valley</div><div class=body><p>{t}</div>"
+    two = "<table><tr><td>Shop of the valley<td>{t}<td>All prices with tax</table>"
+    rows = [(k, "http://h.example/", (one if k % 3 else two).format(k=k, t=prose(15))) for k in range(30)]
+    rows += [rows[1], (90, "http://h.example/", "<p>" + prose(30_000))]
+    got = {r.page_id: r.text for r in page_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: re.findall("[a-h ]{30,}", h)[-1] if k < 90 else h[3:] for k, _, h in rows}
+
+
 def test_languages_of_held_out_texts(spark, no_docs):
     rows = [(k, prose(40, "abcdef" if k % 2 else "ghijkl"), "one" if k % 2 else "two") for k in range(120)]
     df = spark.createDataFrame([*rows, (200, None, "one"), (201, "12 !", None)], "doc_id long, text string, lang string")
