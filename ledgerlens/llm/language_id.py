@@ -162,16 +162,21 @@ def _label(network: ByteNetwork):
             padded = np.full(int(count.sum()) * READ_BYTES, 32, np.uint8)
             shift = np.repeat((np.cumsum(count) - count) * READ_BYTES - bounds[:-1], sizes)
             padded[np.arange(len(data)) + shift] = data
-            windows = padded.reshape(-1, READ_BYTES)
+            windows, held = padded.reshape(-1, READ_BYTES), np.full(len(owner), READ_BYTES)
+            some = count > 0
+            held[np.cumsum(count)[some] - 1] = (sizes - (count - 1) * READ_BYTES)[some]
             total, own = np.zeros((n_languages, len(rows))), np.zeros((n_languages, len(rows)))
             for k in range(0, len(windows), READ_WINDOWS):
                 part, which = windows[k: k + READ_WINDOWS], owner[k: k + READ_WINDOWS]
                 given = network.probabilities(np.ascontiguousarray(part.T))
-                mean, labelled = given.mean(0), (given > 0.5).mean(0)
+                # Padding takes no part, so every byte of the text weighs the same.
+                short = np.flatnonzero(held[k: k + READ_WINDOWS] < READ_BYTES)
+                given[:, short] *= (np.arange(READ_BYTES)[:, None] < held[k: k + READ_WINDOWS][short])[:, :, None]
+                sums, labelled = given.sum(0), (given > 0.5).sum(0)
                 for lang in range(n_languages):
-                    total[lang] += np.bincount(which, mean[:, lang], len(rows))
+                    total[lang] += np.bincount(which, sums[:, lang], len(rows))
                     own[lang] += np.bincount(which, labelled[:, lang], len(rows))
-            total, own = total / np.maximum(count, 1), own / np.maximum(count, 1)
+            total, own = total / np.maximum(sizes, 1), own / np.maximum(sizes, 1)
             known = rows.column("has_letter").to_numpy(zero_copy_only=False) & (count > 0) & (n_languages > 0)
             lang = total.argmax(0) if n_languages else np.zeros(len(rows), int)
             names = [network.languages[k] if ok else UNKNOWN for k, ok in zip(lang, known)]
@@ -190,7 +195,8 @@ def predict_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     score is the language's mean probability over the text, positions the
     share of positions that are more likely of it than not.  A text that is
     null or holds no letter is ``und`` with score 0, as is every text if
-    nothing was learnt.  Other columns are ignored.
+    nothing was learnt.  Repeated rows each get their result, no rows give
+    none, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                         F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))

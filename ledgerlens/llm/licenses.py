@@ -29,24 +29,53 @@ PHRASES = {
     "mit": "mit license",
 }
 
-# Notices that name a version or a variant, and the wording of short licences.
+# Notices that name a version or a variant, and whole texts of short licences.
+# A text with other conditions, or without one, is not that licence; of such a
+# text only the opening words are reported.
 TEMPLATES = {
     "agpl-3.0": "gnu affero general public license {0-12} version 3",
     "apache-2.0": "apache license [version] 2 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted "
-           "provided that the following conditions are met",
+    "bsd": """
+        redistribution and use in source and binary forms with or without modification are permitted provided that the
+        following conditions are met {0-1} redistributions of source code must retain the above copyright notice this
+        list of conditions and the following disclaimer {0-1} redistributions in binary form must reproduce the above
+        copyright notice this list of conditions and the following disclaimer in the documentation and or other
+        materials provided with the distribution [{0-1} neither the name of {1-12} nor the names of its contributors
+        may be used to endorse or promote products derived from this software without specific prior written
+        permission] this software is provided by {1-12} as is and any express or implied warranties including but not
+        limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no
+        event shall {1-12} be liable for any direct indirect incidental special exemplary or consequential damages
+        including but not limited to procurement of substitute goods or services loss of use data or profits or
+        business interruption however caused and on any theory of liability whether in contract strict liability or
+        tort including negligence or otherwise arising in any way out of the use of this software even if advised of
+        the possibility of such damage""",
+    "bsd-excerpt": "redistribution and use in source and binary forms with or without modification are permitted",
     "cc-by-nc": "cc by nc [4 0]",
     "cc-by-nd": "cc by nd [4 0]",
     "cc-by-sa": "cc by sa [4 0]",
     "gpl-2.0": "gnu general public license {0-12} version 2",
     "gpl-3.0": "gnu general public license {0-12} version 3",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee "
-           "is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc": """
+        permission to use copy modify and or distribute this software for any purpose with or without fee is hereby
+        granted provided that the above copyright notice and this permission notice appear in all copies the software
+        is provided as is and {1-12} disclaims all warranties with regard to this software including all implied
+        warranties of merchantability and fitness in no event shall {1-12} be liable for any special direct indirect or
+        consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action
+        of contract negligence or other tortious action arising out of or in connection with the use or performance of
+        this software""",
+    "isc-excerpt": "permission to use copy modify and or distribute this software for any purpose with or without fee",
     "lgpl": "gnu lesser general public license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software "
-                "and associated documentation files [the software] to deal in the software without restriction "
-                "including without limitation the rights to use copy modify merge publish distribute sublicense "
-                "and or sell copies of the software",
+    "mit-text": """
+        permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+        documentation files [the software] to deal in the software without restriction including without limitation the
+        rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit
+        persons to whom the software is furnished to do so subject to the following conditions the above copyright
+        notice and this permission notice shall be included in all copies or substantial portions of the software the
+        software is provided as is without warranty of any kind express or implied including but not limited to the
+        warranties of merchantability fitness for a particular purpose and noninfringement in no event shall {1-12} be
+        liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from
+        out of or in connection with the software or the use or other dealings in the software""",
+    "mit-text-excerpt": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mpl-2.0": "mozilla public license {0-3} 2 0",
 }
 

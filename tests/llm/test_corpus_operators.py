@@ -234,6 +234,22 @@ def test_main_text_of_pages(spark):
     assert (got[20], got[21], got[22]) == ("", "", "Only & all")
 
 
+def test_a_licence_with_another_condition_is_only_an_excerpt(spark):
+    holders = ("Acme Ltd", "the copyright holders and contributors")
+    rows, expected = [], {}
+    for label in ("bsd", "isc", "mit-text"):
+        template = re.sub(r"\{0-1\}|[\[\]]", " ", licenses.TEMPLATES[label])
+        for holder in holders:
+            text = f"Copyright 2024 {holder}. " + " ".join(template.replace("{1-12}", holder).split()).capitalize()
+            middle = len(text) // 2
+            for changed_text, found in ((text, {label, f"{label}-excerpt"}), (text[:middle] + " never " + text[middle:], {f"{label}-excerpt"}),
+                                        (text[:middle], {f"{label}-excerpt"}), (f"{BASE} {text} {BASE * 20}", {label, f"{label}-excerpt"})):
+                expected[len(rows)] = found
+                rows.append((len(rows), changed_text, "clash"))
+    df = spark.createDataFrame(rows, "doc_id long, text string, matches string")
+    assert {r.doc_id: {m.label for m in r.matches} for r in licenses.license_matches(df).collect()} == expected
+
+
 def test_class_names_that_only_mention_furniture_keep_the_article(spark):
     text = "A long enough article about the harvest in the valley"
     pages = [f"<div class='content no-sidebar'><p>{text}</div><div class=sidebar>Links</div>",
@@ -268,6 +284,37 @@ def test_languages_of_held_out_texts(spark, no_docs):
     assert {r.lang_pred for r in language_id.predict_language(df, nothing).collect()} == {"und"}
 
 
+def test_gradients_equal_differences():
+    draw = np.random.default_rng(5)
+    one = language_id.Direction(draw)
+    one.byte, one.state = one.byte.astype(float), one.state.astype(float)
+    data, wanted = draw.integers(97, 101, (6, 3)).astype(np.uint8), draw.normal(size=(6, 3, language_id.STATES))
+    loss = lambda: sum((step[0] * w).sum() for step, w in zip(one.read(data), wanted))
+    for weights, slopes in zip((one.byte, one.state), one.learn(data, list(one.read(data)), wanted)):
+        for place in zip(*(draw.integers(0, n, 40) for n in weights.shape)):
+            place = (place[0], 97 + place[1] % 4, place[2]) if weights is one.byte else place
+            kept = weights[place]
+            weights[place] = kept + 1e-5
+            more = loss()
+            weights[place] = kept - 1e-5
+            less = loss()
+            weights[place] = kept
+            assert slopes[place] == pytest.approx((more - less) / 2e-5, rel=1e-3, abs=1e-4)
+
+
+def test_every_byte_of_a_text_weighs_the_same(spark):
+    network = language_id.ByteNetwork(["one", "two"])
+    network.out = np.random.default_rng(1).normal(size=network.out.shape).astype(np.float32)
+    text = prose(60)[:language_id.READ_BYTES + 1]
+    parts = [text[:-1], text[-1]]
+    first, last = (network.probabilities(np.array([list(p.encode().ljust(language_id.READ_BYTES))], np.uint8).T)[:len(p), 0]
+                   for p in parts)
+    want = np.concatenate([first, last]).mean(0)
+    df = spark.createDataFrame([(1, text, 0.5)], "doc_id long, text string, score double")
+    got = language_id.predict_language(df, network).first()
+    assert got.score == pytest.approx(want.max(), abs=1e-5) and got.lang_pred == ["one", "two"][want.argmax()]
+
+
 def test_nearest_vectors_reach_nine_tenths_of_the_true_ones(spark):
     points = np.random.default_rng(3).normal(size=(1500, 8)).astype(np.float32)
     points[10:14] = points[0]
