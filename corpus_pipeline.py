@@ -24,26 +24,33 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters that are in one of the labelled languages."""
+    """Documents with letters that are in one of the labelled languages.
+
+    Null and empty texts go; each of repeated rows is judged alike.
+    """
     found = language_id.predict_language(docs, language_id.train_network(docs))
     return without(docs, found.filter((F.col("lang_pred") == language_id.UNKNOWN)
                                       | (F.col("score") < LEAST_LANGUAGE_SCORE)))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, freed of lines that ten or more sources carry."""
+    """All documents, freed of lines that ten or more sources carry; null texts stay null."""
     cleaned = line_spread.remove_widespread_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of every group of near-duplicates."""
+    """The document with the smallest doc_id of every group of near-duplicates, and one of repeated rows."""
     groups = near_duplicates.near_duplicate_groups(docs, size=5, percent=80)
-    return without(docs, groups.filter("doc_id <> component_id"))
+    kept = without(docs, groups.filter("doc_id <> component_id"))
+    repeated = kept.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    # Only the repeated rows are shuffled with their texts.
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(
+        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat no item of the benchmark."""
+    """Documents that repeat no item of the benchmark; null and empty texts repeat none."""
     return without(docs, decontamination.benchmark_matches(docs, read(spark, sf_dir, "benchmark")))
 
 
