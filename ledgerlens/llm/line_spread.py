@@ -33,13 +33,15 @@ def _name(line: Column) -> Column:
 
 def widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars: int = 1) -> DataFrame:
     """Hashes (column line) of the lines of at least ``min_chars`` characters that are boilerplate."""
-    names = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: F.trim(x) != ""), _name))
-    long_names = F.array_distinct(F.transform(
-        F.filter(_lines(F.col("text")), lambda x: F.length(F.trim(x)) >= max(min_chars, 1)), _name))
-    lines = saved(docs.filter("source is not null").select(
-        F.xxhash64("source").alias("site"), F.xxhash64(F.array_sort(names)).alias("text"),
-        F.explode(names if min_chars <= 1 else long_names).alias("line")), "lines")
-    spread = saved(lines.groupBy("line").agg(
+    kept = docs.filter("source is not null").select(F.xxhash64("source").alias("site"), F.filter(
+        _lines(F.col("text")), lambda x: F.trim(x) != "").alias("lines"))
+    named = kept.select("site", F.array_distinct(F.transform("lines", lambda x: F.struct(
+        _name(x).alias("line"), (F.length(F.trim(x)) >= min_chars).alias("long")))).alias("lines"))
+    lines = saved(named.select("site", F.xxhash64(F.array_sort("lines")).alias("text"), F.explode("lines").alias("x"))
+                  .filter("x.long").select("site", "text", "x.line"), "lines")
+    # Most lines stand in a few documents; they need no sketch.
+    often = lines.groupBy("line").count().filter(F.col("count") >= min_sites).select("line")
+    spread = saved(lines.join(often, "line", "left_semi").groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE))).alias("sites"))
         .filter(F.col("sites") >= min_sites * (1 - NEAR) - 1), "line-spread")
     near = F.col("sites") <= min_sites * (1 + NEAR) + 1
