@@ -10,8 +10,8 @@ rows (customers) under a revenue or cost header carry monthly values.
 Plan: header, month labels, current account and the ten-row look-back are
 windows over one partitioning by sheet (a sheet is bounded by its file
 format).  ``sheet_lines`` turns that into one long table, a row per sheet row
-and month, and every total, change and report is an aggregation of it; jobs
-with several of those write the table once.
+and month.  ``report_sums`` adds it up per sheet, account and entity in one
+aggregation; reports write those sums once and read all their parts from them.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ from ledgerlens.sources.sheets import distinct_rows
 SHEET = ["source_file", "sheet"]
 FIRST_MONTH_POS = 3
 LOOKBACK_ROWS = 10
+KEYS = [*SHEET, "a2", "kind", "account", "entity", "period"]
+GRAINS = {"total": [*SHEET, "a2", "period"],  # cell A2 is the same in all rows of a sheet
+          "account": [*SHEET, "kind", "account", "period"],
+          "entity": ["source_file", "kind", "account", "entity", "period"]}
 
 
 def _cell(i: int) -> Column:
@@ -48,7 +52,7 @@ def entity_header_row(rows: DataFrame) -> DataFrame:
 
 
 def data_rows(rows: DataFrame) -> DataFrame:
-    """Rows from the label row on, each with the sheet's month labels and cell A2.
+    """Rows from the label row on, each with the month of every column and the sheet's cell A2.
 
     ``in_data`` is false for the label row only.  Sheets without an 'Entity'
     header give no rows.
@@ -59,18 +63,18 @@ def data_rows(rows: DataFrame) -> DataFrame:
         *SHEET, "row_idx", "cells",
         (F.min(F.when(_is_entity_header(), F.col("row_idx"))).over(whole) + 1).alias("label_row"),
         F.first(F.when(F.col("row_idx") == 1, _cell(0)), ignorenulls=True).over(whole).alias("a2"))
-    labels = F.first(F.when(F.col("row_idx") == F.col("label_row"), F.col("cells")), ignorenulls=True)
+    # Read on the label row only, then handed to the other rows of the sheet.
+    months = F.first(F.when(F.col("row_idx") == F.col("label_row"), F.transform("cells", T.period_of)), ignorenulls=True)
     return placed.filter(F.col("row_idx") >= F.col("label_row")).select(
-        *SHEET, "row_idx", "cells", "a2", labels.over(whole).alias("labels"),
+        *SHEET, "row_idx", "cells", "a2", months.over(whole).alias("months"),
         (F.col("row_idx") > F.col("label_row")).alias("in_data"))
 
 
 def by_month(data: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of each row once for every month column of its sheet, with its ``value``."""
-    cells = data.select(*columns, "cells", F.posexplode("labels").alias("col_pos", "label"))
-    values = cells.filter((F.col("col_pos") >= FIRST_MONTH_POS) & F.col("label").isNotNull()).select(
-        *columns, "label", T.parse_amount_lenient(F.get(F.col("cells"), F.col("col_pos"))).alias("value"))
-    return T.with_period(values, "label").filter(F.col("period").isNotNull()).drop("label")
+    cells = data.select(*columns, "cells", F.posexplode("months").alias("col_pos", "period"))
+    return cells.filter((F.col("col_pos") >= FIRST_MONTH_POS) & F.col("period").isNotNull()).select(
+        *columns, "period", T.parse_amount_lenient(F.get(F.col("cells"), F.col("col_pos"))).alias("value"))
 
 
 def _named_entity(entity: Column) -> Column:
@@ -98,7 +102,7 @@ def sheet_lines(rows: DataFrame, lookback: int = LOOKBACK_ROWS) -> DataFrame:
     above = F.max(F.coalesce(F.col("header.kind") == "revenue", F.lit(False))).over(sheet.rowsBetween(-lookback, -1))
     data = data.select("*", current.alias("current"), F.coalesce(above, F.lit(False)).alias("above"))
     data = data.select(
-        *SHEET, "row_idx", "cells", "labels", "a2", "entity", "in_data",
+        *SHEET, "row_idx", "cells", "months", "a2", "entity", "in_data",
         F.col("current.kind").alias("kind"), F.col("current.account").alias("account"),
         F.col("header.kind").isNotNull().alias("names_account"),
         (F.col("is_entity") & F.col("header").isNull() & F.col("current.kind").isNotNull()).alias("under_account"),
@@ -108,24 +112,30 @@ def sheet_lines(rows: DataFrame, lookback: int = LOOKBACK_ROWS) -> DataFrame:
                     "names_account", "under_account", "near_revenue")
 
 
-def entity_value_per_account(erows: DataFrame) -> DataFrame:
-    """Per account, entity and month: last row's value, sum of all rows, row count."""
-    return erows.groupBy("source_file", "account", "entity", "period").agg(
-        F.max_by("value", "row_idx").alias("last_value"), F.sum("value").alias("summed"),
-        F.count(F.lit(1)).cast("bigint").alias("rows"))
+def report_sums(lines: DataFrame, *grains: str) -> DataFrame:
+    """Monthly sums at each of ``grains``, all from one aggregation of ``lines``.
 
+    Rows carry their ``grain``; columns that a grain does not group by are null:
 
-def entity_account_month_totals(lines: DataFrame) -> DataFrame:
-    """Monthly totals of every revenue and cost account of each sheet (0 without rows)."""
-    return (lines.filter(F.col("names_account") | F.col("under_account"))
-            .groupBy(*SHEET, "kind", "account", "period")
-            .agg(F.sum(F.when(F.col("under_account"), F.col("value")).otherwise(0.0)).alias("total")))
-
-
-def entity_revenue_lookback_total(lines: DataFrame) -> DataFrame:
-    """Revenue per sheet and month from the entity rows close below a revenue header."""
-    return lines.groupBy(*SHEET, "period").agg(
-        F.sum(F.when(F.col("near_revenue"), F.col("value")).otherwise(0.0)).alias("revenue"))
+    * ``total``: a sheet's ``revenue`` from the entity rows close below a revenue header;
+    * ``account``: the ``total`` of a revenue or cost account, 0 without entity rows;
+    * ``entity``: an entity's ``last_value``, ``summed`` and number of ``rows`` under an
+      account, over all sheets of the workbook.
+    """
+    under, named = F.col("under_account"), F.col("names_account")
+    own_row = F.when(under, F.col("row_idx"))
+    sums = lines.groupingSets([[F.col(c) for c in GRAINS[g]] for g in grains], *KEYS).agg(
+        F.when(F.grouping("entity") == 0, "entity").when(F.grouping("account") == 0, "account")
+         .otherwise("total").alias("grain"),
+        F.sum(F.when(F.col("near_revenue"), F.col("value")).otherwise(0.0)).alias("revenue"),
+        F.sum(F.when(under, F.col("value")).otherwise(0.0)).alias("total"),
+        F.max_by("value", own_row).alias("last_value"), F.sum(F.when(under, F.col("value"))).alias("summed"),
+        F.count_if(under).alias("rows"), F.min(own_row).alias("first_row"),
+        F.min(F.when(named, F.col("row_idx"))).alias("header_row"))
+    has_part = (F.when(F.col("grain") == "entity", F.col("rows") > 0)
+                 .when(F.col("grain") == "account", (F.col("rows") > 0) | F.col("header_row").isNotNull())
+                 .otherwise(True))
+    return sums.filter(has_part)
 
 
 def account_changes(totals: DataFrame) -> DataFrame:
@@ -147,21 +157,19 @@ def biggest_changes(changes: DataFrame) -> DataFrame:
     return changes.withColumn("rn", F.row_number().over(w)).filter("rn = 1").drop("rn")
 
 
-def entity_customer_impacts(erows: DataFrame, totals: DataFrame, min_account_change: float = 1_000_000,
+def entity_customer_impacts(values: DataFrame, totals: DataFrame, min_account_change: float = 1_000_000,
                             min_entity_change: float = 100_000, top_n: int = 5) -> DataFrame:
     """Top entities behind the biggest change of each large revenue account."""
     big = (biggest_changes(account_changes(totals.filter(F.col("kind") == "revenue")))
            .filter(F.abs("change") > min_account_change)
            .select("source_file", "account", "from_period", "to_period"))
-    vals = entity_value_per_account(erows.filter(F.col("kind") == "revenue"))
-    first_row = (erows.filter(F.col("kind") == "revenue")
-                      .groupBy("source_file", "account", "entity").agg(F.min("row_idx").alias("first_row")))
-    j = vals.join(big, ["source_file", "account"])
+    j = values.filter(F.col("kind") == "revenue").join(big, ["source_file", "account"])
     per = j.groupBy("source_file", "account", "entity", "from_period", "to_period").agg(
         F.coalesce(F.max(F.when(F.col("period") == F.col("from_period"), F.col("last_value"))), F.lit(0.0)).alias("prev_val"),
-        F.coalesce(F.max(F.when(F.col("period") == F.col("to_period"), F.col("last_value"))), F.lit(0.0)).alias("curr_val"))
+        F.coalesce(F.max(F.when(F.col("period") == F.col("to_period"), F.col("last_value"))), F.lit(0.0)).alias("curr_val"),
+        F.min("first_row").alias("first_row"))
     change = F.col("curr_val") - F.col("prev_val")
-    scored = per.join(first_row, ["source_file", "account", "entity"]).select(
+    scored = per.select(
         "*", change.alias("change"),
         F.coalesce(F.try_divide(change, F.nullif(F.col("prev_val"), F.lit(0.0))) * 100,
                    F.lit(0.0)).alias("pct_change")).filter(F.abs("change") > min_entity_change)
@@ -174,31 +182,45 @@ def entity_customer_impacts(erows: DataFrame, totals: DataFrame, min_account_cha
 class EntitySheets:
     """Derived frames of one set of revenue-by-entity workbooks."""
 
-    def __init__(self, raw: DataFrame, materialized: bool = False):
-        """``materialized``: write the lines once, for jobs that read them in many branches."""
+    def __init__(self, raw: DataFrame):
         self.rows = distinct_rows(raw)
-        lines = sheet_lines(self.rows)
-        self.lines = materialize(lines) if materialized else lines
+        self._sums = None
 
     def header(self) -> DataFrame:
         return entity_header_row(self.rows)
 
     def entity_rows(self) -> DataFrame:
-        return self.lines.filter("under_account").select(
+        return sheet_lines(self.rows).filter("under_account").select(
             *SHEET, "row_idx", "account", "kind", "entity", "period", "value")
 
+    def write_sums(self) -> EntitySheets:
+        """Write the sums of all grains once, for reports that read them in many branches."""
+        self._sums = materialize(report_sums(sheet_lines(self.rows), *GRAINS))
+        return self
+
+    def _grain(self, grain: str) -> DataFrame:
+        if self._sums is None:
+            return report_sums(sheet_lines(self.rows), grain)
+        return self._sums.filter(F.col("grain") == grain)
+
     def totals(self) -> DataFrame:
-        return entity_account_month_totals(self.lines)
+        """Monthly totals of every revenue and cost account of each sheet."""
+        return self._grain("account").select(*GRAINS["account"], "total", "header_row")
 
     def lookback_revenue(self) -> DataFrame:
-        return entity_revenue_lookback_total(self.lines)
+        """Revenue per sheet and month from the entity rows close below a revenue header."""
+        return self._grain("total").select(*SHEET, "period", "revenue")
+
+    def entity_values(self) -> DataFrame:
+        """Per account, entity and month: last row's value, sum of all rows, row count."""
+        return self._grain("entity").select(*GRAINS["entity"], "last_value", "summed", "rows", "first_row")
 
     def subsidiaries(self) -> DataFrame:
         """Subsidiary of each workbook: text after the last ':' of A2, else from the file name."""
         named = T.blank_to_null(F.when(F.col("a2").contains(":"), F.substring_index("a2", ":", -1)))
         file_name = F.element_at(F.split("source_file", r"[/\\]"), -1)
         stem = F.substring_index(F.substring_index(file_name, ".", 1), "_", 1)
-        return self.lines.groupBy("source_file").agg(F.min(named).alias("named")).select(
+        return self._grain("total").groupBy("source_file").agg(F.min(named).alias("named")).select(
             "source_file", F.coalesce("named", stem).alias("subsidiary"))
 
 
@@ -244,7 +266,7 @@ def customer_accounting_checks(rows: DataFrame) -> DataFrame:
     entity = F.coalesce(T.strip_ws(_cell(1)), F.lit(""))
     named = T.blank_to_null(F.when(F.col("a2").contains(":"), F.substring_index("a2", ":", -1)))
     data = data_rows(rows).filter(F.col("in_data") & ~entity.startswith("Total")).select(
-        "source_file", "cells", "labels", T.strip_ws(_cell(2)).alias("account_code"),
+        "source_file", "cells", "months", T.strip_ws(_cell(2)).alias("account_code"),
         F.when(entity.isin("", "nan"), F.coalesce(named, F.lit("ALL"))).otherwise(entity).alias("entity"))
     lines = by_month(data, "source_file", "entity", "account_code").select(
         "source_file", "entity", "account_code", "period", F.lit("PL").alias("statement"),

@@ -14,8 +14,8 @@ from ledgerlens.sources.sheets import distinct_rows
 WORKBOOK_ACCOUNT = ["source_file", "account"]
 
 
-def _ent(spark: SparkSession, base: str, materialized: bool = False) -> E.EntitySheets:
-    return E.EntitySheets(tables.revenue_sheet_rows(spark, base), materialized)
+def _ent(spark: SparkSession, base: str) -> E.EntitySheets:
+    return E.EntitySheets(tables.revenue_sheet_rows(spark, base))
 
 
 def entity_header_row(spark: SparkSession, base: str) -> DataFrame:
@@ -42,7 +42,8 @@ def entity_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def entity_value_per_account(spark: SparkSession, base: str) -> DataFrame:
-    return E.entity_value_per_account(_ent(spark, base).entity_rows())
+    return _ent(spark, base).entity_values().select(
+        "source_file", "account", "entity", "period", "last_value", "summed", "rows")
 
 
 def entity_account_month_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -54,8 +55,8 @@ def entity_revenue_lookback_total(spark: SparkSession, base: str) -> DataFrame:
 
 
 def entity_customer_impacts(spark: SparkSession, base: str) -> DataFrame:
-    e = _ent(spark, base, materialized=True)
-    return E.entity_customer_impacts(e.entity_rows(), e.totals())
+    e = _ent(spark, base).write_sums()
+    return E.entity_customer_impacts(e.entity_values(), e.totals())
 
 
 def customer_accounting_checks(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +80,7 @@ def _revenue_accounts(e: E.EntitySheets, totals: DataFrame) -> DataFrame:
     changes = E.account_changes(revenue)
     biggest = E.biggest_changes(changes).select(*WORKBOOK_ACCOUNT, F.struct(
         "from_period", "to_period", "change", "pct_change").alias("biggest_change"))
-    impacts = E.entity_customer_impacts(e.entity_rows(), totals)
+    impacts = E.entity_customer_impacts(e.entity_values(), totals)
     return (_list_per(revenue, WORKBOOK_ACCOUNT, ["period", "total"], "monthly_totals")
             .join(_list_per(changes, WORKBOOK_ACCOUNT, ["to_period", "from_period", "change", "pct_change"],
                             "changes"), WORKBOOK_ACCOUNT, "left")
@@ -96,7 +97,7 @@ def revenue_impact_report(spark: SparkSession, base: str) -> DataFrame:
     biggest change, top customers), risk_periods, kpis, and the same report
     as one JSON text.
     """
-    e = _ent(spark, base, materialized=True)
+    e = _ent(spark, base).write_sums()
     revenue = e.lookback_revenue()
     trend = E.revenue_trend(revenue)
     accounts = _revenue_accounts(e, e.totals())
@@ -126,11 +127,11 @@ def revenue_impact_report(spark: SparkSession, base: str) -> DataFrame:
 
 def revenue_report_texts(spark: SparkSession, base: str) -> DataFrame:
     """The changes of the revenue report as readable lines with amounts as money."""
-    e = _ent(spark, base, materialized=True)
+    e = _ent(spark, base).write_sums()
     totals = e.totals()
     return E.report_texts(E.revenue_trend(e.lookback_revenue()),
                           E.biggest_changes(E.account_changes(totals)),
-                          E.entity_customer_impacts(e.entity_rows(), totals))
+                          E.entity_customer_impacts(e.entity_values(), totals))
 
 
 def _margins(totals: DataFrame) -> DataFrame:
@@ -147,11 +148,11 @@ def _margins(totals: DataFrame) -> DataFrame:
     return s.withColumn("gm_note", note)
 
 
-def _utility_margins(e: E.EntitySheets, totals: DataFrame) -> DataFrame:
+def _utility_margins(totals: DataFrame) -> DataFrame:
     """The first revenue and first cost account named for utilities, with their monthly margin."""
-    named = e.lines.filter(F.col("names_account") & F.lower("account").contains("utilit"))
+    named = totals.filter(F.lower("account").contains("utilit"))
     pair = named.groupBy("source_file").agg(*[
-        F.min_by("account", F.when(F.col("kind") == kind, F.col("row_idx"))).alias(f"{kind}_account")
+        F.min_by("account", F.when(F.col("kind") == kind, F.col("header_row"))).alias(f"{kind}_account")
         for kind in ("revenue", "cost")]).filter("revenue_account IS NOT NULL AND cost_account IS NOT NULL")
     sums = totals.join(pair, "source_file").groupBy("source_file", "revenue_account", "cost_account", "period").agg(*[
         F.sum(F.when((F.col("kind") == kind) & (F.col("account") == F.col(f"{kind}_account")), F.col("total"))
@@ -174,10 +175,9 @@ def standalone_revenue_analysis(spark: SparkSession, base: str) -> DataFrame:
     * utility: the first revenue and the first cost account named for
       utilities, with the margin of months with revenue; null without both.
     """
-    e = _ent(spark, base, materialized=True)
+    e = _ent(spark, base).write_sums()
     totals = e.totals()
-    values = E.entity_value_per_account(e.entity_rows())
-    months = _list_per(values.withColumnRenamed("last_value", "value"), [*WORKBOOK_ACCOUNT, "entity"],
+    months = _list_per(e.entity_values().withColumnRenamed("last_value", "value"), [*WORKBOOK_ACCOUNT, "entity"],
                        ["period", "value"], "months")
     entities = _list_per(months, WORKBOOK_ACCOUNT, ["entity", "months"], "entities")
     revenue = _revenue_accounts(e, totals).join(entities, WORKBOOK_ACCOUNT, "left")
@@ -191,7 +191,7 @@ def standalone_revenue_analysis(spark: SparkSession, base: str) -> DataFrame:
         _list_per(cost, workbook, ["account", "monthly_totals", "entities"], "cost_accounts"),
         _list_per(_margins(totals), workbook, ["period", "revenue", "cost", "gm_pct", "gm_change", "gm_note"],
                   "margins"),
-        _utility_margins(e, totals)]
+        _utility_margins(totals)]
     report = e.subsidiaries()
     for part in parts:
         report = report.join(part, "source_file", "left")

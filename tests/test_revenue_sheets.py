@@ -7,7 +7,9 @@ import datetime
 import pytest
 
 from ledgerlens.functions.formats import money
+from ledgerlens.operators import entity_sheets
 from ledgerlens.plans import entity_jobs
+from ledgerlens.sources import tables
 
 FILE = "ABC_REV2024.xlsx"
 JAN, FEB = datetime.date(2024, 1, 1), datetime.date(2024, 2, 1)
@@ -41,6 +43,17 @@ def folder(spark, tmp_path_factory):
     return base
 
 
+def test_all_grains_come_from_one_pass(spark, folder):
+    lines = entity_sheets.sheet_lines(tables.revenue_sheet_rows(spark, folder).distinct())
+    sums = entity_sheets.report_sums(lines, "total", "account", "entity").filter("period = '2024-01-01'").collect()
+    assert {(r.grain, r.account, r.entity, r.revenue if r.grain == "total" else r.total) for r in sums} == {
+        ("total", None, None, 8000100.0), ("account", "5111 - Sales revenue", None, 6e6),
+        ("account", "6321 - Cost of goods", None, 2e6), ("account", "5118 - Utilities revenue", None, 100.0),
+        ("account", "6328 - Utilities cost", None, 0.0), ("entity", "5111 - Sales revenue", "Anna", 5e6),
+        ("entity", "5111 - Sales revenue", "Binh", 1e6), ("entity", "6321 - Cost of goods", "Anna", 2e6),
+        ("entity", "5118 - Utilities revenue", "Anna", 100.0)}
+
+
 def test_report_texts(spark, folder):
     rows = {tuple(r) for r in entity_jobs.revenue_report_texts(spark, folder).select(
         "section", "account", "entity", "values_text", "change_text").collect()}
