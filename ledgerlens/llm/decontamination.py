@@ -5,9 +5,10 @@ weighted by how often it occurs.  A window can only be similar to an item if
 both hold a common shingle, so windows are laid where a document's shingle
 occurs in an item, at the item's own offset and size.  Each window's SimHash
 (over its words) is then compared with those of all items that are long enough
-and short enough to be similar, and what lies within 22 bits is verified by the
-exact similarity.  At a similarity of 0.8 an item cut at one end differs by
-nine bits on average, and by 21 at most in 70,000 trials with random words.
+and short enough to be similar, and what lies within 72 of 256 bits is verified
+by the exact similarity.  At a similarity of 0.8 an item cut at one end differs
+by 34 bits on average, and by 64 at most in 118,000 trials with random words;
+two unrelated items of prose seldom come as close as 72.
 
 The benchmark is cut into blocks of items by bytes, and one pass over the
 documents serves one block, so neither memory nor the code sent to the
@@ -28,14 +29,15 @@ from ledgerlens.llm.tables import read
 
 SIZE = 5
 SIMILARITY = 0.8
-RADIUS = 22  # differing bits of two hashes
+HASH_PARTS = np.arange(4, dtype=np.uint64)  # 64 bits each
+RADIUS = 72  # differing bits of two hashes
 BENCHMARK_BLOCK_BYTES = 4 << 20
 
 
-def simhash(words: np.ndarray) -> np.uint64:
-    """64-bit SimHash of word hashes: each bit is the majority of the words' bits."""
-    bits = np.unpackbits(words.view(np.uint8)).reshape(-1, 64)
-    return np.packbits(bits.sum(0) * 2 > len(words)).view(np.uint64)[0]
+def simhash(words: np.ndarray) -> np.ndarray:
+    """SimHash of word hashes in parts of 64 bits: each bit is the majority of the words' bits."""
+    bits = np.unpackbits(bw.mixed(words[:, None] + HASH_PARTS).view(np.uint8), axis=1)
+    return np.packbits(bits.sum(0) * 2 > len(words)).view(np.uint64)
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -55,7 +57,7 @@ class ItemIndex:
         self.ids = [i for i, _ in runs]
         self.lengths = np.array([len(w) for _, w in runs], np.int64)
         self.shingles = [bw.shingle_hashes(w, SIZE) for _, w in runs]
-        self.hashes = np.array([simhash(w) for _, w in runs], np.uint64)
+        self.hashes = np.array([simhash(w) for _, w in runs], np.uint64).reshape(-1, len(HASH_PARTS))
         owner = np.repeat(np.arange(len(runs)), [len(s) for s in self.shingles])
         place = np.concatenate([np.arange(len(s)) for s in self.shingles] or [np.zeros(0, np.int64)])
         every = np.concatenate(self.shingles or [np.zeros(0, np.uint64)])
@@ -65,9 +67,9 @@ class ItemIndex:
         self.seen[(every >> np.uint64(44)).astype(np.int64)] = True
         self.sizes = np.array([len(s) for s in self.shingles], np.int64)
 
-    def within_radius(self, window: np.uint64, size: int) -> list[int]:
+    def within_radius(self, window: np.ndarray, size: int) -> list[int]:
         """Items of similar size whose hashes differ from ``window`` in at most RADIUS bits."""
-        near = np.bitwise_count(self.hashes ^ window) <= RADIUS
+        near = np.bitwise_count(self.hashes ^ window).sum(1) <= RADIUS
         near &= np.minimum(self.sizes, size) / np.maximum(self.sizes, size) >= SIMILARITY
         return np.flatnonzero(near).tolist()
 

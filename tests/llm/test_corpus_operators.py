@@ -198,7 +198,7 @@ def test_benchmark_items_cut_at_one_end_are_found():
         item = [f"w{draw.randrange(10**9)}" for _ in range(64)]
         index = decontamination.ItemIndex([7], [" ".join(item)])
         words = index_words(item[12:])
-        if (int(index.hashes[0]) ^ int(decontamination.simhash(words))).bit_count() > 15:
+        if np.bitwise_count(index.hashes[0] ^ decontamination.simhash(words)).sum() > 45:
             far += 1
             assert [m[0] for m in index.matches(words)] == [7]
     assert far
