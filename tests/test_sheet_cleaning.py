@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import Thresholds
 from ledgerlens.operators import sheet_rules
-from ledgerlens.operators.sheet_clean import StatementSheets
+from ledgerlens.operators.sheet_clean import StatementSheets, sheet_totals
 from ledgerlens.sources.sheets import PL_SHEET
 
 W = 4  # descriptor + three months
@@ -90,3 +90,18 @@ def test_movement_on_workbook(spark):
     keys = {(r.account_code, r.period.month, r.trigger) for r in out}
     assert ("5111", 2, "Revenue/OPEX >10% or ≥1B") in keys
     assert ("6321", 2, "Depreciation % change > threshold") in keys
+
+
+def test_totals_do_not_sort_the_long_rows(spark, capsys):
+    columns = ("source_file string, sheet string, row_idx bigint, period date, account_code string, account_name string, "
+               "had_own_code boolean, is_total boolean, customer string, amount double")
+    row = lambda k, name, own, total, amount: (
+        "a.xlsx", PL_SHEET, k, datetime.date(2024, 1, 1), "5111", name, own, total, None, amount)
+    clean = spark.createDataFrame([row(9, "Later name", True, False, 4.0), row(7, "Sales", True, False, 1.0),
+                                   row(8, "Sales", False, False, 2.0)], columns)
+    totals = sheet_totals(clean)
+    assert [(r.account_name, r.amount) for r in totals.collect()] == [("Sales", 7.0)]
+    capsys.readouterr()
+    totals.explain()
+    first = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(" in line][-1]
+    assert "HashAggregate" in first  # the other kind sorts all rows of a task in memory first
