@@ -94,3 +94,16 @@ def test_nothing_learned_and_no_rows(docs):
     assert all(r.score == pytest.approx(-math.log10(256) * (len(lower(TEXTS[r.doc_id]).encode()) + 1)) for r in rows)
     assert {(r.n_known, r.train_tokens, r.base_score) for r in rows} == {(0, 0, 0.0)}
     assert code_length.score_texts(docs.limit(0), F.col("known")).count() == 0
+
+
+def test_rare_contexts_keep_estimates_of_their_own(spark, monkeypatch):
+    # Made up: eight pairs of words amid 400,000 other bytes; "qzkvj" is always followed by "w", "qzkvx" by "y".
+    rows = [(0, "ab " * 133_000, True), (1, "qzkvjw qzkvxy " * 8, True), (2, "qzkvjw", False), (3, "qzkvjy", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, known boolean")
+    scores = []
+    for bits in (code_length.SLOT_BITS, 1):  # with two slots, most runs of bytes are joined
+        monkeypatch.setattr(code_length, "SLOT_BITS", bits)
+        monkeypatch.setattr(code_length, "SLOTS", 1 << bits)
+        scores.append({r.doc_id: r.score for r in code_length.score_texts(docs, F.col("known")).collect()})
+    assert scores[0] == pytest.approx(scores[1], rel=1e-6)
+    assert scores[0][2] > scores[0][3] + 0.9
