@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from ledgerlens.config import Thresholds
-from ledgerlens.operators import sheet_rules
+from ledgerlens.operators import sheet_clean, sheet_rules
 from ledgerlens.operators.sheet_clean import StatementSheets, sheet_totals
 from ledgerlens.sources.sheets import PL_SHEET
 
@@ -105,3 +105,11 @@ def test_totals_do_not_sort_the_long_rows(spark, capsys):
     totals.explain()
     first = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(" in line][-1]
     assert "HashAggregate" in first  # the other kind sorts all rows of a task in memory first
+
+
+def test_more_rows_make_more_cleaning_tasks(spark, monkeypatch):
+    # Made up: 40 workbooks, small enough for Spark to clean all in one task.
+    copies = _rows(spark).crossJoin(spark.range(40)).withColumn("source_file", F.concat("id", "source_file")).drop("id")
+    monkeypatch.setattr(sheet_clean, "ROWS_A_TASK", 20)
+    rows = StatementSheets(copies).clean().groupBy(F.spark_partition_id()).count().collect()
+    assert len(rows) > 10 and max(r["count"] for r in rows) < sum(r["count"] for r in rows) / 4
