@@ -113,3 +113,15 @@ def test_more_rows_make_more_cleaning_tasks(spark, monkeypatch):
     monkeypatch.setattr(sheet_clean, "ROWS_A_TASK", 20)
     rows = StatementSheets(copies).clean().groupBy(F.spark_partition_id()).count().collect()
     assert len(rows) > 10 and max(r["count"] for r in rows) < sum(r["count"] for r in rows) / 4
+
+
+def test_tables_are_not_sorted_where_they_are_read(spark, capsys):
+    sheets = StatementSheets(_rows(spark))
+    capsys.readouterr()
+    sheets.rows.explain()
+    steps = capsys.readouterr().out.splitlines()
+    lowest = lambda name: max(k for k, line in enumerate(steps) if name in line)
+    assert lowest("Exchange") > lowest("Aggregate(")  # a task that reads has no bound on its rows
+    sheets.names().explain()
+    first = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(" in line][-1]
+    assert "HashAggregate" in first
