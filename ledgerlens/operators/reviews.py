@@ -20,6 +20,7 @@ from ledgerlens.operators.movement import movement_trigger
 
 CANDIDATES = (100_000_000, 500_000_000, 1_000_000_000, 2_000_000_000, 5_000_000_000, 10_000_000_000)
 MATERIAL_RULES = ("bs_movement", "pl_movement", "customer_revenue_variance", "correlation_break")
+VALUES_A_TASK = 200_000  # account values that a task compares with their neighbours, on average
 
 
 def materiality_counts(mom: DataFrame, lines: DataFrame, rules: DataFrame, codes: DataFrame,
@@ -73,24 +74,33 @@ def year_boundary_movements(totals: DataFrame, superseded: DataFrame, th: Thresh
     ``totals`` are account values per workbook, of which those in
     ``superseded`` (source_file) are left out.  A subsidiary's workbooks of one
     month are added up, and an account without a value there counts 0.
+    ``totals`` are read several times, so they should be written before.
     """
-    totals = totals.join(superseded, "source_file", "left_anti")
     statement = ["subsidiary", "statement"]
-    held = totals.select(*statement, "source_file", "period").distinct()
+    old = superseded.select("source_file", F.lit(True).alias("old")).distinct()
+    held = totals.select(*statement, "source_file", "period").distinct().join(old, "source_file", "left").filter("old is null")
     earlier = F.lag("period").over(Window.partitionBy(*statement, "source_file").orderBy("period"))
     months = held.withColumn("joined", F.coalesce(earlier == F.add_months("period", -1), F.lit(False))).groupBy(
         *statement, "period").agg(F.max("joined").alias("joined"), F.count("*").alias("workbooks"))
     order = Window.partitionBy(*statement).orderBy("period")
     borders = months.select("*", F.lag("period").over(order).alias("prior"), F.lag("workbooks").over(order).alias(
         "prior_workbooks")).filter(~F.col("joined") & (F.col("prior") == F.add_months("period", -1)))
-    # A value counts for its own month, and as the prior one for the month after.
-    sides = totals.select(*statement, "account_code", F.explode(F.array(
-        F.struct(F.col("period"), F.lit(0.0).alias("prior_value"), F.col("amount").alias("value")),
-        F.struct(F.add_months("period", 1).alias("period"), F.col("amount").alias("prior_value"), F.lit(0.0).alias("value"))
-    )).alias("side")).select(*statement, "account_code", "side.*")
-    changes = (sides.join(borders.select(*statement, "period", "prior_workbooks", "workbooks"), [*statement, "period"])
+    # A workbook's month counts for itself, and as the prior one for the month after.
+    sides = held.select(*statement, "source_file", F.col("period").alias("month"), F.explode(F.array(
+        F.struct(F.col("period"), F.lit(False).alias("is_prior")),
+        F.struct(F.add_months("period", 1).alias("period"), F.lit(True).alias("is_prior")))).alias("side"))
+    sides = sides.select(*statement, "source_file", "month", "side.*").join(
+        borders.select(*statement, "period", "prior_workbooks", "workbooks"), [*statement, "period"])
+    # More values make more tasks, not larger ones: like values take next to no room when compressed, by
+    # which Spark would size the tasks, and could be taken for a table that fits into every task.
+    tasks = totals.count() // VALUES_A_TASK + totals.sparkSession.sparkContext.defaultParallelism
+    place = [*statement, "source_file", "month"]
+    values = totals.select(*statement, "source_file", F.col("period").alias("month"), "account_code", "amount")
+    found = values.repartition(tasks, *place).hint("merge").join(sides.repartition(tasks, *place), place)
+    changes = (found.repartition(tasks, *statement, "account_code", "period")
                .groupBy(*statement, "account_code", "period", "prior_workbooks", "workbooks")
-               .agg(F.sum("prior_value").alias("prior_value"), F.sum("value").alias("value"))
+               .agg(F.sum(F.when(F.col("is_prior"), F.col("amount")).otherwise(0.0)).alias("prior_value"),
+                    F.sum(F.when(F.col("is_prior"), 0.0).otherwise(F.col("amount"))).alias("value"))
                .withColumn("delta", F.col("value") - F.col("prior_value"))
                .withColumn("pct", F.try_divide("delta", F.nullif("prior_value", F.lit(0.0)))))
     return changes.withColumn("trigger", movement_trigger(changes, th)).filter("trigger is not null").select(

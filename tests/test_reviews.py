@@ -66,6 +66,20 @@ def test_only_months_that_no_workbook_joins_are_compared(spark):
              r.workbooks) for r in got] == [("An Phu", "6411", month(2024, 1), 200.0, 150.0, -25.0, -50, 2, 1)]
 
 
+def test_more_values_make_more_tasks_between_workbooks(spark, monkeypatch):
+    # Made up: 60 subsidiaries with like values, small enough for Spark to compare all in one task.
+    one = spark.createDataFrame([("23", "PL", "6411", month(2023, 12), 100.0), ("24", "PL", "6411", month(2024, 1), 900.0)],
+                                "year string, statement string, account_code string, period date, amount double")
+    totals = one.crossJoin(spark.range(60)).select(
+        F.concat("id", F.lit("_"), "year").alias("source_file"), F.concat(F.lit("S"), "id").alias("subsidiary"),
+        "statement", "account_code", "period", "amount")
+    monkeypatch.setattr(reviews, "VALUES_A_TASK", 5, raising=False)
+    got = reviews.year_boundary_movements(totals, spark.createDataFrame([], "source_file string"))
+    found = got.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in found) == 60
+    assert len(found) > 10 and max(r["count"] for r in found) < 20
+
+
 def test_findings_are_settled_open_or_new_unless_a_sheet_is_missing(spark):
     jan, feb = month(2024, 1), month(2024, 2)
 
